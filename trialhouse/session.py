@@ -105,3 +105,53 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> str:
+    """Write a small metadata file atomically: a hidden temporary name, then a rename.
+
+    Readers listing ``folder`` see the file whole or not at all.
+    """
+    jvm = spark.sparkContext._jvm
+    tmp, fs = _fs(spark, f"{folder}/.{name}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    final = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not commit {folder}/{name}")
+    return f"{folder}/{name}"
+
+
+def read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Contents of the files in ``folder`` ending in ``suffix``, by name order."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    texts = []
+    statuses = sorted(fs.listStatus(hpath), key=lambda st: st.getPath().getName())
+    for st in statuses:
+        name = st.getPath().getName()
+        if st.isDirectory() or not name.endswith(suffix) or name.startswith("."):
+            continue
+        stream = fs.open(st.getPath())
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            texts.append("\n".join(lines))
+        finally:
+            stream.close()
+    return texts

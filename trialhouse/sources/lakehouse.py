@@ -22,12 +22,14 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import list_dirs, new_run_root, path_exists
+from ..session import list_dirs, new_run_root, read_small_files, write_small_file
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType(), True),
@@ -47,15 +49,17 @@ HISTORY_SCHEMA = T.StructType([
 class Lakehouse:
     """Tables of one lake root: landings, versioned tables and their history."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, empty: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._empty = empty  # a lake made in this run: nothing to look up yet
         self._next_version: dict[tuple[str, str], int] = {}
+        self._current: dict[tuple[str, str], dict] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "lake") -> "Lakehouse":
         """A new, empty lake under the session's shared checkpoint folder."""
-        return cls(spark, new_run_root(spark, label))
+        return cls(spark, new_run_root(spark, label), empty=True)
 
     # ------------------------------------------------------------------ paths
     @property
@@ -72,37 +76,61 @@ class Lakehouse:
         return f"{self.root}/{layer}/{table}/v{int(version):05d}"
 
     # --------------------------------------------------------------- history
+    def entries(self, layer: str | None = None, table: str | None = None) -> list[dict]:
+        """History entries as dicts, oldest first (read on the driver: metadata only)."""
+        out = []
+        for text in read_small_files(self.spark, self.history_path, ".json"):
+            e = json.loads(text)
+            if (layer is None or e["layer"] == layer) and (table is None or e["table_name"] == table):
+                for k in ("watermark",):
+                    if e.get(k):
+                        e[k] = dt.datetime.fromisoformat(e[k])
+                if e.get("written_at"):
+                    e["written_at"] = dt.datetime.fromisoformat(e["written_at"])
+                out.append(e)
+        return out
+
     def history(self, layer: str | None = None, table: str | None = None) -> DataFrame:
         """The load history, optionally of one table, oldest first."""
-        if not path_exists(self.spark, self.history_path):
-            df = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        else:
-            df = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
-        if layer is not None:
-            df = df.where(F.col("layer") == layer)
-        if table is not None:
-            df = df.where(F.col("table_name") == table)
-        return df.orderBy("layer", "table_name", "version")
+        rows = [{f.name: e.get(f.name) for f in HISTORY_SCHEMA.fields} for e in self.entries(layer, table)]
+        df = self.spark.createDataFrame(rows, HISTORY_SCHEMA)
+        return df.orderBy("layer", "table_name", F.asc_nulls_first("version"), "written_at")
 
     def _append_history(self, **entry) -> None:
+        """Commit one history entry: one small JSON file, written atomically."""
         row = {f.name: entry.get(f.name) for f in HISTORY_SCHEMA.fields}
-        row["written_at"] = dt.datetime.now(dt.timezone.utc)
-        (self.spark.createDataFrame([row], HISTORY_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.history_path))
+        now = dt.datetime.now(dt.timezone.utc)
+        row["written_at"] = now.isoformat()
+        if isinstance(row.get("watermark"), dt.datetime):
+            row["watermark"] = row["watermark"].isoformat()
+        name = f"entry-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
+        write_small_file(self.spark, self.history_path, name, json.dumps(row))
 
     def _versions(self, layer: str, table: str) -> int:
         key = (layer, table)
+        if key not in self._next_version and self._empty:
+            self._next_version[key] = 0
         if key not in self._next_version:
-            row = (self.history(layer, table).where(F.col("version").isNotNull())
-                   .agg(F.max("version").alias("v")).first())
-            self._next_version[key] = 0 if row["v"] is None else int(row["v"]) + 1
+            versions = [e["version"] for e in self.entries(layer, table) if e.get("version") is not None]
+            self._next_version[key] = max(versions) + 1 if versions else 0
         return self._next_version[key]
 
     def current(self, layer: str, table: str) -> dict | None:
         """The newest committed version of a table: its history entry, or None."""
-        rows = (self.history(layer, table).where(F.col("location").isNotNull())
-                .orderBy(F.desc("version")).limit(1).collect())
-        return rows[0].asDict() if rows else None
+        key = (layer, table)
+        if key not in self._current and self._empty:
+            return None
+        if key not in self._current:
+            versions = [e for e in self.entries(layer, table) if e.get("version") is not None]
+            if not versions:
+                return None
+            self._current[key] = max(versions, key=lambda e: e["version"])
+        return self._current[key]
+
+    def log_failure(self, layer: str, table: str, operation: str, message: str) -> None:
+        """Record a failed step; it commits nothing and changes no table."""
+        self._append_history(layer=layer, table_name=table, operation=operation,
+                             status=f"FAILED: {message}")
 
     # ---------------------------------------------------------------- tables
     def write_table(self, df: DataFrame, layer: str, table: str, operation: str,
@@ -111,20 +139,27 @@ class Lakehouse:
         """Write ``df`` as the next version of ``layer.table`` and commit it.
 
         The data goes to a new folder; the history entry appended afterwards
-        is the commit.  Returns that entry.
+        is the commit.  The rows written are counted while writing (an
+        observed metric, no second pass).  ``input_rows`` defaults to the rows
+        written (a full overwrite writes exactly its input).  Returns that entry.
         """
         version = self._versions(layer, table)
         location = self.version_path(layer, table, version)
-        df.write.mode("errorifexists").parquet(location)
+        written = Observation(f"write_{layer}_{table}_{version}")
+        (df.observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").parquet(location))
         if rows_after is None:
-            rows_after = self.spark.read.parquet(location).count()
+            rows_after = int(written.get["rows"])
+        if input_rows is None:
+            input_rows = rows_after
         entry = dict(layer=layer, table_name=table, version=version, operation=operation,
                      batch_id=batch_id, input_rows=input_rows, rows_after=rows_after,
                      location=location, status="OK")
         self._append_history(**entry)
         self._next_version[(layer, table)] = version + 1
+        self._current[(layer, table)] = entry
         if register:
-            self.register(layer, table, location)
+            self.register(layer, table, location, df.schema)
         return entry
 
     def read_table(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -138,18 +173,26 @@ class Lakehouse:
     def has_table(self, layer: str, table: str) -> bool:
         return self.current(layer, table) is not None
 
-    def register(self, layer: str, table: str, location: str) -> None:
-        """Point catalog table ``layer.table`` at ``location`` (creating schema and table)."""
+    def register(self, layer: str, table: str, location: str,
+                 schema: T.StructType | None = None) -> None:
+        """Point catalog table ``layer.table`` at ``location`` (creating schema and table).
+
+        A table whose columns are unchanged is moved with ``SET LOCATION``;
+        otherwise it is dropped (external: files stay) and created again.
+        """
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/_catalog/{layer}.db'")
         name = f"{layer}.{table}"
+        if schema is None:
+            schema = spark.read.parquet(location).schema
         if spark.catalog.tableExists(name):
-            new_schema = spark.read.parquet(location).schema
-            if spark.table(name).schema == new_schema:
+            old = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+            if old == [(f.name, f.dataType) for f in schema.fields]:
                 spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
                 return
             spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
 
     def view(self, layer: str, table: str, view_name: str, select_list: list[str]) -> None:
         """A view over the current files of a table, no copy."""
@@ -167,13 +210,14 @@ class Lakehouse:
         files, so a mark never moves past rows that did not land.
         """
         path = self.batch_path(table, batch_id)
-        df.write.mode("overwrite").option("compression", "snappy").parquet(path)
-        landed = self.spark.read.schema(df.schema).parquet(path)
+        metrics = [F.count(F.lit(1)).alias("rows")]
         if watermark_column:
-            stats = landed.agg(F.count(F.lit(1)).alias("n"), F.max(watermark_column).alias("mark")).first()
-            rows, mark = stats["n"], stats["mark"]
-        else:
-            rows, mark = landed.count(), None
+            metrics.append(F.max(watermark_column).alias("mark"))
+        landed = Observation(f"land_{table}_{batch_id}")
+        (df.observe(landed, *metrics).write.mode("overwrite")
+         .option("compression", "snappy").parquet(path))
+        rows = int(landed.get["rows"])
+        mark = landed.get.get("mark") if watermark_column else None
         if mark is None:
             mark = watermark
         entry = dict(layer="bronze", table_name=table, version=None, operation="LAND",
@@ -182,6 +226,42 @@ class Lakehouse:
         self._append_history(**entry)
         return entry
 
+    def land_batches(self, df: DataFrame, table: str, columns: list[str],
+                     watermark_column: str | None = None) -> list[dict]:
+        """Land many batches at once: ``df`` carries ``batch_id``; one folder per batch.
+
+        One write job partitions the rows by ``batch_id``; only the folders of
+        the batches present are replaced (dynamic partition overwrite).  The
+        per-batch row counts and marks are then read from the landed files in
+        one aggregation, and each batch's history entry is committed.
+        """
+        (df.select(*columns, "batch_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+         .partitionBy("batch_id").parquet(self.bronze_path(table)))
+        schema = df.select(*columns).schema
+        ids = None
+        landed = self.read_landings(table, schema)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if watermark_column:
+            metrics.append(F.max(watermark_column).alias("mark"))
+        stats = landed.groupBy("batch_id").agg(*metrics).collect()
+        entries = []
+        for r in sorted(stats, key=lambda r: r["batch_id"]):
+            if ids is not None and r["batch_id"] not in ids:
+                continue
+            entry = dict(layer="bronze", table_name=table, version=None, operation="LAND",
+                         batch_id=int(r["batch_id"]), input_rows=int(r["rows"]), rows_after=None,
+                         location=self.batch_path(table, r["batch_id"]),
+                         watermark=r["mark"] if watermark_column else None, status="OK")
+            self._append_history(**entry)
+            entries.append(entry)
+        return entries
+
+    def write_manifest(self, table: str, batch_id: int, manifest: dict) -> str:
+        """Store a batch's manifest as ``_manifest.json`` inside the batch folder."""
+        doc = {k: (v.isoformat() if isinstance(v, dt.datetime) else v) for k, v in manifest.items()}
+        return write_small_file(self.spark, self.batch_path(table, batch_id), "_manifest.json", json.dumps(doc))
+
     def landed_batches(self, table: str) -> list[int]:
         """Batch ids that have a folder under the table's Bronze path."""
         out = []
