@@ -265,6 +265,14 @@ def batch_stats(landing: DataFrame, key: str) -> dict[int, dict]:
     return {r["batch_id"]: r.asDict() for r in rows if r["batch_id"] is not None}
 
 
+def version_order(table: str) -> tuple[str, ...]:
+    """Columns that order a key's versions inside one batch: the change timestamp."""
+    spec = SPECS[table]
+    if "updated_at" in spec.column_names:
+        return ("updated_at",)
+    return (spec.watermark_column,) if spec.watermark_column else ()
+
+
 def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, stats: dict | None,
                 loaded_at=RUN_LOAD_TIME, measure_conformed: bool = False) -> tuple:
     """Merge one landed batch into Silver ``table``; return its report row.
@@ -287,7 +295,7 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
     if stats["null_keys"]:
         raise ValueError(f"{table} batch {batch_id}: {stats['null_keys']} NULL key value(s)")
 
-    conformed = to_silver(upsert.collapse_versions(batch, key), table, loaded_at)
+    conformed = to_silver(upsert.collapse_versions(batch, key, version_order(table)), table, loaded_at)
     merged = upsert.upsert(lake.read_table("silver", table), conformed, key) if current else conformed
     entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=int(batch_id),
                              input_rows=int(stats["rows"]))
@@ -428,3 +436,165 @@ def recover_interrupted_load_job(spark: SparkSession, source_dir: str) -> DataFr
     resume_load(lake, "patients")
     resume_load(lake, "patients")
     return silver_without_audit(lake.read_table("silver", "patients"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the supplied tables, stating what the
+# jobs above return.  Column lists come from the declared table specs.
+def _cols(table: str, cast_decimals: bool = False) -> str:
+    out = []
+    for c in SPECS[table].columns:
+        out.append(f"CAST({c.name} AS DECIMAL(12,2)) AS {c.name}"
+                   if cast_decimals and c.type.startswith("decimal") else c.name)
+    return ", ".join(out)
+
+
+def _latest_version_sql(table: str, landing: str) -> str:
+    """Each key's row after applying every batch in order (the last batch wins)."""
+    spec = SPECS[table]
+    others = [c for c in spec.column_names if c != spec.key]
+    order = ", ".join(["batch_id DESC", "updated_at DESC NULLS LAST"]
+                      + [f"{c} DESC NULLS LAST" for c in others])
+    return f"""
+SELECT {_cols(table, cast_decimals=True)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY {order}) AS _rn
+  FROM (SELECT 0 AS batch_id, {_cols(table)} FROM {table}
+        UNION ALL SELECT batch_id, {_cols(table)} FROM {landing}) s
+) v WHERE _rn = 1
+"""
+
+
+ACTIVE_TABLES_SQL = """
+SELECT table_name, primary_key_column, load_type, watermark_column, last_watermark
+FROM watermark_config WHERE is_active ORDER BY table_name
+"""
+
+EXTRACT_CHANGES_SQL = f"""
+SELECT {_cols('lab_results')} FROM lab_results
+WHERE created_at > (SELECT coalesce(max(last_watermark), TIMESTAMP '1900-01-01 00:00:00')
+                    FROM watermark_config WHERE table_name = 'lab_results')
+"""
+
+LOOKBACK_EXTRACT_SQL = f"""
+SELECT {_cols('lab_results')} FROM lab_results
+WHERE created_at > (SELECT coalesce(max(last_watermark), TIMESTAMP '1900-01-01 00:00:00') - INTERVAL 3 DAY
+                    FROM watermark_config WHERE table_name = 'lab_results')
+"""
+
+CONFORM_TO_SILVER_SQL = f"""
+SELECT {_cols('lab_results', cast_decimals=True)},
+       TIMESTAMP '2026-04-01 00:00:00' AS silver_loaded_at, 'lab_results' AS source_table
+FROM lab_results
+"""
+
+EXTRACT_FULL_TABLE_SQL = f"SELECT {_cols('patients')} FROM patients"
+
+LAND_BATCHES_SQL = f"SELECT batch_id, {_cols('patients')} FROM patient_batches"
+
+FULL_REFRESH_SILVER_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in EXTRACT_TABLES)
+
+APPLY_PATIENT_BATCHES_SQL = _latest_version_sql("patients", "patient_batches")
+APPLY_ENROLLMENT_BATCHES_SQL = _latest_version_sql("enrollments", "enrollment_batches")
+
+
+def _batch_effects_sql(table: str, landing: str) -> str:
+    """Per batch of a landing: rows, distinct keys, keys new to the table, rows after."""
+    key = SPECS[table].key
+    return f"""
+batches_{table} AS (
+  SELECT batch_id, COUNT(*) AS batch_rows, COUNT(DISTINCT {key}) AS distinct_keys
+  FROM {landing} GROUP BY batch_id),
+firsts_{table} AS (
+  SELECT {key}, min(batch_id) AS first_batch FROM {landing}
+  WHERE {key} NOT IN (SELECT {key} FROM {table}) GROUP BY {key}),
+new_{table} AS (SELECT first_batch AS batch_id, COUNT(*) AS inserted FROM firsts_{table} GROUP BY first_batch)"""
+
+
+MERGE_BATCH_REPORT_SQL = f"""
+WITH {_batch_effects_sql('patients', 'patient_batches')},
+{_batch_effects_sql('enrollments', 'enrollment_batches')},
+ids AS (SELECT range AS batch_id FROM range(1, (SELECT max(b) + 1 FROM (
+          SELECT max(batch_id) AS b FROM patient_batches UNION ALL SELECT max(batch_id) FROM enrollment_batches)))),
+p AS (
+  SELECT 'patients' AS table_name, ids.batch_id, coalesce(b.batch_rows, 0) AS batch_rows,
+         coalesce(b.distinct_keys, 0) AS distinct_keys, coalesce(n.inserted, 0) AS inserted,
+         coalesce(b.distinct_keys, 0) - coalesce(n.inserted, 0) AS updated,
+         CASE WHEN coalesce(b.batch_rows, 0) = 0 THEN 'SKIPPED' ELSE 'MERGED' END AS action,
+         (SELECT COUNT(*) FROM patients) + sum(coalesce(n.inserted, 0)) OVER (ORDER BY ids.batch_id) AS rows_after
+  FROM ids LEFT JOIN batches_patients b USING (batch_id) LEFT JOIN new_patients n USING (batch_id)),
+e AS (
+  SELECT 'enrollments' AS table_name, ids.batch_id, coalesce(b.batch_rows, 0),
+         coalesce(b.distinct_keys, 0), coalesce(n.inserted, 0),
+         coalesce(b.distinct_keys, 0) - coalesce(n.inserted, 0),
+         CASE WHEN coalesce(b.batch_rows, 0) = 0 THEN 'SKIPPED' ELSE 'MERGED' END,
+         (SELECT COUNT(*) FROM enrollments) + sum(coalesce(n.inserted, 0)) OVER (ORDER BY ids.batch_id)
+  FROM ids LEFT JOIN batches_enrollments b USING (batch_id) LEFT JOIN new_enrollments n USING (batch_id))
+SELECT * FROM p UNION ALL SELECT * FROM e
+"""
+
+RECONCILE_LOAD_SQL = f"""
+WITH {_batch_effects_sql('patients', 'patient_batches')},
+{_batch_effects_sql('enrollments', 'enrollment_batches')},
+r AS (
+  SELECT 'patients' AS table_name, b.batch_id, b.batch_rows AS landed_rows, b.batch_rows AS conformed_rows,
+         coalesce(n.inserted, 0) AS inserted,
+         (SELECT COUNT(*) FROM patients) + sum(coalesce(n.inserted, 0)) OVER (ORDER BY b.batch_id) AS target_after
+  FROM batches_patients b LEFT JOIN new_patients n USING (batch_id)
+  UNION ALL
+  SELECT 'enrollments', b.batch_id, b.batch_rows, b.batch_rows, coalesce(n.inserted, 0),
+         (SELECT COUNT(*) FROM enrollments) + sum(coalesce(n.inserted, 0)) OVER (ORDER BY b.batch_id)
+  FROM batches_enrollments b LEFT JOIN new_enrollments n USING (batch_id))
+SELECT table_name, batch_id, landed_rows, conformed_rows, target_after - inserted AS target_before,
+       target_after, inserted, true AS balanced
+FROM r
+"""
+
+LOAD_HISTORY_SQL = f"""
+WITH {_batch_effects_sql('patients', 'patient_batches')}
+SELECT 0 AS version, 'OVERWRITE' AS operation, CAST(NULL AS BIGINT) AS batch_id,
+       (SELECT COUNT(*) FROM patients) AS input_rows, (SELECT COUNT(*) FROM patients) AS rows_after
+UNION ALL
+SELECT row_number() OVER (ORDER BY b.batch_id), 'MERGE', b.batch_id, b.batch_rows,
+       (SELECT COUNT(*) FROM patients) + sum(coalesce(n.inserted, 0)) OVER (ORDER BY b.batch_id)
+FROM batches_patients b LEFT JOIN new_patients n USING (batch_id)
+"""
+
+
+def _change_stamps_sql() -> str:
+    """Every supplied source row's table and its two change timestamps."""
+    parts = []
+    for t in EXTRACT_TABLES:
+        names = SPECS[t].column_names
+        created = "created_at" if "created_at" in names else "CAST(NULL AS TIMESTAMP)"
+        updated = "updated_at" if "updated_at" in names else "CAST(NULL AS TIMESTAMP)"
+        parts.append(f"SELECT '{t}' AS t, {created} AS created_at, {updated} AS updated_at FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+_WM_SQL = "CASE c.watermark_column WHEN 'updated_at' THEN s.updated_at WHEN 'created_at' THEN s.created_at END"
+_MARK_SQL = "coalesce(c.last_watermark, TIMESTAMP '1900-01-01 00:00:00')"
+
+INGEST_TABLES_SQL = f"""
+WITH s AS ({_change_stamps_sql()}), c AS (SELECT * FROM watermark_config WHERE is_active)
+SELECT c.table_name, c.load_type,
+       CASE WHEN c.load_type = 'full_reload' THEN COUNT(s.t)
+            ELSE COUNT(s.t) FILTER (WHERE {_WM_SQL} > {_MARK_SQL}) END AS rows_landed,
+       c.last_watermark AS old_watermark,
+       CASE WHEN c.load_type = 'full_reload' THEN NULL
+            ELSE coalesce(max({_WM_SQL}) FILTER (WHERE {_WM_SQL} > {_MARK_SQL}), c.last_watermark) END AS new_watermark
+FROM c LEFT JOIN s ON s.t = c.table_name
+GROUP BY c.table_name, c.load_type, c.last_watermark, c.watermark_column
+"""
+
+ADVANCE_WATERMARKS_SQL = f"""
+WITH s AS ({_change_stamps_sql()})
+SELECT c.table_name, c.primary_key_column, c.load_type, c.watermark_column,
+       CASE WHEN NOT coalesce(c.is_active, false) THEN c.last_watermark
+            WHEN c.load_type = 'full_reload' THEN NULL
+            ELSE coalesce(max({_WM_SQL}) FILTER (WHERE {_WM_SQL} > {_MARK_SQL}), c.last_watermark) END
+         AS last_watermark,
+       c.is_active
+FROM watermark_config c LEFT JOIN s ON s.t = c.table_name
+GROUP BY c.table_name, c.primary_key_column, c.load_type, c.watermark_column, c.last_watermark, c.is_active
+"""
