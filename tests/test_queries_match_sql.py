@@ -51,10 +51,39 @@ CASES = {
     "stream_lab_summary": (streaming.stream_lab_summary_job, marts.LAB_SUMMARY_SQL),
     "stream_visit_compliance": (streaming.stream_visit_compliance_job,
                                 reports.VISIT_COMPLIANCE_BY_SITE_SQL.format(mart=marts.VISIT_SUMMARY_SQL)),
+    "row_counts": (checks.row_counts_job, checks.ROW_COUNTS_SQL),
+    "duplicate_keys": (checks.duplicate_keys_job, checks.DUPLICATE_KEYS_SQL),
+    "orphan_references": (checks.orphan_references_job, checks.ORPHAN_REFERENCES_SQL),
+    "contract_violations": (checks.contract_violations_job, checks.CONTRACT_VIOLATIONS_SQL),
+    "value_range_checks": (checks.value_range_checks_job, checks.VALUE_RANGE_CHECKS_SQL),
+    "freshness_check": (checks.freshness_check_job, checks.FRESHNESS_CHECK_SQL),
+    "watermark_misses": (checks.watermark_misses_job, checks.WATERMARK_MISSES_SQL),
+    "decimal_rounding_report": (checks.decimal_rounding_report_job, checks.DECIMAL_ROUNDING_REPORT_SQL),
+    "lab_double_entries": (checks.lab_double_entries_job, checks.LAB_DOUBLE_ENTRIES_SQL),
+    "latest_row_per_key": (checks.latest_row_per_key_job, checks.LATEST_ROW_PER_KEY_SQL),
+    "preview_rows": (checks.preview_rows_job, checks.PREVIEW_ROWS_SQL),
+    "lookup_patient": (checks.lookup_patient_job, checks.LOOKUP_PATIENT_SQL),
+    "quarantine_batch_keys": (checks.quarantine_batch_keys_job, checks.QUARANTINE_BATCH_KEYS_SQL),
+    "text_variant_report": (checks.text_variant_report_job, checks.TEXT_VARIANT_REPORT_SQL),
+    "key_violations": (checks.key_violations_job, checks.KEY_VIOLATIONS_SQL),
+    "profile_tables": (checks.profile_tables_job, checks.PROFILE_TABLES_SQL),
+    "status_transitions": (changes.status_transitions_job, changes.STATUS_TRANSITIONS_SQL),
+    "upsert_changed_only": (changes.upsert_changed_only_job, changes.UPSERT_CHANGED_ONLY_SQL),
+    "patient_history_effective_dated": (changes.patient_history_effective_dated_job,
+                                        changes.PATIENT_HISTORY_EFFECTIVE_DATED_SQL),
+    "late_overwrite_audit": (changes.late_overwrite_audit_job, changes.LATE_OVERWRITE_AUDIT_SQL),
+    "current_patient_study_summary": (changes.current_patient_study_summary_job,
+                                      changes.CURRENT_PATIENT_STUDY_SUMMARY_SQL),
+    "incremental_marts": (changes.incremental_marts_job, changes.INCREMENTAL_MARTS_SQL),
+    "publish_marts": (publish.publish_marts_job, publish.PUBLISH_MARTS_SQL),
+    "row_counts_wide": (publish.row_counts_wide_job, publish.ROW_COUNTS_WIDE_SQL),
+    "mart_grain_check": (publish.mart_grain_check_job, publish.MART_GRAIN_CHECK_SQL),
+    "serving_views": (publish.serving_views_job, publish.SERVING_VIEWS_SQL),
+    "masked_serving_view": (publish.masked_serving_view_job, publish.MASKED_SERVING_VIEW_SQL),
 }
 
 ORDERED = {"active_tables", "enrollment_status_by_study", "lab_toxicity_by_study", "visit_compliance_by_site",
-           "load_history"}
+           "load_history", "row_counts", "preview_rows"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

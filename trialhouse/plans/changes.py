@@ -218,3 +218,86 @@ def incremental_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     entry = lake.write_table(refreshed, "gold", "patient_study_summary", "REFRESH")
     return spark.read.schema(first.schema).parquet(entry["location"])
 
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the supplied tables, stating what the
+# jobs above return.
+def _applied_sql(table: str, landing: str) -> str:
+    """The version each batch (0 = full load) applies to each key, as a subquery."""
+    spec = SPECS[table]
+    cols = spec.column_names
+    others = [c for c in cols if c != spec.key]
+    order = ", ".join(["updated_at DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in others])
+    return f"""(SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {spec.key}, batch_id ORDER BY {order}) AS _rn
+  FROM (SELECT 0 AS batch_id, {", ".join(cols)} FROM {table}
+        UNION ALL SELECT batch_id, {", ".join(cols)} FROM {landing}) s) v WHERE _rn = 1)"""
+
+
+STATUS_TRANSITIONS_SQL = f"""
+SELECT enrollment_id, batch_id, old_status, new_status FROM (
+  SELECT enrollment_id, batch_id, status AS new_status,
+         lag(status) OVER (PARTITION BY enrollment_id ORDER BY batch_id) AS old_status,
+         lag(batch_id) OVER (PARTITION BY enrollment_id ORDER BY batch_id) AS prev_batch
+  FROM {_applied_sql('enrollments', 'enrollment_batches')} a) t
+WHERE batch_id > 0 AND prev_batch IS NOT NULL AND old_status IS DISTINCT FROM new_status
+"""
+
+_P_BUSINESS = [c for c in SPECS["patients"].column_names if c not in ("patient_id", "created_at", "updated_at")]
+UPSERT_CHANGED_ONLY_SQL = f"""
+WITH a AS (SELECT * FROM {_applied_sql('patients', 'patient_batches')} x),
+p AS (SELECT a.*, {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _P_BUSINESS)},
+             lag(batch_id) OVER w AS prev_batch
+      FROM a WINDOW w AS (PARTITION BY patient_id ORDER BY batch_id))
+SELECT batch_id,
+       COUNT(*) FILTER (WHERE prev_batch IS NULL) AS inserted,
+       COUNT(*) FILTER (WHERE prev_batch IS NOT NULL AND ({" OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in _P_BUSINESS)})) AS changed,
+       COUNT(*) FILTER (WHERE prev_batch IS NOT NULL AND NOT ({" OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in _P_BUSINESS)})) AS unchanged
+FROM p WHERE batch_id > 0 GROUP BY batch_id
+"""
+
+_P_COLS = SPECS["patients"].column_names
+_P_NO_STAMP = [c for c in _P_COLS if c not in ("patient_id", "updated_at")]
+PATIENT_HISTORY_EFFECTIVE_DATED_SQL = f"""
+WITH a AS (SELECT * FROM {_applied_sql('patients', 'patient_batches')} x),
+p AS (SELECT a.*, lag(batch_id) OVER w AS prev_batch,
+             {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _P_NO_STAMP)}
+      FROM a WINDOW w AS (PARTITION BY patient_id ORDER BY batch_id)),
+o AS (SELECT * FROM p WHERE prev_batch IS NULL OR {" OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in _P_NO_STAMP)})
+SELECT patient_id, batch_id AS from_batch, lead(batch_id) OVER (PARTITION BY patient_id ORDER BY batch_id) AS to_batch,
+       lead(batch_id) OVER (PARTITION BY patient_id ORDER BY batch_id) IS NULL AS is_current,
+       {", ".join(f"CAST({c} AS DECIMAL(12,2)) AS {c}" if c in ("weight_kg", "height_cm", "bmi") else c
+                  for c in _P_COLS if c != "patient_id")}
+FROM o
+"""
+
+LATE_OVERWRITE_AUDIT_SQL = f"""
+WITH s AS (SELECT 0 AS batch_id, * FROM patients UNION ALL SELECT * FROM patient_batches),
+applied AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY batch_id DESC,
+              updated_at DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in _P_COLS if c != "patient_id")}) AS _rn
+            FROM s) WHERE _rn = 1),
+d AS (SELECT DISTINCT {", ".join(_P_COLS)} FROM s),
+top AS (SELECT patient_id, max(updated_at) AS ts FROM d GROUP BY patient_id),
+newest AS (SELECT d.* FROM d JOIN top ON d.patient_id = top.patient_id AND d.updated_at IS NOT DISTINCT FROM top.ts
+           WHERE d.patient_id IN (SELECT d2.patient_id FROM d d2 JOIN top t2 ON d2.patient_id = t2.patient_id
+                                  AND d2.updated_at IS NOT DISTINCT FROM t2.ts GROUP BY d2.patient_id HAVING COUNT(*) = 1))
+SELECT a.patient_id, a.updated_at AS applied_updated_at, n.updated_at AS newest_updated_at, a.batch_id AS applied_batch_id
+FROM applied a JOIN newest n ON a.patient_id = n.patient_id
+WHERE {" OR ".join(f"a.{c} IS DISTINCT FROM n.{c}" for c in _P_COLS if c != "patient_id")}
+"""
+
+
+def _post_landing_mart_sql(live_only: bool) -> str:
+    from .loads import APPLY_ENROLLMENT_BATCHES_SQL, APPLY_PATIENT_BATCHES_SQL
+    mart = marts.PATIENT_STUDY_SUMMARY_SQL.replace(
+        "FROM enrollments e", f"FROM ({APPLY_ENROLLMENT_BATCHES_SQL}) e").replace(
+        "JOIN patients p ON", f"JOIN ({APPLY_PATIENT_BATCHES_SQL}) p ON")
+    if live_only:
+        mart = mart.replace("LEFT JOIN research_sites r ON r.site_id = e.site_id",
+                            "LEFT JOIN research_sites r ON r.site_id = e.site_id\nWHERE NOT coalesce(p.is_deleted, false)")
+    return mart
+
+
+CURRENT_PATIENT_STUDY_SUMMARY_SQL = _post_landing_mart_sql(live_only=True)
+INCREMENTAL_MARTS_SQL = _post_landing_mart_sql(live_only=False)

@@ -206,3 +206,162 @@ def lookup_patient_job(spark: SparkSession, source_dir: str, patient_id: int = 7
     """One patient's Silver row from a full load, by id."""
     from .silver import conformed
     return conformed(spark, source_dir, ["patients"])["patients"].where(F.col("patient_id") == patient_id)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the supplied tables, stating what the
+# jobs above return.  Per-table parts are generated from the declared specs.
+def _union(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+ROW_COUNTS_SQL = _union([f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in SUPPLIED_TABLES]) \
+    + "\nORDER BY table_name"
+
+DUPLICATE_KEYS_SQL = _union([
+    f"SELECT '{t}' AS table_name, {_key_of(t)} AS key_value, COUNT(*) AS occurrences FROM {t} "
+    f"WHERE {_key_of(t)} IS NOT NULL GROUP BY {_key_of(t)} HAVING COUNT(*) > 1"
+    for t in (*EXTRACT_TABLES, *LANDINGS)])
+
+ORPHAN_REFERENCES_SQL = _union([
+    f"SELECT '{child}' AS child_table, '{r.column}' AS child_column, '{r.parent}' AS parent_table, "
+    f"COUNT(*) AS orphan_rows, COUNT(DISTINCT c.{r.column}) AS orphan_values FROM {child} c "
+    f"WHERE c.{r.column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {r.parent} p WHERE p.{r.parent_column} = c.{r.column})"
+    for child in EXTRACT_TABLES for r in SPECS[child].references if r.parent in EXTRACT_TABLES])
+
+
+def _length_parts():
+    for t in EXTRACT_TABLES:
+        limits = [(c, "source", n) for c, n in SPECS[t].string_lengths.items()]
+        limits += [(c, "serving", n) for (tt, c, n) in SERVING_WIDTHS if tt == t]
+        for c, kind, n in limits:
+            yield (f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{kind}' AS limit_kind, {n} AS limit_length, "
+                   f"COUNT(*) FILTER (WHERE length({c}) > {n}) AS violating_rows, max(length({c})) AS max_length "
+                   f"FROM {t} HAVING COUNT(*) FILTER (WHERE length({c}) > {n}) > 0")
+
+
+CONTRACT_VIOLATIONS_SQL = _union(list(_length_parts()))
+
+VALUE_RANGE_CHECKS_SQL = """
+SELECT 'birth_after_as_of' AS rule, 'patients' AS table_name,
+       COUNT(*) FILTER (WHERE date_of_birth > DATE '2026-04-01') AS violating_rows FROM patients
+UNION ALL SELECT 'resolution_before_onset', 'adverse_events',
+       COUNT(*) FILTER (WHERE resolution_date < onset_date) FROM adverse_events
+UNION ALL SELECT 'result_before_collection', 'lab_results',
+       COUNT(*) FILTER (WHERE result_datetime < collection_datetime) FROM lab_results
+UNION ALL SELECT 'window_reversed', 'clinical_visits',
+       COUNT(*) FILTER (WHERE visit_window_start > visit_window_end) FROM clinical_visits
+UNION ALL SELECT 'abnormal_flag_disagrees', 'lab_results',
+       COUNT(*) FILTER (WHERE result_value IS NOT NULL AND normal_range_low IS NOT NULL
+                         AND normal_range_high IS NOT NULL AND is_abnormal IS NOT NULL
+                         AND is_abnormal <> (result_value < normal_range_low OR result_value > normal_range_high))
+FROM lab_results
+"""
+
+
+def _stamp_parts(select: str):
+    """One part per active incremental source table, with its control row as ``c``."""
+    for t in EXTRACT_TABLES:
+        for col in ("updated_at", "created_at"):
+            if col in SPECS[t].column_names:
+                yield select.format(t=t, col=col)
+
+
+FRESHNESS_CHECK_SQL = _union(list(_stamp_parts(
+    "SELECT '{t}' AS table_name, max(s.{col}) AS newest_change, "
+    "CAST(date_diff('day', CAST(max(s.{col}) AS DATE), DATE '2026-04-01') AS INTEGER) AS days_stale "
+    "FROM {t} s JOIN watermark_config c ON c.table_name = '{t}' AND c.is_active "
+    "AND c.load_type <> 'full_reload' AND c.watermark_column = '{col}' GROUP BY c.table_name")))
+
+WATERMARK_MISSES_SQL = _union(list(_stamp_parts(
+    "SELECT '{t}' AS table_name, '{col}' AS watermark_column, "
+    "COUNT(*) FILTER (WHERE s.{col} IS NULL) AS null_watermark_rows, "
+    "COUNT(*) FILTER (WHERE s.{col} = c.last_watermark) AS at_mark_rows, "
+    "COUNT(*) FILTER (WHERE s.{col} < c.last_watermark) AS before_mark_rows "
+    "FROM {t} s JOIN watermark_config c ON c.table_name = '{t}' AND c.is_active "
+    "AND c.load_type <> 'full_reload' AND c.watermark_column = '{col}' GROUP BY c.table_name")))
+
+DECIMAL_ROUNDING_REPORT_SQL = _union([
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS non_null_rows, "
+    f"COUNT(*) FILTER (WHERE {c} <> CAST({c} AS DECIMAL(12,2))) AS changed_rows, "
+    f"COUNT(*) FILTER (WHERE {c} <> 0 AND CAST({c} AS DECIMAL(12,2)) = 0) AS to_zero_rows, "
+    f"CAST(max(abs({c} - CAST({c} AS DECIMAL(12,2)))) AS DECIMAL(10,4)) AS max_abs_change FROM lab_results"
+    for c in ("result_value", "normal_range_low", "normal_range_high")])
+
+_LAB_OTHERS = [c for c in SPECS["lab_results"].column_names if c != "lab_result_id"]
+LAB_DOUBLE_ENTRIES_SQL = f"""
+WITH g AS (SELECT {", ".join(_LAB_OTHERS)}, min(lab_result_id) AS original_id
+           FROM lab_results GROUP BY ALL HAVING COUNT(*) > 1)
+SELECT l.lab_result_id, g.original_id FROM lab_results l JOIN g ON
+  {" AND ".join(f"l.{c} IS NOT DISTINCT FROM g.{c}" for c in _LAB_OTHERS)}
+WHERE l.lab_result_id <> g.original_id
+"""
+
+_ENR_COLS = SPECS["enrollments"].column_names
+LATEST_ROW_PER_KEY_SQL = f"""
+SELECT batch_id, {", ".join(_ENR_COLS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY enrollment_id ORDER BY batch_id DESC, updated_at DESC NULLS LAST,
+    {", ".join(f"{c} DESC NULLS LAST" for c in _ENR_COLS if c != "enrollment_id")}) AS _rn
+  FROM enrollment_batches) v WHERE _rn = 1
+"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM lab_results ORDER BY lab_result_id LIMIT 10"
+
+LOOKUP_PATIENT_SQL = (
+    "SELECT " + ", ".join(f"CAST({c.name} AS DECIMAL(12,2)) AS {c.name}" if c.type.startswith("decimal") else c.name
+                          for c in SPECS["patients"].columns)
+    + ", TIMESTAMP '2026-04-01 00:00:00' AS silver_loaded_at, 'patients' AS source_table "
+    "FROM patients WHERE patient_id = 7")
+
+QUARANTINE_BATCH_KEYS_SQL = _union([
+    f"SELECT '{landing}' AS table_name, batch_id, {SPECS[table].key} AS key_value, "
+    f"COUNT(*) AS versions, SUM(n) AS rows FROM (SELECT *, COUNT(*) AS n FROM {landing} GROUP BY ALL) d "
+    f"GROUP BY batch_id, {SPECS[table].key} HAVING COUNT(*) > 1"
+    for landing, table in LANDINGS.items()])
+
+TEXT_VARIANT_REPORT_SQL = """
+WITH s AS (""" + _union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS spelling, COUNT(*) AS rows "
+    f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}" for t, c in CATEGORY_COLUMNS]) + """),
+n AS (SELECT *, lower(trim(nfc_normalize(spelling), ' ' || chr(9) || chr(10) || chr(13))) AS normalized_value FROM s)
+SELECT table_name, column_name, normalized_value, spelling, rows FROM n
+WHERE (table_name, column_name, normalized_value) IN (
+  SELECT (table_name, column_name, normalized_value) FROM n GROUP BY ALL HAVING COUNT(*) > 1)
+"""
+
+
+def _key_violation_parts():
+    for t in (*EXTRACT_TABLES, *LANDINGS):
+        spec = SPECS[LANDINGS.get(t, t)]
+        for c in spec.not_null_columns:
+            yield (f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'null' AS rule, CAST(NULL AS VARCHAR) AS value, "
+                   f"COUNT(*) AS rows FROM {t} WHERE {c} IS NULL HAVING COUNT(*) > 0")
+        within = "batch_id, " if t in LANDINGS else ""
+        yield (f"SELECT '{t}', '{spec.key}', 'duplicate', CAST({spec.key} AS VARCHAR), SUM(n) FROM "
+               f"(SELECT {within}{spec.key}, COUNT(*) AS n FROM {t} WHERE {spec.key} IS NOT NULL "
+               f"GROUP BY ALL HAVING COUNT(*) > 1) d GROUP BY {spec.key}")
+        if t not in LANDINGS:
+            for c in spec.unique:
+                yield (f"SELECT '{t}', '{c}', 'duplicate', min({c}), COUNT(*) FROM {t} WHERE {c} IS NOT NULL "
+                       f"GROUP BY lower(strip_accents(nfc_normalize({c}))) HAVING COUNT(*) > 1")
+
+
+KEY_VIOLATIONS_SQL = _union(list(_key_violation_parts()))
+
+
+def _profile_parts():
+    for t in SUPPLIED_TABLES:
+        if t == "watermark_config":
+            from ..spec import CONTROL_SCHEMA
+            fields = [(f.name, f.dataType.simpleString()) for f in CONTROL_SCHEMA.fields]
+        elif t in LANDINGS:
+            fields = [(f.name, f.dataType.simpleString()) for f in SPECS[LANDINGS[t]].landing_schema.fields]
+        else:
+            fields = [(f.name, f.dataType.simpleString()) for f in SPECS[t].schema.fields]
+        for i, (name, typ) in enumerate(fields, start=1):
+            yield (f"SELECT '{t}' AS table_name, {i} AS ordinal, '{name}' AS column_name, '{typ}' AS data_type, "
+                   f"COUNT(*) AS row_count, COUNT(*) FILTER (WHERE {name} IS NULL) AS null_count FROM {t}")
+
+
+PROFILE_TABLES_SQL = _union(list(_profile_parts()))
