@@ -92,6 +92,8 @@ def value_range_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     v = read_extract(spark, source_dir, "clinical_visits")
     as_of = F.to_date(F.lit(str(RUN_DATE)))
     outside = (F.col("result_value") < F.col("normal_range_low")) | (F.col("result_value") > F.col("normal_range_high"))
+    complete = (F.col("result_value").isNotNull() & F.col("normal_range_low").isNotNull()
+                & F.col("normal_range_high").isNotNull() & F.col("is_abnormal").isNotNull())
     return validate.stack([
         validate.rule_count(p, "birth_after_as_of", "patients", F.col("date_of_birth") > as_of),
         validate.rule_count(ae, "resolution_before_onset", "adverse_events",
@@ -100,7 +102,8 @@ def value_range_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
                             F.col("result_datetime") < F.col("collection_datetime")),
         validate.rule_count(v, "window_reversed", "clinical_visits",
                             F.col("visit_window_start") > F.col("visit_window_end")),
-        validate.rule_count(lab, "abnormal_flag_disagrees", "lab_results", F.col("is_abnormal") != outside),
+        validate.rule_count(lab, "abnormal_flag_disagrees", "lab_results",
+                            complete & (F.col("is_abnormal") != outside)),
     ])
 
 
