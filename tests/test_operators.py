@@ -152,3 +152,29 @@ def test_full_refresh_refuses_a_batch(spark, small_dir):
     except ValueError:
         return
     raise AssertionError("a landing must not replace Silver")
+
+
+def test_one_pass_merge_equals_batch_by_batch(spark, small_dir):
+    from trialhouse.sources.lakehouse import Lakehouse
+    landing = read_landing(spark, small_dir, "enrollment_batches")
+    results = []
+    for one_pass in (False, True):
+        lake = Lakehouse.fresh(spark, "one-pass")
+        loads.full_refresh_silver(lake, {"enrollments": read_extract(spark, small_dir, "enrollments")})
+        loads.land_landing(lake, landing, "enrollments")
+        loads.resume_load(lake, "enrollments", one_pass=one_pass)
+        assert loads.resume_load(lake, "enrollments", one_pass=one_pass) == []
+        table = lake.read_table("silver", "enrollments").drop("silver_loaded_at", "source_table")
+        results.append(sorted(map(tuple, table.collect()), key=str))
+    assert results[0] == results[1]
+
+
+def test_history_survives_a_new_lake_object(spark, small_dir):
+    from trialhouse.sources.lakehouse import Lakehouse
+    lake = Lakehouse.fresh(spark, "reopen")
+    loads.full_refresh_silver(lake, {"patients": read_extract(spark, small_dir, "patients")})
+    loads.merge_pending(lake, "patients", read_landing(spark, small_dir, "patient_batches"))
+    again = Lakehouse(spark, lake.root)
+    assert again.current("silver", "patients")["location"] == lake.current("silver", "patients")["location"]
+    assert loads.merged_batches(again, "patients") == loads.merged_batches(lake, "patients")
+    assert loads.merge_pending(again, "patients", read_landing(spark, small_dir, "patient_batches")) == []

@@ -62,6 +62,20 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(batch.select(*target.columns))
 
 
+def unchanged_keys(target: DataFrame, batch: DataFrame, key: str, ignore: Sequence[str]) -> DataFrame:
+    """Keys of ``batch`` whose target row already holds the same values.
+
+    Columns in ``ignore`` (timestamps, audit columns) are not compared; NULL
+    equals NULL.
+    """
+    compare = [c for c in batch.columns if c != key and c not in ignore and c in target.columns]
+    t, b = target.alias("t"), batch.alias("b")
+    same = F.col(f"t.{key}") == F.col(f"b.{key}")
+    for c in compare:
+        same = same & F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}"))
+    return t.join(b, same, "inner").select(F.col(f"b.{key}").alias(key))
+
+
 def match_counts(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """One row: distinct batch keys, how many are new (inserted) and how many exist (updated)."""
     tk = target.select(key).distinct().withColumn("_hit", F.lit(1))

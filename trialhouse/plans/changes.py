@@ -66,17 +66,8 @@ def upsert_changed_only(target: DataFrame, batch: DataFrame, key: str,
     ``batch`` holds one row per key.  Unchanged matched rows keep the target's
     row (and its stored ``updated_at``).
     """
-    compare = [c for c in target.columns if c not in (key, *ignore)]
-    t = target.alias("t")
-    b = batch.select(*target.columns).alias("b")
-    same = None
-    for c in compare:
-        term = F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}"))
-        same = term if same is None else same & term
-    unchanged = (t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "inner").where(same)
-                 .select(F.col(f"b.{key}").alias(key)))
-    rewrite = batch.join(unchanged, key, "left_anti")
-    return upsert.upsert(target, rewrite.select(*target.columns), key)
+    same = upsert.unchanged_keys(target, batch, key, ignore)
+    return upsert.upsert(target, batch.join(same, key, "left_anti").select(*target.columns), key)
 
 
 def late_overwrites(base: DataFrame, landings: DataFrame, key: str) -> DataFrame:
@@ -139,9 +130,14 @@ def status_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_changed_only_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per patient batch: keys inserted, changed and left unchanged by a changed-only upsert."""
+    """Merge the patient landings rewriting only changed rows; keys inserted, changed, unchanged per batch."""
+    from .loads import MERGE_REPORT_SCHEMA, full_refresh_silver, merge_pending
+    lake = Lakehouse.fresh(spark, "changed-only")
     base, landing = _base_and_landing(spark, source_dir, "patients", "patient_batches")
-    return change_counts(base, landing, "patient_id")
+    full_refresh_silver(lake, {"patients": base})
+    report = merge_pending(lake, "patients", landing, changed_only=True)
+    return (spark.createDataFrame(report, MERGE_REPORT_SCHEMA)
+            .select("batch_id", "inserted", F.col("updated").alias("changed"), "unchanged"))
 
 
 def late_overwrite_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ MERGE_REPORT_SCHEMA = T.StructType([
     T.StructField("target_before", T.LongType(), True),
     T.StructField("rows_after", T.LongType(), True),
     T.StructField("conformed_rows", T.LongType(), True),
+    T.StructField("unchanged", T.LongType(), True),
 ])
 
 
@@ -274,7 +275,8 @@ def version_order(table: str) -> tuple[str, ...]:
 
 
 def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, stats: dict | None,
-                loaded_at=RUN_LOAD_TIME, measure_conformed: bool = False) -> tuple:
+                loaded_at=RUN_LOAD_TIME, measure_conformed: bool = False,
+                changed_only: bool = False) -> tuple:
     """Merge one landed batch into Silver ``table``; return its report row.
 
     ``stats`` holds the batch's ``rows``, ``keys`` and ``null_keys`` (see
@@ -284,6 +286,11 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
     upserted, and the result is written as a new version logged as
     ``MERGE``.  A missing target table is created.  Target keys are unique
     (every write keeps them so), hence inserted = rows after - rows before.
+
+    With ``changed_only`` a matched row is rewritten only when a business
+    value (any column but the key, the change timestamps and the audit
+    columns) differs; the report's ``updated`` then counts changed keys and a
+    last field counts unchanged ones.
     """
     spec = SPECS[table]
     key = spec.key
@@ -291,29 +298,73 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
     current = lake.current("silver", table)
     before = current["rows_after"] if current else 0
     if not stats or not stats["rows"]:
-        return (table, int(batch_id), 0, 0, 0, 0, "SKIPPED", before, before, 0)
+        return (table, int(batch_id), 0, 0, 0, 0, "SKIPPED", before, before, 0, 0)
     if stats["null_keys"]:
         raise ValueError(f"{table} batch {batch_id}: {stats['null_keys']} NULL key value(s)")
 
     conformed = to_silver(upsert.collapse_versions(batch, key, version_order(table)), table, loaded_at)
-    merged = upsert.upsert(lake.read_table("silver", table), conformed, key) if current else conformed
+    unchanged = 0
+    if current and changed_only:
+        target = lake.read_table("silver", table)
+        ignore = (*AUDIT_COLUMNS, "created_at", "updated_at")
+        same = upsert.unchanged_keys(target, conformed, key, ignore).persist()
+        unchanged = same.count()
+        merged = upsert.upsert(target, conformed.join(same, key, "left_anti"), key)
+    elif current:
+        merged = upsert.upsert(lake.read_table("silver", table), conformed, key)
+    else:
+        merged = conformed
     entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=int(batch_id),
                              input_rows=int(stats["rows"]))
+    if current and changed_only:
+        same.unpersist()
     inserted = entry["rows_after"] - before
     conformed_rows = to_silver(batch, table, loaded_at).count() if measure_conformed else int(stats["rows"])
     return (table, int(batch_id), int(stats["rows"]), int(stats["keys"]), inserted,
-            int(stats["keys"]) - inserted, "MERGED", before, entry["rows_after"], conformed_rows)
+            int(stats["keys"]) - inserted - unchanged, "MERGED", before, entry["rows_after"], conformed_rows,
+            unchanged)
+
+
+def merge_pending_one_pass(lake: Lakehouse, table: str, landing: DataFrame, loaded_at=RUN_LOAD_TIME) -> dict | None:
+    """Merge every not-yet-merged batch of ``landing`` in a single rewrite.
+
+    Equal to merging them one by one in batch order (the last batch holding a
+    key wins, whatever its timestamp), but the table is rewritten once
+    instead of once per batch.  The history entry lists every batch merged.
+    Returns that entry, or None when nothing was pending.
+    """
+    spec = SPECS[table]
+    stats = batch_stats(landing, spec.key)
+    done = merged_batches(lake, table)
+    pending = sorted(b for b, st in stats.items() if b not in done and st["rows"])
+    if not pending:
+        return None
+    if any(stats[b]["null_keys"] for b in pending):
+        raise ValueError(f"{table}: pending batches hold NULL keys")
+    rows = landing.where(F.col("batch_id").isin(pending))
+    newest = upsert.collapse_versions(rows, spec.key, ("batch_id", *version_order(table))).drop("batch_id")
+    conformed = to_silver(newest.select(*spec.column_names), table, loaded_at)
+    target = lake.read_table("silver", table) if lake.current("silver", table) else None
+    merged = upsert.upsert(target, conformed, spec.key) if target is not None else conformed
+    entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=pending[-1],
+                             input_rows=sum(int(stats[b]["rows"]) for b in pending), batch_ids=pending)
+    return entry
 
 
 def merged_batches(lake: Lakehouse, table: str) -> set[int]:
     """Batch ids already merged into Silver ``table`` (from the history)."""
     if lake.current("silver", table) is None:
         return set()
-    return {e["batch_id"] for e in lake.entries("silver", table) if e["operation"] == "MERGE"}
+    out = set()
+    for e in lake.entries("silver", table):
+        if e["operation"] == "MERGE":
+            out.update(e.get("batch_ids") or [e["batch_id"]])
+    return out
 
 
 def merge_pending(lake: Lakehouse, table: str, landing: DataFrame, batch_ids=None,
-                  loaded_at=RUN_LOAD_TIME, measure_conformed: bool = False) -> list[tuple]:
+                  loaded_at=RUN_LOAD_TIME, measure_conformed: bool = False,
+                  changed_only: bool = False) -> list[tuple]:
     """Merge every not-yet-merged batch of ``landing`` into Silver, in batch order.
 
     ``batch_ids`` fixes the batch sequence (default: the ids present in the
@@ -328,7 +379,7 @@ def merge_pending(lake: Lakehouse, table: str, landing: DataFrame, batch_ids=Non
         if b in done:
             continue
         out.append(merge_batch(lake, table, landing.where(F.col("batch_id") == b), b,
-                               stats.get(b), loaded_at, measure_conformed))
+                               stats.get(b), loaded_at, measure_conformed, changed_only))
     return out
 
 
@@ -404,13 +455,24 @@ def load_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- recovery
-def resume_load(lake: Lakehouse, table: str, loaded_at=RUN_LOAD_TIME) -> list[tuple]:
-    """Merge every landed, not yet merged Bronze batch of ``table``, in order."""
+def resume_load(lake: Lakehouse, table: str, loaded_at=RUN_LOAD_TIME, one_pass: bool = False) -> list[tuple]:
+    """Merge every landed, not yet merged Bronze batch of ``table``, in order.
+
+    ``one_pass`` merges all pending batches in a single rewrite of the table
+    (one history entry listing them) instead of one version per batch.
+    """
     spec = SPECS[table]
     landed = lake.landed_batches(table)
     if not landed:
         return []
-    return merge_pending(lake, table, lake.read_landings(table, spec.schema), landed, loaded_at)
+    landings = lake.read_landings(table, spec.schema)
+    if one_pass:
+        entry = merge_pending_one_pass(lake, table, landings, loaded_at)
+        if entry is None:
+            return []
+        return [(table, int(entry["batch_id"]), int(entry["input_rows"]), None, None, None, "MERGED",
+                 None, int(entry["rows_after"]), None, None)]
+    return merge_pending(lake, table, landings, landed, loaded_at)
 
 
 def recover_interrupted_load_job(spark: SparkSession, source_dir: str) -> DataFrame:

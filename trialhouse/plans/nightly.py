@@ -3,7 +3,8 @@
 1. Bootstrap Silver from full extracts when the lake has no Silver yet.
 2. Extract every active table since its mark and land the batches (Bronze).
 3. Land the incremental landings that arrived for patients and enrollments.
-4. Merge every pending Bronze batch into Silver, table by table, in order.
+4. Merge every pending Bronze batch into Silver, table by table: all pending
+   batches of a table in one rewrite, equal to merging them in batch order.
 5. Rebuild the four Gold marts from Silver with one as-of date.
 6. Answer the four reports from Gold.
 
@@ -49,7 +50,7 @@ def nightly_refresh(lake: Lakehouse, source_dir: str, as_of=marts.RUN_DATE) -> D
             out.append(("land", table, e["input_rows"]))
 
     for table in sorted(EXTRACT_TABLES):
-        merged = [r for r in resume_load(lake, table) if r[6] == "MERGED"]
+        merged = [r for r in resume_load(lake, table, one_pass=True) if r[6] == "MERGED"]
         out.append(("merge", table, sum(r[2] for r in merged)))
 
     silver = {t: lake.read_table("silver", t) for t in EXTRACT_TABLES}

@@ -43,6 +43,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("watermark", T.TimestampNTZType(), True),
     T.StructField("status", T.StringType(), True),
     T.StructField("written_at", T.TimestampType(), True),
+    T.StructField("batch_ids", T.ArrayType(T.LongType()), True),
 ])
 
 
@@ -135,7 +136,8 @@ class Lakehouse:
     # ---------------------------------------------------------------- tables
     def write_table(self, df: DataFrame, layer: str, table: str, operation: str,
                     batch_id: int | None = None, input_rows: int | None = None,
-                    rows_after: int | None = None, register: bool = True) -> dict:
+                    rows_after: int | None = None, register: bool = True,
+                    batch_ids: list[int] | None = None) -> dict:
         """Write ``df`` as the next version of ``layer.table`` and commit it.
 
         The data goes to a new folder; the history entry appended afterwards
@@ -154,7 +156,7 @@ class Lakehouse:
             input_rows = rows_after
         entry = dict(layer=layer, table_name=table, version=version, operation=operation,
                      batch_id=batch_id, input_rows=input_rows, rows_after=rows_after,
-                     location=location, status="OK")
+                     location=location, status="OK", batch_ids=batch_ids)
         self._append_history(**entry)
         self._next_version[(layer, table)] = version + 1
         self._current[(layer, table)] = entry
