@@ -178,3 +178,35 @@ def test_history_survives_a_new_lake_object(spark, small_dir):
     assert again.current("silver", "patients")["location"] == lake.current("silver", "patients")["location"]
     assert loads.merged_batches(again, "patients") == loads.merged_batches(lake, "patients")
     assert loads.merge_pending(again, "patients", read_landing(spark, small_dir, "patient_batches")) == []
+
+
+def test_merge_converges_after_a_crash_between_write_and_commit(spark, small_dir):
+    from trialhouse.sources.lakehouse import Lakehouse
+    landing = read_landing(spark, small_dir, "patient_batches")
+    clean = Lakehouse.fresh(spark, "clean")
+    loads.full_refresh_silver(clean, {"patients": read_extract(spark, small_dir, "patients")})
+    loads.merge_pending(clean, "patients", landing)
+
+    lake = Lakehouse.fresh(spark, "crash")
+    loads.full_refresh_silver(lake, {"patients": read_extract(spark, small_dir, "patients")})
+    commit = lake._append_history
+    calls = {"n": 0}
+
+    def failing_commit(**entry):
+        calls["n"] += 1
+        if entry.get("operation") == "MERGE" and calls["n"] == 3:
+            raise RuntimeError("stopped before the commit")  # simulated crash for the test
+        return commit(**entry)
+
+    lake._append_history = failing_commit
+    try:
+        loads.merge_pending(lake, "patients", landing)
+    except RuntimeError:
+        pass
+    lake._append_history = commit
+    restarted = Lakehouse(spark, lake.root)
+    loads.merge_pending(restarted, "patients", landing)
+    loads.merge_pending(restarted, "patients", landing)
+    got = restarted.read_table("silver", "patients").drop("silver_loaded_at", "source_table")
+    want = clean.read_table("silver", "patients").drop("silver_loaded_at", "source_table")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -76,16 +76,6 @@ def unchanged_keys(target: DataFrame, batch: DataFrame, key: str, ignore: Sequen
     return t.join(b, same, "inner").select(F.col(f"b.{key}").alias(key))
 
 
-def match_counts(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """One row: distinct batch keys, how many are new (inserted) and how many exist (updated)."""
-    tk = target.select(key).distinct().withColumn("_hit", F.lit(1))
-    bk = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    return (bk.join(tk, on=key, how="left")
-            .agg(F.count(F.lit(1)).alias("distinct_keys"),
-                 F.count_if(F.col("_hit").isNull()).alias("inserted"),
-                 F.count_if(F.col("_hit").isNotNull()).alias("updated")))
-
-
 def base_and_batches(base: DataFrame, landings: DataFrame) -> DataFrame:
     """The full load as batch 0 stacked on the landings (``batch_id`` first)."""
     return (base.select(F.lit(0).cast("bigint").alias("batch_id"), *base.columns)

@@ -68,9 +68,6 @@ def duplicate_keys(df: DataFrame, key: str, table: str) -> DataFrame:
             .select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), "occurrences"))
 
 
-KEY_VIOLATION_COLUMNS = "table_name string, column_name string, rule string, value string, rows bigint"
-
-
 def null_violations(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Rule 'null': NULLs in columns declared NOT NULL, one row per offending column."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])

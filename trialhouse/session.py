@@ -79,15 +79,6 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{root}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be listed."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system the session knows."""
     jvm = spark.sparkContext._jvm

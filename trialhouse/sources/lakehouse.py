@@ -12,7 +12,7 @@ current version of every table, and the current marks, from that history.
 Layout under the lake root::
 
     bronze/<table>/batch_id=<n>/     one folder per landed batch (Snappy Parquet)
-    <layer>/<table>/v<version>/      one folder per table version
+    <layer>/<table>/v<version>-<id>/ one folder per table version (per write attempt)
     _history/                        append-only load history
     _catalog/<layer>.db              catalog schemas (silver, gold)
 
@@ -74,7 +74,12 @@ class Lakehouse:
         return f"{self.bronze_path(table)}/batch_id={int(batch_id)}"
 
     def version_path(self, layer: str, table: str, version: int) -> str:
-        return f"{self.root}/{layer}/{table}/v{int(version):05d}"
+        """A fresh folder for one attempt at writing ``version``.
+
+        The attempt suffix keeps a retry after a crash (files written, no
+        history entry) from colliding with the orphaned folder.
+        """
+        return f"{self.root}/{layer}/{table}/v{int(version):05d}-{uuid.uuid4().hex[:8]}"
 
     # --------------------------------------------------------------- history
     def entries(self, layer: str | None = None, table: str | None = None) -> list[dict]:
