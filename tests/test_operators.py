@@ -210,3 +210,19 @@ def test_merge_converges_after_a_crash_between_write_and_commit(spark, small_dir
     got = restarted.read_table("silver", "patients").drop("silver_loaded_at", "source_table")
     want = clean.read_table("silver", "patients").drop("silver_loaded_at", "source_table")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_merge_stops_on_breaking_schema_drift(spark, small_dir):
+    from trialhouse.sources.lakehouse import Lakehouse
+    lake = Lakehouse.fresh(spark, "drift")
+    loads.full_refresh_silver(lake, {"patients": read_extract(spark, small_dir, "patients")})
+    landing = read_landing(spark, small_dir, "patient_batches").drop("bmi")
+    try:
+        loads.merge_pending(lake, "patients", landing)
+    except loads.SchemaDriftError as exc:
+        assert "bmi missing" in str(exc)
+    else:
+        raise AssertionError("a landing without bmi must not be merged")
+    assert lake.current("silver", "patients")["version"] == 0
+    listed = {r["table_name"]: r["row_count"] for r in lake.list_tables().collect()}
+    assert listed == {"patients": read_extract(spark, small_dir, "patients").count()}

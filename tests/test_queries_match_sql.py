@@ -32,6 +32,14 @@ CASES = {
                                         reports.VISIT_COMPLIANCE_BY_STUDY_MONTH_SQL.format(mart=marts.VISIT_SUMMARY_SQL)),
     "abnormal_labs_by_test": (publish.abnormal_labs_by_test_job,
                               reports.ABNORMAL_LABS_BY_TEST_SQL.format(mart=marts.LAB_SUMMARY_SQL)),
+    "serious_adverse_events_by_site": (publish.serious_adverse_events_by_site_job,
+                                       reports.SERIOUS_ADVERSE_EVENTS_BY_SITE_SQL.format(mart=marts.SAFETY_ADVERSE_EVENTS_SQL)),
+    "visit_compliance_by_investigator": (publish.visit_compliance_by_investigator_job,
+                                         reports.VISIT_COMPLIANCE_BY_INVESTIGATOR_SQL.format(mart=marts.VISIT_SUMMARY_SQL)),
+    "abnormal_lab_rate_by_site": (publish.abnormal_lab_rate_by_site_job,
+                                  reports.ABNORMAL_LAB_RATE_BY_SITE_SQL.format(mart=marts.LAB_SUMMARY_SQL)),
+    "enrollments_by_site_month": (publish.enrollments_by_site_month_job,
+                                  reports.ENROLLMENTS_BY_SITE_MONTH_SQL.format(mart=marts.PATIENT_STUDY_SUMMARY_SQL)),
     "active_tables": (loads.active_tables_job, loads.ACTIVE_TABLES_SQL),
     "extract_changes": (loads.extract_changes_job, loads.EXTRACT_CHANGES_SQL),
     "lookback_extract": (loads.lookback_extract_job, loads.LOOKBACK_EXTRACT_SQL),

@@ -254,6 +254,21 @@ def land_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- merge
+class SchemaDriftError(ValueError):
+    """A landing lacks or retypes a column of its table; merging it would corrupt Silver."""
+
+
+def check_landing_schema(landing: DataFrame, table: str) -> None:
+    """Stop the merge of a landing whose columns break the table's declared schema.
+
+    Added columns are tolerated (they are not merged); missing or retyped
+    columns raise :class:`SchemaDriftError`.
+    """
+    breaking = validate.breaking_drift(validate.schema_drift(landing.schema, SPECS[table].schema, table))
+    if breaking:
+        raise SchemaDriftError(f"{table}: " + ", ".join(f"{r[1]} {r[2]}" for r in breaking))
+
+
 def batch_stats(landing: DataFrame, key: str) -> dict[int, dict]:
     """Rows, distinct keys and NULL keys of every batch of a landing, in one job.
 
@@ -334,6 +349,7 @@ def merge_pending_one_pass(lake: Lakehouse, table: str, landing: DataFrame, load
     Returns that entry, or None when nothing was pending.
     """
     spec = SPECS[table]
+    check_landing_schema(landing, table)
     stats = batch_stats(landing, spec.key)
     done = merged_batches(lake, table)
     pending = sorted(b for b, st in stats.items() if b not in done and st["rows"])
@@ -370,6 +386,7 @@ def merge_pending(lake: Lakehouse, table: str, landing: DataFrame, batch_ids=Non
     ``batch_ids`` fixes the batch sequence (default: the ids present in the
     landing); an id with no rows is reported as ``SKIPPED``.
     """
+    check_landing_schema(landing, table)
     stats = batch_stats(landing, SPECS[table].key)
     if batch_ids is None:
         batch_ids = sorted(stats)

@@ -123,6 +123,26 @@ def abnormal_labs_by_test_job(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.abnormal_labs_by_test(mart_from_sources(spark, source_dir, "lab_summary"))
 
 
+def serious_adverse_events_by_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Serious adverse events and affected patients per site and status."""
+    return reports.serious_adverse_events_by_site(mart_from_sources(spark, source_dir, "safety_adverse_events"))
+
+
+def visit_compliance_by_investigator_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits per investigator and timing status."""
+    return reports.visit_compliance_by_investigator(mart_from_sources(spark, source_dir, "visit_summary"))
+
+
+def abnormal_lab_rate_by_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab results, abnormal results and their share per site."""
+    return reports.abnormal_lab_rate_by_site(mart_from_sources(spark, source_dir, "lab_summary"))
+
+
+def enrollments_by_site_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollments and patients per site and month of enrollment."""
+    return reports.enrollments_by_site_month(mart_from_sources(spark, source_dir, "patient_study_summary"))
+
+
 def approx_distinct_patients_by_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct patients with lab results per site."""
     return reports.approx_distinct_patients_by_site(mart_from_sources(spark, source_dir, "lab_summary"))

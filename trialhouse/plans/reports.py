@@ -75,6 +75,40 @@ def approx_distinct_patients_by_site(lab_mart: DataFrame, relative_error: float
                  F.approx_count_distinct("patient_id", relative_error).cast("double").alias("approx_patients")))
 
 
+def serious_adverse_events_by_site(safety_mart: DataFrame) -> DataFrame:
+    """Serious adverse events per site and status, with distinct affected patients.
+
+    For site safety monitoring; events whose enrollment is unknown form the
+    NULL site group.
+    """
+    return (safety_mart.where(F.col("is_serious"))
+            .groupBy("site_id", "ae_status")
+            .agg(F.count(F.lit(1)).alias("serious_events"),
+                 F.countDistinct("patient_id").alias("patients")))
+
+
+def visit_compliance_by_investigator(visit_mart: DataFrame) -> DataFrame:
+    """Visits per investigator and timing status, for monitoring visit conduct."""
+    return (visit_mart.groupBy("investigator_id", "visit_timing_status")
+            .agg(F.count(F.lit(1)).alias("total_visits")))
+
+
+def abnormal_lab_rate_by_site(lab_mart: DataFrame) -> DataFrame:
+    """Lab results, abnormal results and their share per site."""
+    return (lab_mart.groupBy("site_id")
+            .agg(F.count(F.lit(1)).alias("lab_rows"),
+                 F.count_if(F.col("lab_status") == "Abnormal").alias("abnormal_rows"))
+            .withColumn("abnormal_share", F.col("abnormal_rows") / F.col("lab_rows")))
+
+
+def enrollments_by_site_month(enrollment_mart: DataFrame) -> DataFrame:
+    """Enrollments per site and month of enrollment: the recruitment trend."""
+    return (enrollment_mart.withColumn("enrollment_month", F.trunc("enrollment_date", "month"))
+            .groupBy("site_id", "enrollment_month")
+            .agg(F.count(F.lit(1)).alias("enrollments"),
+                 F.countDistinct("patient_id").alias("patients")))
+
+
 QUANTILES = (0.05, 0.5, 0.95)
 EXACT_BELOW = 200  # groups smaller than this get exact nearest-rank quantiles
 
@@ -155,3 +189,25 @@ ABNORMAL_LABS_BY_TEST_SQL = """
 SELECT lab_test_code, lab_status, COUNT(*) AS total_lab_results
 FROM ({mart}) m GROUP BY lab_test_code, lab_status
 """
+
+SERIOUS_ADVERSE_EVENTS_BY_SITE_SQL = """
+SELECT site_id, ae_status, COUNT(*) AS serious_events, COUNT(DISTINCT patient_id) AS patients
+FROM ({mart}) m WHERE is_serious GROUP BY site_id, ae_status
+"""
+
+VISIT_COMPLIANCE_BY_INVESTIGATOR_SQL = """
+SELECT investigator_id, visit_timing_status, COUNT(*) AS total_visits
+FROM ({mart}) m GROUP BY investigator_id, visit_timing_status
+"""
+
+ABNORMAL_LAB_RATE_BY_SITE_SQL = """
+SELECT site_id, COUNT(*) AS lab_rows, COUNT(*) FILTER (WHERE lab_status = 'Abnormal') AS abnormal_rows,
+       COUNT(*) FILTER (WHERE lab_status = 'Abnormal') / COUNT(*) AS abnormal_share
+FROM ({mart}) m GROUP BY site_id
+"""
+
+ENROLLMENTS_BY_SITE_MONTH_SQL = """
+SELECT site_id, CAST(date_trunc('month', enrollment_date) AS DATE) AS enrollment_month,
+       COUNT(*) AS enrollments, COUNT(DISTINCT patient_id) AS patients
+FROM ({mart}) m GROUP BY ALL
+"""

@@ -133,6 +133,20 @@ class Lakehouse:
             self._current[key] = max(versions, key=lambda e: e["version"])
         return self._current[key]
 
+    def list_tables(self) -> DataFrame:
+        """Every table written in the lake: its current version, rows and folder."""
+        newest: dict[tuple[str, str], dict] = {}
+        for e in self.entries():
+            if e.get("version") is None:
+                continue
+            k = (e["layer"], e["table_name"])
+            if k not in newest or e["version"] > newest[k]["version"]:
+                newest[k] = e
+        rows = [(k[0], k[1], e["version"], e["operation"], e["rows_after"], e["location"])
+                for k, e in sorted(newest.items())]
+        return self.spark.createDataFrame(rows, "layer string, table_name string, version bigint, "
+                                                "operation string, row_count bigint, location string")
+
     def log_failure(self, layer: str, table: str, operation: str, message: str) -> None:
         """Record a failed step; it commits nothing and changes no table."""
         self._append_history(layer=layer, table_name=table, operation=operation,
