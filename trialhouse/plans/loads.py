@@ -387,10 +387,12 @@ def merge_pending(lake: Lakehouse, table: str, landing: DataFrame, batch_ids=Non
     landing); an id with no rows is reported as ``SKIPPED``.
     """
     check_landing_schema(landing, table)
+    done = merged_batches(lake, table)
+    if done:
+        landing = landing.where(~F.col("batch_id").isin(sorted(done)))
     stats = batch_stats(landing, SPECS[table].key)
     if batch_ids is None:
         batch_ids = sorted(stats)
-    done = merged_batches(lake, table)
     out = []
     for b in sorted(batch_ids):
         if b in done:
@@ -482,7 +484,11 @@ def resume_load(lake: Lakehouse, table: str, loaded_at=RUN_LOAD_TIME, one_pass:
     landed = lake.landed_batches(table)
     if not landed:
         return []
-    landings = lake.read_landings(table, spec.schema)
+    pending = [b for b in landed if b not in merged_batches(lake, table)]
+    if not pending:
+        return []
+    landings = lake.read_landings(table, spec.schema).where(F.col("batch_id").isin(pending))
+    landed = pending
     if one_pass:
         entry = merge_pending_one_pass(lake, table, landings, loaded_at)
         if entry is None:

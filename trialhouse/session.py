@@ -122,8 +122,8 @@ def write_small_file(spark: SparkSession, folder: str, name: str, text: str) ->
     return f"{folder}/{name}"
 
 
-def read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """Contents of the files in ``folder`` ending in ``suffix``, by name order."""
+def read_small_files(spark: SparkSession, folder: str, suffix: str, prefix: str = "") -> list[str]:
+    """Contents of the files in ``folder`` named ``prefix...suffix``, by name order."""
     hpath, fs = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
@@ -132,7 +132,7 @@ def read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]
     statuses = sorted(fs.listStatus(hpath), key=lambda st: st.getPath().getName())
     for st in statuses:
         name = st.getPath().getName()
-        if st.isDirectory() or not name.endswith(suffix) or name.startswith("."):
+        if st.isDirectory() or not name.endswith(suffix) or not name.startswith(prefix) or name.startswith("."):
             continue
         stream = fs.open(st.getPath())
         try:

@@ -83,9 +83,14 @@ class Lakehouse:
 
     # --------------------------------------------------------------- history
     def entries(self, layer: str | None = None, table: str | None = None) -> list[dict]:
-        """History entries as dicts, oldest first (read on the driver: metadata only)."""
+        """History entries as dicts, oldest first (read on the driver: metadata only).
+
+        Entry files are named after their table, so looking up one table opens
+        only that table's entries.
+        """
         out = []
-        for text in read_small_files(self.spark, self.history_path, ".json"):
+        prefix = "entry-" + (f"{layer}." if layer else "") + (f"{table}~" if layer and table else "")
+        for text in read_small_files(self.spark, self.history_path, ".json", prefix):
             e = json.loads(text)
             if (layer is None or e["layer"] == layer) and (table is None or e["table_name"] == table):
                 for k in ("watermark",):
@@ -109,7 +114,7 @@ class Lakehouse:
         row["written_at"] = now.isoformat()
         if isinstance(row.get("watermark"), dt.datetime):
             row["watermark"] = row["watermark"].isoformat()
-        name = f"entry-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
+        name = f"entry-{row['layer']}.{row['table_name']}~{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
         write_small_file(self.spark, self.history_path, name, json.dumps(row))
 
     def _versions(self, layer: str, table: str) -> int:
@@ -256,12 +261,16 @@ class Lakehouse:
         per-batch row counts and marks are then read from the landed files in
         one aggregation, and each batch's history entry is committed.
         """
-        (df.select(*columns, "batch_id").write.mode("overwrite")
+        written = Observation(f"land_{table}_{uuid.uuid4().hex[:8]}")
+        (df.select(*columns, "batch_id").observe(written, F.collect_set("batch_id").alias("ids"))
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
          .partitionBy("batch_id").parquet(self.bronze_path(table)))
         schema = df.select(*columns).schema
-        ids = None
-        landed = self.read_landings(table, schema)
+        ids = sorted(int(b) for b in (written.get["ids"] or []))
+        if not ids:
+            return []
+        landed = self.read_landings(table, schema).where(F.col("batch_id").isin(ids))
         metrics = [F.count(F.lit(1)).alias("rows")]
         if watermark_column:
             metrics.append(F.max(watermark_column).alias("mark"))
