@@ -175,8 +175,8 @@ def create_serving_views(lake: Lakehouse) -> list[str]:
     names = []
     for name in marts.MART_NAMES:
         cur = lake.current("gold", name)
-        lake.register("gold", name, cur["location"])
-        cols = spark.table(f"gold.{name}").columns
+        cols = lake.read_table("gold", name).columns
+        lake.register("gold", name, cur["location"], lake.read_table("gold", name).schema)
         spark.sql(f"CREATE OR REPLACE VIEW serving.{name} AS SELECT "
                   + ", ".join(serving_select(name, cols)) + f" FROM gold.{name}")
         names.append(f"serving.{name}")
@@ -215,7 +215,7 @@ def masked_serving_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = conformed(spark, source_dir, MART_INPUTS["patient_study_summary"])
     cur = publish_mart(lake, "patient_study_summary", silver)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS serving LOCATION '{lake.root}/_catalog/serving.db'")
-    cols = spark.read.parquet(cur["location"]).columns
+    cols = lake.read_table("gold", "patient_study_summary").columns
     select = [f"{MASKED_PATIENT_CODE_EXPR} AS patient_code" if c == "patient_code"
               else "CAST(NULL AS DATE) AS date_of_birth" if c == "date_of_birth" else c for c in cols]
     spark.sql("CREATE OR REPLACE VIEW serving.patient_study_summary_masked AS SELECT "

@@ -44,6 +44,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("status", T.StringType(), True),
     T.StructField("written_at", T.TimestampType(), True),
     T.StructField("batch_ids", T.ArrayType(T.LongType()), True),
+    T.StructField("schema_json", T.StringType(), True),
 ])
 
 
@@ -180,7 +181,7 @@ class Lakehouse:
             input_rows = rows_after
         entry = dict(layer=layer, table_name=table, version=version, operation=operation,
                      batch_id=batch_id, input_rows=input_rows, rows_after=rows_after,
-                     location=location, status="OK", batch_ids=batch_ids)
+                     location=location, status="OK", batch_ids=batch_ids, schema_json=df.schema.json())
         self._append_history(**entry)
         self._next_version[(layer, table)] = version + 1
         self._current[(layer, table)] = entry
@@ -193,6 +194,8 @@ class Lakehouse:
         cur = self.current(layer, table)
         if cur is None:
             raise LookupError(f"{layer}.{table} has not been written in {self.root}")
+        if schema is None and cur.get("schema_json"):
+            schema = T.StructType.fromJson(json.loads(cur["schema_json"]))
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(cur["location"])
 
@@ -222,7 +225,7 @@ class Lakehouse:
 
     def view(self, layer: str, table: str, view_name: str, select_list: list[str]) -> None:
         """A view over the current files of a table, no copy."""
-        self.register(layer, table, self.current(layer, table)["location"])
+        self.register(layer, table, self.current(layer, table)["location"], self.read_table(layer, table).schema)
         self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view_name} AS SELECT "
                        + ", ".join(select_list) + f" FROM {layer}.{table}")
 
