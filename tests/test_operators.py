@@ -226,3 +226,14 @@ def test_merge_stops_on_breaking_schema_drift(spark, small_dir):
     assert lake.current("silver", "patients")["version"] == 0
     listed = {r["table_name"]: r["row_count"] for r in lake.list_tables().collect()}
     assert listed == {"patients": read_extract(spark, small_dir, "patients").count()}
+
+
+def test_an_empty_landed_batch_reads_back_with_its_columns(spark, small_dir):
+    from trialhouse.sources.lakehouse import Lakehouse
+    from trialhouse.spec import SPECS
+    lake = Lakehouse.fresh(spark, "empty-batch")
+    empty = read_extract(spark, small_dir, "patients").limit(0)
+    entry = lake.land(empty, "patients", 4, watermark_column="updated_at")
+    assert entry["input_rows"] == 0 and entry["watermark"] is None
+    back = lake.read_batch("patients", 4, SPECS["patients"].schema)
+    assert back.count() == 0 and back.columns == ["batch_id", *SPECS["patients"].column_names]

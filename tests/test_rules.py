@@ -50,7 +50,9 @@ def test_ae_status_and_duration(spark):
 
 
 def test_visit_timing_status_window_cases(spark):
-    j = lambda d: D(2024, 1, d)
+    def j(day):
+        return D(2024, 1, day)
+
     rows = [
         (j(7), j(7), j(13)), (j(13), j(7), j(13)), (j(6), j(7), j(13)), (j(14), j(7), j(13)),
         (None, j(7), j(13)), (j(10), None, j(13)), (j(14), None, j(13)), (j(10), j(7), None),

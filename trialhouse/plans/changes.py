@@ -217,7 +217,7 @@ def incremental_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the supplied tables, stating what the
+# SQL stating the result (DuckDB dialect) over the supplied tables, stating what the
 # jobs above return.
 def _applied_sql(table: str, landing: str) -> str:
     """The version each batch (0 = full load) applies to each key, as a subquery."""

@@ -212,7 +212,7 @@ def lookup_patient_job(spark: SparkSession, source_dir: str, patient_id: int = 7
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the supplied tables, stating what the
+# SQL stating the result (DuckDB dialect) over the supplied tables, stating what the
 # jobs above return.  Per-table parts are generated from the declared specs.
 def _union(parts) -> str:
     return "\nUNION ALL\n".join(parts)

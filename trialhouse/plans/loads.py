@@ -524,7 +524,7 @@ def recover_interrupted_load_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the supplied tables, stating what the
+# SQL stating the result (DuckDB dialect) over the supplied tables, stating what the
 # jobs above return.  Column lists come from the declared table specs.
 def _cols(table: str, cast_decimals: bool = False) -> str:
     out = []

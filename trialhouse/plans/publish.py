@@ -278,7 +278,7 @@ def mart_grain_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the supplied tables.
+# SQL stating the result (DuckDB dialect) over the supplied tables.
 PUBLISH_MARTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS mart_name, COUNT(*) AS row_count FROM ({marts.MART_SQL[n]}) m" for n in marts.MART_NAMES)
 

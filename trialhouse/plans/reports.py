@@ -148,7 +148,7 @@ def approx_lab_value_quantiles(labs: DataFrame, accuracy: int = 10000,
     return approx.unionByName(exact)
 
 
-# Reference SQL (DuckDB) for the exact reports, over the mart SQL of marts.py.
+# SQL stating the result (DuckDB) for the exact reports, over the mart SQL of marts.py.
 ENROLLMENT_STATUS_BY_STUDY_SQL = """
 SELECT study_code, study_title, enrollment_status, COUNT(*) AS patient_count
 FROM ({mart}) m GROUP BY study_code, study_title, enrollment_status
