@@ -61,6 +61,16 @@ def publish_marts(lake: Lakehouse, silver: dict[str, DataFrame], as_of=marts.RUN
     return lake.spark.createDataFrame(rows, "mart_name string, row_count bigint")
 
 
+def _lab_core(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = conformed(spark, source_dir, ("lab_results", "clinical_visits", "enrollments"))
+    return marts.lab_core(s["lab_results"], s["clinical_visits"], s["enrollments"])
+
+
+def _visit_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = conformed(spark, source_dir, ("clinical_visits", "enrollments"))
+    return marts.visit_timing(s["clinical_visits"], s["enrollments"])
+
+
 def _publish_one_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     mart = mart_from_sources(spark, source_dir, name)
     lake = Lakehouse.fresh(spark, name)
@@ -90,52 +100,58 @@ def visit_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enrollment_status_by_study_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollments per study and enrollment status."""
-    return reports.enrollment_status_by_study(mart_from_sources(spark, source_dir, "patient_study_summary"))
+    s = conformed(spark, source_dir, ("patients", "enrollments", "clinical_studies"))
+    return reports.enrollment_status_by_study(
+        marts.enrollment_core(s["patients"], s["enrollments"], s["clinical_studies"]))
 
 
 def adverse_event_risk_distribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adverse events per risk category and status, largest first."""
-    return reports.adverse_event_risk_distribution(mart_from_sources(spark, source_dir, "safety_adverse_events"))
+    s = conformed(spark, source_dir, ("adverse_events",))
+    return reports.adverse_event_risk_distribution(marts.adverse_event_labels(s["adverse_events"]))
 
 
 def lab_toxicity_by_study_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lab results per study and toxicity risk category."""
-    return reports.lab_toxicity_by_study(mart_from_sources(spark, source_dir, "lab_summary"))
+    return reports.lab_toxicity_by_study(_lab_core(spark, source_dir))
 
 
 def visit_compliance_by_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits per site and timing status."""
-    return reports.visit_compliance_by_site(mart_from_sources(spark, source_dir, "visit_summary"))
+    return reports.visit_compliance_by_site(_visit_timing(spark, source_dir))
 
 
 def adverse_events_by_study_grade_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events and affected patients per study, grade and risk category."""
-    return reports.adverse_events_by_study_grade(mart_from_sources(spark, source_dir, "safety_adverse_events"))
+    s = conformed(spark, source_dir, ("adverse_events", "enrollments"))
+    return reports.adverse_events_by_study_grade(marts.adverse_event_core(s["adverse_events"], s["enrollments"]))
 
 
 def visit_compliance_by_study_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits per study, scheduled month and timing status."""
-    return reports.visit_compliance_by_study_month(mart_from_sources(spark, source_dir, "visit_summary"))
+    return reports.visit_compliance_by_study_month(_visit_timing(spark, source_dir))
 
 
 def abnormal_labs_by_test_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lab results per test code and lab status."""
-    return reports.abnormal_labs_by_test(mart_from_sources(spark, source_dir, "lab_summary"))
+    s = conformed(spark, source_dir, ("lab_results",))
+    return reports.abnormal_labs_by_test(marts.lab_labels(s["lab_results"]))
 
 
 def serious_adverse_events_by_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Serious adverse events and affected patients per site and status."""
-    return reports.serious_adverse_events_by_site(mart_from_sources(spark, source_dir, "safety_adverse_events"))
+    s = conformed(spark, source_dir, ("adverse_events", "enrollments"))
+    return reports.serious_adverse_events_by_site(marts.adverse_event_core(s["adverse_events"], s["enrollments"]))
 
 
 def visit_compliance_by_investigator_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits per investigator and timing status."""
-    return reports.visit_compliance_by_investigator(mart_from_sources(spark, source_dir, "visit_summary"))
+    return reports.visit_compliance_by_investigator(_visit_timing(spark, source_dir))
 
 
 def abnormal_lab_rate_by_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lab results, abnormal results and their share per site."""
-    return reports.abnormal_lab_rate_by_site(mart_from_sources(spark, source_dir, "lab_summary"))
+    return reports.abnormal_lab_rate_by_site(_lab_core(spark, source_dir))
 
 
 def enrollments_by_site_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +161,7 @@ def enrollments_by_site_month_job(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_distinct_patients_by_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct patients with lab results per site."""
-    return reports.approx_distinct_patients_by_site(mart_from_sources(spark, source_dir, "lab_summary"))
+    return reports.approx_distinct_patients_by_site(_lab_core(spark, source_dir))
 
 
 def approx_lab_value_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ then stops, which is how a scheduled run uses them.
   are merged in ``batch_id`` order by the same merge as the batch job.  A
   landing already recorded as merged is skipped, so a micro-batch replayed
   after a failure applies nothing twice.
-* Visit compliance: a stream-static join to enrollments and a streaming
+* Visit compliance: a stream-static join to enrollments (the site; the
+  patient lookup of the visit mart does not change counts) and a streaming
   aggregate whose state lives in the checkpoint; every trigger publishes the
   complete counts.
 * Lab mart: stream-static joins to Silver patients, visits and enrollments;
@@ -94,8 +95,8 @@ def stream_visit_compliance_job(spark: SparkSession, source_dir: str) -> DataFra
     """The site visit-compliance counts maintained by a stream of visits."""
     lake = Lakehouse.fresh(spark, "stream-visits")
     visits = to_silver(read_table_stream(spark, source_dir, "clinical_visits"), "clinical_visits", RUN_LOAD_TIME)
-    static = conformed(spark, source_dir, ["enrollments", "patients"])
-    mart = marts.visit_summary(visits, static["enrollments"], static["patients"])
+    static = conformed(spark, source_dir, ["enrollments"])
+    mart = marts.visit_timing(visits, static["enrollments"])
     counts = mart.groupBy("site_id", "visit_timing_status").agg(F.count(F.lit(1)).alias("total_visits"))
 
     def publish(micro: DataFrame, epoch_id: int) -> None:
