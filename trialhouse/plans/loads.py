@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions.conform import AUDIT_COLUMNS, to_silver
 from ..operators import incremental, upsert, validate
-from ..sources.extract import full_extract
+from ..sources.extract import file_reader, full_extract
 from ..sources.files import read_control, read_extract, read_landing, table_path
 from ..sources.lakehouse import Lakehouse
 from ..spec import EXTRACT_TABLES, LANDINGS, SPECS
@@ -167,11 +167,7 @@ def next_batch_id(lake: Lakehouse, table: str) -> int:
 
 
 def _file_reader(spark: SparkSession, source_dir: str) -> Callable[[str], DataFrame]:
-    def read(table: str) -> DataFrame:
-        if table not in EXTRACT_TABLES:
-            raise LookupError(f"source table {table} is not supplied")
-        return read_extract(spark, source_dir, table)
-    return read
+    return file_reader(spark, source_dir)
 
 
 def ingest_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,3 +81,28 @@ def full_extract(spark: SparkSession, source, spec: TableSpec, parts: int = 8) -
     if lo is None:
         return scan.limit(0)
     return scan.where(F.col(key).between(lo, hi))
+
+
+def jdbc_reader(spark: SparkSession, source: JdbcSource, parts: int = 8):
+    """A ``table -> DataFrame`` reader for :func:`trialhouse.plans.loads.ingest` over JDBC.
+
+    Each table is read in ``parts`` primary-key ranges fixed before reading,
+    cast to its declared schema.  Filters applied afterwards (the watermark
+    predicate of an incremental extract) are pushed into every range query.
+    """
+    from ..spec import SPECS
+
+    def read(table: str) -> DataFrame:
+        return full_extract(spark, source, SPECS[table], parts)
+    return read
+
+
+def file_reader(spark: SparkSession, source_dir: str):
+    """A ``table -> DataFrame`` reader over a folder of Parquet extracts."""
+    from ..spec import EXTRACT_TABLES, SPECS
+
+    def read(table: str) -> DataFrame:
+        if table not in EXTRACT_TABLES:
+            raise LookupError(f"source table {table} is not supplied")
+        return spark.read.schema(SPECS[table].schema).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    return read
