@@ -53,8 +53,15 @@ def add_audit_columns(df: DataFrame, table: str,
 
 def to_silver(df: DataFrame, table: str, loaded_at: dt.datetime | str | Column | None = None,
               precision: int = SILVER_PRECISION, scale: int = SILVER_SCALE) -> DataFrame:
-    """The Bronze-to-Silver transform: audit columns, then decimals normalized."""
-    return normalize_decimals(add_audit_columns(df, table, loaded_at), precision, scale)
+    """The Bronze-to-Silver transform: audit columns appended, decimals normalized.
+
+    Equal to :func:`add_audit_columns` followed by :func:`normalize_decimals`,
+    as one projection.
+    """
+    target = T.DecimalType(precision, scale)
+    cols = [F.col(f.name).cast(target).alias(f.name) if isinstance(f.dataType, T.DecimalType)
+            else F.col(f.name) for f in df.schema.fields]
+    return df.select(*cols, load_time(loaded_at).alias("silver_loaded_at"), F.lit(table).alias("source_table"))
 
 
 def conform_types(df: DataFrame, spec: TableSpec) -> DataFrame:
