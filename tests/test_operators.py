@@ -237,3 +237,10 @@ def test_an_empty_landed_batch_reads_back_with_its_columns(spark, small_dir):
     assert entry["input_rows"] == 0 and entry["watermark"] is None
     back = lake.read_batch("patients", 4, SPECS["patients"].schema)
     assert back.count() == 0 and back.columns == ["batch_id", *SPECS["patients"].column_names]
+
+
+def test_hard_deletes_follow_a_full_extract(spark):
+    current = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k bigint, v string")
+    extract = spark.createDataFrame([(1, "a"), (3, "c2"), (4, "d")], "k bigint, v string")
+    assert sorted(r[0] for r in upsert.deleted_keys(current, extract, "k").collect()) == [2]
+    assert sorted(tuple(r) for r in upsert.apply_hard_deletes(current, extract, "k").collect()) == [(1, "a"), (3, "c")]

@@ -76,6 +76,19 @@ def unchanged_keys(target: DataFrame, batch: DataFrame, key: str, ignore: Sequen
     return t.join(b, same, "inner").select(F.col(f"b.{key}").alias(key))
 
 
+def deleted_keys(current: DataFrame, full_extract: DataFrame, key: str) -> DataFrame:
+    """Keys held in ``current`` that a full extract of the source no longer has.
+
+    Only a full extract can show deletes; an incremental batch never can.
+    """
+    return current.select(key).join(full_extract.select(key), key, "left_anti")
+
+
+def apply_hard_deletes(current: DataFrame, full_extract: DataFrame, key: str) -> DataFrame:
+    """``current`` without the rows whose key has left the source."""
+    return current.join(deleted_keys(current, full_extract, key), key, "left_anti")
+
+
 def base_and_batches(base: DataFrame, landings: DataFrame) -> DataFrame:
     """The full load as batch 0 stacked on the landings (``batch_id`` first)."""
     return (base.select(F.lit(0).cast("bigint").alias("batch_id"), *base.columns)

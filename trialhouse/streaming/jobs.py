@@ -120,4 +120,5 @@ def stream_lab_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{lake.root}/_checkpoints/lab-summary")
              .trigger(availableNow=True).start(sink))
     query.awaitTermination()
+    lake.register("gold", "lab_summary", sink, mart.schema)
     return spark.read.schema(mart.schema).parquet(sink)
