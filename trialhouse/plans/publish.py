@@ -259,7 +259,11 @@ def row_counts_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_grain_check(mart_frames: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
-    """Per mart: rows, distinct grain values, rows expected from its fact table, ok flag."""
+    """Per mart: rows, distinct grain values, rows expected from its fact table, ok flag.
+
+    Every count is a one-row aggregate; they are stacked as (mart, measure,
+    value) rows and pivoted into one row per mart in the same job.
+    """
     e, p, s = silver["enrollments"], silver["patients"], silver["clinical_studies"]
     expected_m1 = (e.join(p.select("patient_id"), "patient_id", "left_semi")
                    .join(s.select("study_id"), "study_id", "left_semi"))
@@ -274,17 +278,23 @@ def mart_grain_check(mart_frames: dict[str, DataFrame], silver: dict[str, DataFr
         grain = marts.MART_GRAIN[name]
         m = mart_frames[name].agg(F.count(F.lit(1)).alias("mart_rows"),
                                   F.countDistinct(grain).alias("distinct_grain"))
-        x = expected[name].agg(F.count(F.lit(1)).alias("expected_rows"))
-        # one-row aggregates side by side: a join on a constant label
-        parts.append(m.withColumn("mart_name", F.lit(name))
-                     .join(x.withColumn("mart_name", F.lit(name)), "mart_name")
-                     .withColumn("grain_column", F.lit(grain)))
-    out = parts[0]
+        parts.append(m.select(F.lit(name).alias("mart_name"), F.lit("mart_rows").alias("measure"),
+                              F.col("mart_rows").alias("value")))
+        parts.append(m.select(F.lit(name).alias("mart_name"), F.lit("distinct_grain").alias("measure"),
+                              F.col("distinct_grain").alias("value")))
+        parts.append(expected[name].agg(F.count(F.lit(1)).alias("value"))
+                     .select(F.lit(name).alias("mart_name"), F.lit("expected_rows").alias("measure"), "value"))
+    stacked = parts[0]
     for q in parts[1:]:
-        out = out.unionByName(q)
-    return out.select("mart_name", "grain_column", "mart_rows", "distinct_grain", "expected_rows",
-                      ((F.col("mart_rows") == F.col("distinct_grain"))
-                       & (F.col("distinct_grain") == F.col("expected_rows"))).alias("ok"))
+        stacked = stacked.unionByName(q)
+    measure = {k: F.max(F.when(F.col("measure") == k, F.col("value"))).alias(k)
+               for k in ("mart_rows", "distinct_grain", "expected_rows")}
+    grains = F.create_map(*[x for n in marts.MART_NAMES for x in (F.lit(n), F.lit(marts.MART_GRAIN[n]))])
+    return (stacked.groupBy("mart_name").agg(*measure.values())
+            .select("mart_name", grains[F.col("mart_name")].alias("grain_column"),
+                    "mart_rows", "distinct_grain", "expected_rows",
+                    ((F.col("mart_rows") == F.col("distinct_grain"))
+                     & (F.col("distinct_grain") == F.col("expected_rows"))).alias("ok")))
 
 
 def mart_grain_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
