@@ -82,7 +82,8 @@ def full_refresh_silver(lake: Lakehouse, extracts: dict[str, DataFrame], loaded_
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION '{lake.root}/_catalog/silver.db'")
 
     def one(name: str):
-        entry = lake.write_table(to_silver(extracts[name], name, loaded_at), "silver", name, "OVERWRITE")
+        entry = lake.write_table(to_silver(extracts[name], name, loaded_at), "silver", name, "OVERWRITE",
+                                 bucket_key=SPECS[name].key)
         return name, entry["rows_after"]
 
     rows = _parallel(one, sorted(extracts), parallel)
@@ -326,7 +327,7 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
     else:
         merged = conformed
     entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=int(batch_id),
-                             input_rows=int(stats["rows"]))
+                             input_rows=int(stats["rows"]), bucket_key=key)
     if current and changed_only:
         same.unpersist()
     inserted = entry["rows_after"] - before
@@ -359,7 +360,8 @@ def merge_pending_one_pass(lake: Lakehouse, table: str, landing: DataFrame, load
     target = lake.read_table("silver", table) if lake.current("silver", table) else None
     merged = upsert.upsert(target, conformed, spec.key) if target is not None else conformed
     entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=pending[-1],
-                             input_rows=sum(int(stats[b]["rows"]) for b in pending), batch_ids=pending)
+                             input_rows=sum(int(stats[b]["rows"]) for b in pending), batch_ids=pending,
+                             bucket_key=spec.key)
     return entry
 
 
