@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def saved(frame: DataFrame) -> DataFrame:
-    """Compute a table once and keep it in the session's shared checkpoint folder.
-
-    A session that names no folder (a local one, as in tests) gets its own.
-    """
-    context = frame.sparkSession.sparkContext
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.  A local session that names none, as in tests, gets its own."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        named = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
+        named = spark.conf.get("spark.checkpoint.dir", None)
         if not named and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoint-"))
+    return context.getCheckpointDir()
+
+
+def saved(frame: DataFrame) -> DataFrame:
+    """Compute a table once and keep it in the shared checkpoint folder."""
+    checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 
 

@@ -13,8 +13,9 @@
    two chunks, no pair within a connected part is ever written out.
 
 Two sets of similarity 0.85 share a band with a probability of 0.9999, of 0.8
-with 0.998.  Rows that share an id are one document.  Rows without an id, and
-texts without words (null or empty ones too), are linked with nothing.
+with 0.998.  Rows without an id, and texts without words (null or empty ones
+too), are linked with nothing.  Rows that share an id are each linked by their
+own text.
 """
 
 from __future__ import annotations
@@ -51,13 +52,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     links = _links(texts, classes, shingle, percent)
     linked = components(links).withColumnRenamed("id", "rep")
     named = classes.select("a", "b", "rep").join(linked, "rep", "left").select("a", "b", F.coalesce("component", "rep").alias("component"))
-    # A repeated id ties the sets of its rows together through the id itself.
     return (signed.join(named, ["a", "b"], "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.when(F.col("id").isNotNull(), F.col("component"))).otherwise(F.col("id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row for each group of near duplicates: the one with the smallest id.
+
+    Rows without an id or without words are all kept.  Where an id repeats, each
+    of its different rows stays if the id does; equal rows are kept once.
+    """
+    gone = near_duplicates(docs, shingle, percent).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept").select("doc_id")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(left.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct())
+
+
 def _signer(shingle: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
