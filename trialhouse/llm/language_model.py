@@ -5,8 +5,8 @@ preceding bytes, each choice has a Krichevsky-Trofimov estimate from the trainin
 counts, and the contexts' estimates are mixed by the weights that context-tree
 weighting gives them: how well a context predicts as it stands against the longer
 ones below it.  The counts are sums over all training texts.  The mixture is then
-laid out as one table of byte probabilities by context, which scores texts at the
-speed of a lookup.  A context with less than a ``RARE`` share of all bytes has no
+laid out as a table of byte probabilities by context, and texts are scored by
+lookups: byte by byte back through the contexts, as far as they are known.  A context with less than a ``RARE`` share of all bytes has no
 row of its own; its bytes are read by the next shorter context, and count there.
 
 Beside it stands a plain word model with add-one smoothing, as a yardstick.
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from trialhouse.llm.graph import read, saved
 from trialhouse.llm.words import SPACED, hash_words, lower, slices, text_buffer
 
-DEPTH = 3
-RARE = 1 / 32768  # so there are at most 32768 longest contexts
+DEPTH = 5
+RARE = 1 / 65536  # so there are at most 65536 contexts of each length
 FREQUENT = 1 / 131072  # words above this share of all tokens are looked up in the tasks
 END = 255  # no UTF-8 text holds this byte: it stands before and after each
 LOWER = np.array([lower(b) for b in range(256)], np.uint8)
@@ -37,11 +37,14 @@ def held_out() -> F.Column:
 
 
 def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte (and each text's end) with the three before it, as one number; and where each text starts."""
+    """Each byte (and each text's end) with the ``DEPTH`` before it, as one number; and where each text starts."""
     n = len(offsets) - 1
-    padded = np.full(len(data) + (DEPTH + 1) * n + DEPTH, END, np.uint32)
+    padded = np.full(len(data) + (DEPTH + 1) * n + DEPTH, END, np.uint8)
     padded[np.arange(len(data)) + np.repeat((DEPTH + 1) * np.arange(n) + DEPTH, np.diff(offsets))] = LOWER[data]
-    codes = padded[:-3] << 24 | padded[1:-2] << 16 | padded[2:-1] << 8 | padded[3:]
+    codes = np.zeros(len(padded) - DEPTH, np.uint64)
+    for k in range(DEPTH + 1):
+        codes <<= np.uint64(8)
+        codes |= padded[k:k + len(codes)]
     starts = offsets[:-1] + (DEPTH + 1) * np.arange(n)
     real = np.ones(len(codes), bool)
     for k in range(1, DEPTH + 1):  # the marks before the next text
@@ -88,7 +91,7 @@ class ContextTree:
             c = np.zeros((len(context), 256))
             c[np.searchsorted(context, level.context), level.byte] = level.n
             counts.append(c)
-        parent = [None] + [np.searchsorted(self.contexts[d - 1], self.contexts[d] & (1 << 8 * (d - 1)) - 1) for d in range(1, len(levels))]
+        self.parent = parent = [None] + [np.searchsorted(self.contexts[d - 1], self.contexts[d] & (1 << 8 * (d - 1)) - 1) for d in range(1, len(levels))]
         # From the longest contexts up: how well each predicts alone, and with those below.
         stay, below = [None] * len(levels), None
         for d in reversed(range(len(levels))):
@@ -122,28 +125,34 @@ class ContextTree:
         return out
 
     def lookup(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each three-byte context, and all rows."""
-        row, first = np.zeros((256, 256, 256), np.int32), 0
-        for d, context in enumerate(self.contexts):
-            own = np.arange(len(context), dtype=np.int32) + first
-            last = [context >> 8 * k & 255 for k in range(d)]
-            if d == 1:
-                row[:, :, last[0]] = own
-            elif d == 2:
-                row[:, last[1], last[0]] = own
-            elif d == 3:
-                row[last[2], last[1], last[0]] = own
-            first += len(context)
-        return row.ravel(), np.vstack(self.tables)
+        """Steps from a context to the one with the next byte before it, and all rows of probabilities.
+
+        A step that leads to no known context leads to a copy of the row where all steps stay.
+        """
+        first = np.cumsum([0, *map(len, self.contexts)])
+        rows = first[-1]
+        step = np.repeat(np.arange(rows, 2 * rows, dtype=np.int32)[:, None], 256, axis=1)
+        for d, parent in enumerate(self.parent[1:]):
+            step[first[d] + parent, self.contexts[d + 1] >> 8 * d & 255] = first[d + 1] + np.arange(len(parent))
+        stay = np.repeat(np.arange(rows, 2 * rows, dtype=np.int32)[:, None], 256, axis=1)
+        return np.vstack([step, stay]), np.vstack(self.tables)
+
+
+def byte_scores(codes: np.ndarray, step: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """log10 probability of each byte after those before it."""
+    at = np.zeros(len(codes), np.int32)
+    for k in range(1, DEPTH + 1):
+        at = step[at, codes >> np.uint64(8 * k) & np.uint64(255)]
+    return table[at % len(table), codes & np.uint64(255)]
 
 
 def levels(counts: DataFrame) -> list[pd.DataFrame]:
-    """Counts of bytes by context for each depth; the longest contexts only above their share."""
+    """Counts of bytes by context after each context with its share, for each depth."""
     out = []
     total = counts.agg(F.sum("n")).first()[0] or 0
     for depth in range(DEPTH + 1):
         level = counts.groupBy(F.expr(f"shiftright(key, 8) & {(1 << 8 * depth) - 1}").alias("context"), F.expr("key & 255").alias("byte")).agg(F.sum("n").alias("n"))
-        if depth == DEPTH:
+        if depth:
             level = level.join(level.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * RARE).select("context"), "context")
         out.append(level.select("context", "byte", "n").toPandas())
     if not len(out[0]):  # nothing to learn from: all bytes alike
@@ -180,13 +189,13 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
         return same, np.where(same, log_count[at], 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, table = tree.lookup()
+        step, table = tree.lookup()
         for part in (part for whole in batches for part in slices(whole, "text")):
             data, offsets = text_buffer(part.column("text"))
             own, at = hash_words(data, offsets, SPACED)
             same, value = (np.r_[0, np.cumsum(x)] for x in common(own))
             codes, first = grams(data, offsets)
-            by_byte = table[row[codes >> 8], codes & 255]
+            by_byte = byte_scores(codes, step, table)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("row"), pa.array(np.diff(at) + 1), pa.array(np.diff(same[at])), pa.array(np.diff(value[at])),
                 pa.array(np.add.reduceat(by_byte, first, dtype=np.float64)), pa.array(np.diff(offsets) + 1)], ["doc_id", "row", "n_tokens", "known", "common", "score", "bytes"])
