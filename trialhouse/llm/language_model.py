@@ -26,7 +26,7 @@ from trialhouse.llm.graph import read, saved
 from trialhouse.llm.words import SPACED, hash_words, lower, slices, text_buffer
 
 DEPTH = 5
-RARE = 1 / 65536  # so there are at most 65536 contexts of each length
+RARE = 1 / 32768  # so there are at most 32768 contexts of each length
 FREQUENT = 1 / 131072  # words above this share of all tokens are looked up in the tasks
 END = 255  # no UTF-8 text holds this byte: it stands before and after each
 LOWER = np.array([lower(b) for b in range(256)], np.uint8)
@@ -75,9 +75,13 @@ def choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([x[:, ::2] for x in levels]), np.hstack([x[:, 1::2] for x in levels])
 
 
-def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+def estimate(counts: np.ndarray) -> np.ndarray:
+    """Logarithm of the Krichevsky-Trofimov probability of what each row counts, at each choice."""
+    out = np.empty((len(counts), 255), np.float32)
+    for k in range(0, len(counts), 1024):  # double precision for a few rows at a time
+        zeros, ones = choices(counts[k:k + 1024].astype(float))
+        out[k:k + 1024] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return out
 
 
 class ContextTree:
@@ -88,36 +92,38 @@ class ContextTree:
         self.contexts = [np.unique(x.context.to_numpy(np.int64)) for x in levels]
         counts = []
         for context, level in zip(self.contexts, levels):
-            c = np.zeros((len(context), 256))
+            c = np.zeros((len(context), 256), np.float32)
             c[np.searchsorted(context, level.context), level.byte] = level.n
             counts.append(c)
         self.parent = parent = [None] + [np.searchsorted(self.contexts[d - 1], self.contexts[d] & (1 << 8 * (d - 1)) - 1) for d in range(1, len(levels))]
         # From the longest contexts up: how well each predicts alone, and with those below.
         stay, below = [None] * len(levels), None
         for d in reversed(range(len(levels))):
-            alone = estimate(*choices(counts[d]))
+            alone = estimate(counts[d])
             if below is None:
                 weighted, stay[d] = alone, np.ones_like(alone)
             else:
                 rest = counts[d].copy()
                 np.subtract.at(rest, parent[d + 1], counts[d + 1])
-                split = estimate(*choices(np.maximum(rest, 0)))  # what no longer context of its own holds
+                split = estimate(np.maximum(rest, 0))  # what no longer context of its own holds
                 np.add.at(split, parent[d + 1], below)
-                weighted = np.logaddexp(alone, split) - np.log(2)
+                weighted = np.logaddexp(alone, split) - np.float32(np.log(2))
                 stay[d] = np.exp(alone - np.logaddexp(alone, split))
             below = weighted
         # From the root down: each context's estimates after those above it.
         self.tables, mixed, left = [], None, None
         for d, c in enumerate(counts):
             zeros, ones = choices(c)
-            one = (ones + 0.5) / (zeros + ones + 1)
-            above, share = (0.0, 1.0) if d == 0 else (mixed[parent[d]], left[parent[d]])
+            one = (ones + np.float32(0.5)) / (zeros + ones + np.float32(1))
+            above, share = (np.float32(0), np.float32(1)) if d == 0 else (mixed[parent[d]], left[parent[d]])
             self.tables.append(self._bytes(above + share * one))
             mixed, left = above + share * stay[d] * one, share * (1 - stay[d])
+            counts[d] = stay[d] = None
 
     @staticmethod
     def _bytes(one: np.ndarray) -> np.ndarray:
         """log10 probabilities of the 256 bytes from those of a one at each choice."""
+        one = np.clip(one, 1e-7, 1 - 1e-7)
         out, byte = np.zeros((len(one), 256), np.float32), np.arange(256)
         for k in range(8):
             p = one[:, (1 << k) - 1 + (byte >> 8 - k)]
