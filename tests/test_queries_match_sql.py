@@ -8,38 +8,34 @@ from __future__ import annotations
 
 import pytest
 
-from trialhouse.plans import changes, checks, loads, marts, publish, reports
+from trialhouse.plans import changes, checks, loads, publish, reports
 from trialhouse.streaming import jobs as streaming
 
 from .conftest import assert_same_rows, duck_for
 
 CASES = {
-    "patient_study_summary": (publish.patient_study_summary_job, marts.PATIENT_STUDY_SUMMARY_SQL),
-    "lab_summary": (publish.lab_summary_job, marts.LAB_SUMMARY_SQL),
-    "safety_adverse_events": (publish.safety_adverse_events_job, marts.SAFETY_ADVERSE_EVENTS_SQL),
-    "visit_summary": (publish.visit_summary_job, marts.VISIT_SUMMARY_SQL),
     "enrollment_status_by_study": (publish.enrollment_status_by_study_job,
-                                   reports.ENROLLMENT_STATUS_BY_STUDY_SQL.format(mart=marts.PATIENT_STUDY_SUMMARY_SQL)),
+                                   reports.ENROLLMENT_STATUS_BY_STUDY_SQL.format(mart="SELECT * FROM patient_study_summary")),
     "adverse_event_risk_distribution": (publish.adverse_event_risk_distribution_job,
-                                        reports.ADVERSE_EVENT_RISK_DISTRIBUTION_SQL.format(mart=marts.SAFETY_ADVERSE_EVENTS_SQL)),
+                                        reports.ADVERSE_EVENT_RISK_DISTRIBUTION_SQL.format(mart="SELECT * FROM safety_adverse_events")),
     "lab_toxicity_by_study": (publish.lab_toxicity_by_study_job,
-                              reports.LAB_TOXICITY_BY_STUDY_SQL.format(mart=marts.LAB_SUMMARY_SQL)),
+                              reports.LAB_TOXICITY_BY_STUDY_SQL.format(mart="SELECT * FROM lab_summary")),
     "visit_compliance_by_site": (publish.visit_compliance_by_site_job,
-                                 reports.VISIT_COMPLIANCE_BY_SITE_SQL.format(mart=marts.VISIT_SUMMARY_SQL)),
+                                 reports.VISIT_COMPLIANCE_BY_SITE_SQL.format(mart="SELECT * FROM visit_summary")),
     "adverse_events_by_study_grade": (publish.adverse_events_by_study_grade_job,
-                                      reports.ADVERSE_EVENTS_BY_STUDY_GRADE_SQL.format(mart=marts.SAFETY_ADVERSE_EVENTS_SQL)),
+                                      reports.ADVERSE_EVENTS_BY_STUDY_GRADE_SQL.format(mart="SELECT * FROM safety_adverse_events")),
     "visit_compliance_by_study_month": (publish.visit_compliance_by_study_month_job,
-                                        reports.VISIT_COMPLIANCE_BY_STUDY_MONTH_SQL.format(mart=marts.VISIT_SUMMARY_SQL)),
+                                        reports.VISIT_COMPLIANCE_BY_STUDY_MONTH_SQL.format(mart="SELECT * FROM visit_summary")),
     "abnormal_labs_by_test": (publish.abnormal_labs_by_test_job,
-                              reports.ABNORMAL_LABS_BY_TEST_SQL.format(mart=marts.LAB_SUMMARY_SQL)),
+                              reports.ABNORMAL_LABS_BY_TEST_SQL.format(mart="SELECT * FROM lab_summary")),
     "serious_adverse_events_by_site": (publish.serious_adverse_events_by_site_job,
-                                       reports.SERIOUS_ADVERSE_EVENTS_BY_SITE_SQL.format(mart=marts.SAFETY_ADVERSE_EVENTS_SQL)),
+                                       reports.SERIOUS_ADVERSE_EVENTS_BY_SITE_SQL.format(mart="SELECT * FROM safety_adverse_events")),
     "visit_compliance_by_investigator": (publish.visit_compliance_by_investigator_job,
-                                         reports.VISIT_COMPLIANCE_BY_INVESTIGATOR_SQL.format(mart=marts.VISIT_SUMMARY_SQL)),
+                                         reports.VISIT_COMPLIANCE_BY_INVESTIGATOR_SQL.format(mart="SELECT * FROM visit_summary")),
     "abnormal_lab_rate_by_site": (publish.abnormal_lab_rate_by_site_job,
-                                  reports.ABNORMAL_LAB_RATE_BY_SITE_SQL.format(mart=marts.LAB_SUMMARY_SQL)),
+                                  reports.ABNORMAL_LAB_RATE_BY_SITE_SQL.format(mart="SELECT * FROM lab_summary")),
     "enrollments_by_site_month": (publish.enrollments_by_site_month_job,
-                                  reports.ENROLLMENTS_BY_SITE_MONTH_SQL.format(mart=marts.PATIENT_STUDY_SUMMARY_SQL)),
+                                  reports.ENROLLMENTS_BY_SITE_MONTH_SQL.format(mart="SELECT * FROM patient_study_summary")),
     "active_tables": (loads.active_tables_job, loads.ACTIVE_TABLES_SQL),
     "extract_changes": (loads.extract_changes_job, loads.EXTRACT_CHANGES_SQL),
     "lookback_extract": (loads.lookback_extract_job, loads.LOOKBACK_EXTRACT_SQL),
@@ -56,9 +52,8 @@ CASES = {
     "advance_watermarks": (loads.advance_watermarks_job, loads.ADVANCE_WATERMARKS_SQL),
     "recover_interrupted_load": (loads.recover_interrupted_load_job, loads.APPLY_PATIENT_BATCHES_SQL),
     "stream_landings_to_silver": (streaming.stream_landings_to_silver_job, loads.APPLY_PATIENT_BATCHES_SQL),
-    "stream_lab_summary": (streaming.stream_lab_summary_job, marts.LAB_SUMMARY_SQL),
     "stream_visit_compliance": (streaming.stream_visit_compliance_job,
-                                reports.VISIT_COMPLIANCE_BY_SITE_SQL.format(mart=marts.VISIT_SUMMARY_SQL)),
+                                reports.VISIT_COMPLIANCE_BY_SITE_SQL.format(mart="SELECT * FROM visit_summary")),
     "row_counts": (checks.row_counts_job, checks.ROW_COUNTS_SQL),
     "duplicate_keys": (checks.duplicate_keys_job, checks.DUPLICATE_KEYS_SQL),
     "orphan_references": (checks.orphan_references_job, checks.ORPHAN_REFERENCES_SQL),
@@ -80,16 +75,12 @@ CASES = {
     "patient_history_effective_dated": (changes.patient_history_effective_dated_job,
                                         changes.PATIENT_HISTORY_EFFECTIVE_DATED_SQL),
     "late_overwrite_audit": (changes.late_overwrite_audit_job, changes.LATE_OVERWRITE_AUDIT_SQL),
-    "current_patient_study_summary": (changes.current_patient_study_summary_job,
-                                      changes.CURRENT_PATIENT_STUDY_SUMMARY_SQL),
-    "incremental_marts": (changes.incremental_marts_job, changes.INCREMENTAL_MARTS_SQL),
     "publish_marts": (publish.publish_marts_job, publish.PUBLISH_MARTS_SQL),
     "row_counts_wide": (publish.row_counts_wide_job, publish.ROW_COUNTS_WIDE_SQL),
     "mart_grain_check": (publish.mart_grain_check_job, publish.MART_GRAIN_CHECK_SQL),
-    "serving_views": (publish.serving_views_job, publish.SERVING_VIEWS_SQL),
-    "masked_serving_view": (publish.masked_serving_view_job, publish.MASKED_SERVING_VIEW_SQL),
 }
 
+MARTS = ("patient_study_summary", "lab_summary", "safety_adverse_events", "visit_summary")
 ORDERED = {"active_tables", "enrollment_status_by_study", "lab_toxicity_by_study", "visit_compliance_by_site",
            "load_history", "row_counts", "preview_rows"}
 
@@ -99,4 +90,8 @@ ORDERED = {"active_tables", "enrollment_status_by_study", "lab_toxicity_by_study
 def test_job_matches_sql(spark, request, folder, name):
     source = request.getfixturevalue(folder)
     job, sql = CASES[name]
-    assert_same_rows(job(spark, source), duck_for(source), sql, ordered=name in ORDERED)
+    con = duck_for(source)
+    for mart in MARTS:
+        if mart in sql:  # the marts themselves are tested on small tables in test_marts.py
+            con.register(mart, getattr(publish, f"{mart}_job")(spark, source).toArrow())
+    assert_same_rows(job(spark, source), con, sql, ordered=name in ORDERED)

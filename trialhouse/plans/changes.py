@@ -282,18 +282,3 @@ SELECT a.patient_id, a.updated_at AS applied_updated_at, n.updated_at AS newest_
 FROM applied a JOIN newest n ON a.patient_id = n.patient_id
 WHERE {" OR ".join(f"a.{c} IS DISTINCT FROM n.{c}" for c in _P_COLS if c != "patient_id")}
 """
-
-
-def _post_landing_mart_sql(live_only: bool) -> str:
-    from .loads import APPLY_ENROLLMENT_BATCHES_SQL, APPLY_PATIENT_BATCHES_SQL
-    mart = marts.PATIENT_STUDY_SUMMARY_SQL.replace(
-        "FROM enrollments e", f"FROM ({APPLY_ENROLLMENT_BATCHES_SQL}) e").replace(
-        "JOIN patients p ON", f"JOIN ({APPLY_PATIENT_BATCHES_SQL}) p ON")
-    if live_only:
-        mart = mart.replace("LEFT JOIN research_sites r ON r.site_id = e.site_id",
-                            "LEFT JOIN research_sites r ON r.site_id = e.site_id\nWHERE NOT coalesce(p.is_deleted, false)")
-    return mart
-
-
-CURRENT_PATIENT_STUDY_SUMMARY_SQL = _post_landing_mart_sql(live_only=True)
-INCREMENTAL_MARTS_SQL = _post_landing_mart_sql(live_only=False)

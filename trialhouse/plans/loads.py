@@ -156,7 +156,7 @@ def ingest(lake: Lakehouse, control: DataFrame, read_source: Callable[[str], Dat
             return (table, load_type, entry["input_rows"], old, new)
         except Exception as exc:  # a failed table must not stop the others
             lake.log_failure("bronze", table, "LAND", repr(exc)[:500])
-            return (table, load_type, None, old, None)
+            return (table, load_type, None, old, old if incremental.is_incremental(load_type) else None)
 
     rows = _parallel(one, configs, parallel)
     return lake.spark.createDataFrame(rows, INGEST_REPORT_SCHEMA).orderBy("table_name")

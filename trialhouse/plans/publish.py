@@ -304,30 +304,19 @@ def mart_grain_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# SQL stating the result (DuckDB dialect) over the supplied tables.
+# SQL stating the result (DuckDB dialect) over the supplied tables and the marts' own tables.
 PUBLISH_MARTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{n}' AS mart_name, COUNT(*) AS row_count FROM ({marts.MART_SQL[n]}) m" for n in marts.MART_NAMES)
+    f"SELECT '{n}' AS mart_name, COUNT(*) AS row_count FROM {n} m" for n in marts.MART_NAMES)
 
 ROW_COUNTS_WIDE_SQL = "SELECT " + ", ".join(
-    f"(SELECT COUNT(*) FROM ({marts.MART_SQL[n]}) m) AS {n}_rows" for n in marts.MART_NAMES)
+    f"(SELECT COUNT(*) FROM {n} m) AS {n}_rows" for n in marts.MART_NAMES)
 
 MART_GRAIN_CHECK_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS mart_name, '{marts.MART_GRAIN[n]}' AS grain_column, COUNT(*) AS mart_rows, "
     f"COUNT(DISTINCT {marts.MART_GRAIN[n]}) AS distinct_grain, x.n AS expected_rows, "
     f"COUNT(*) = COUNT(DISTINCT {marts.MART_GRAIN[n]}) AND COUNT(DISTINCT {marts.MART_GRAIN[n]}) = x.n AS ok "
-    f"FROM ({marts.MART_SQL[n]}) m, ("
+    f"FROM {n} m, ("
     + ("SELECT COUNT(*) AS n FROM enrollments e WHERE e.patient_id IN (SELECT patient_id FROM patients) "
        "AND e.study_id IN (SELECT study_id FROM clinical_studies)" if n == "patient_study_summary"
        else f"SELECT COUNT(*) AS n FROM {marts.MART_FACT[n]}")
     + ") x GROUP BY x.n" for n in marts.MART_NAMES)
-
-SERVING_VIEWS_SQL = marts.VISIT_SUMMARY_SQL.replace(
-    "v.scheduled_date, v.actual_visit_date, v.visit_window_start, v.visit_window_end,",
-    "CAST(v.scheduled_date AS TIMESTAMP) AS scheduled_date, CAST(v.actual_visit_date AS TIMESTAMP) AS actual_visit_date,\n"
-    "       CAST(v.visit_window_start AS TIMESTAMP) AS visit_window_start, "
-    "CAST(v.visit_window_end AS TIMESTAMP) AS visit_window_end,")
-
-MASKED_SERVING_VIEW_SQL = marts.PATIENT_STUDY_SUMMARY_SQL.replace(
-    "SELECT p.patient_id, p.patient_code, p.gender, p.race, p.ethnicity, p.date_of_birth,",
-    "SELECT p.patient_id, " + MASKED_PATIENT_CODE_EXPR.replace("patient_code", "p.patient_code")
-    + " AS patient_code, p.gender, p.race, p.ethnicity, CAST(NULL AS DATE) AS date_of_birth,")

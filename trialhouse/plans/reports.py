@@ -9,7 +9,7 @@ sort ascending with NULLs first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -110,42 +110,29 @@ def enrollments_by_site_month(enrollment_mart: DataFrame) -> DataFrame:
 
 
 QUANTILES = (0.05, 0.5, 0.95)
-EXACT_BELOW = 200  # groups smaller than this get exact nearest-rank quantiles
+NEARBY = (-0.01, -0.005, 0.0, 0.005)  # percentages asked for around each quantile
 
 
-def approx_lab_value_quantiles(labs: DataFrame, accuracy: int = 10000,
-                               exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_lab_value_quantiles(labs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """5th, 50th and 95th percentiles of result values per test code, within 1% rank.
 
-    Every returned value is a value of the test.  A group of ``n`` values
-    needs a rank ``r`` with ``|r/n - q| <= 0.01``:
-
-    * groups of at least ``exact_below`` values use ``percentile_approx``: a
-      bounded quantile summary per group and task, merged across tasks; its
-      rank is within ``1/n + 1/accuracy`` of ``q``, under 1% here;
-    * smaller groups, where that bound is too loose, take the exact
-      nearest rank ``round(q * n)`` from a window whose partitions hold fewer
-      than ``exact_below`` rows each.
+    ``percentile_approx`` keeps a bounded summary per group and task, merged
+    across tasks, and gives the value of rank ``ceil(p * n)``.  That can lie over
+    1% above ``q`` in a small group, so nearby percentages are asked for too, and
+    the one whose rank is nearest to ``q * n`` is returned.
     """
-    valued = (labs.where(F.col("lab_test_code").isNotNull() & F.col("result_value").isNotNull())
-              .select("lab_test_code", F.col("result_value").cast("double").alias("v")))
-    counts = valued.groupBy("lab_test_code").agg(F.count(F.lit(1)).alias("n_values"))
-
-    large = valued.join(counts.where(F.col("n_values") >= exact_below), "lab_test_code", "left_semi")
-    q = F.percentile_approx("v", list(QUANTILES), accuracy)
-    approx = (large.groupBy("lab_test_code").agg(F.count(F.lit(1)).alias("n_values"), q.alias("q"))
-              .select("lab_test_code", "n_values", *[F.col("q")[i].alias(n) for i, n in enumerate(("p05", "p50", "p95"))]))
-
-    small = valued.join(counts.where(F.col("n_values") < exact_below), "lab_test_code")
-    ranked = small.withColumn("r", F.row_number().over(Window.partitionBy("lab_test_code").orderBy("v")))
-
-    def at(qq: float) -> Column:
-        rank = F.greatest(F.lit(1), F.least(F.col("n_values"), F.round(F.col("n_values") * qq).cast("int")))
-        return F.max(F.when(F.col("r") == rank, F.col("v")))
-
-    exact = ranked.groupBy("lab_test_code", "n_values").agg(
-        at(0.05).alias("p05"), at(0.5).alias("p50"), at(0.95).alias("p95"))
-    return approx.unionByName(exact)
+    asked = [max(0.0, q + d) for q in QUANTILES for d in NEARBY]
+    groups = (labs.where(F.col("lab_test_code").isNotNull() & F.col("result_value").isNotNull())
+              .groupBy("lab_test_code")
+              .agg(F.count(F.lit(1)).alias("n_values"),
+                   F.percentile_approx(F.col("result_value").cast("double"), asked, accuracy).alias("v")))
+
+    def nearest(k: int) -> Column:
+        ranked = [F.struct(F.abs(F.greatest(F.lit(1.0), F.ceil(F.col("n_values") * asked[i]).cast("double")) - F.col("n_values") * QUANTILES[k]),
+                           F.col("v")[i].alias("v")) for i in range(k * len(NEARBY), (k + 1) * len(NEARBY))]
+        return F.least(*ranked)["v"]
+
+    return groups.select("lab_test_code", "n_values", *(nearest(k).alias(n) for k, n in enumerate(("p05", "p50", "p95"))))
 
 
 # SQL stating the result (DuckDB) for the exact reports, over the mart SQL of marts.py.

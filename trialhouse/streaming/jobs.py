@@ -35,36 +35,41 @@ from ..spec import SPECS
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """A source table's Parquet files in ``source_dir`` as a stream, declared schema."""
-    reader = (spark.readStream.schema(SPECS[table].schema)
-              .option("pathGlobFilter", f"{table}.parquet"))
+    reader = spark.readStream.schema(SPECS[table].schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{table}.parquet")
 
 
-def landing_stream(lake: Lakehouse, table: str) -> DataFrame:
+def landing_stream(lake: Lakehouse, table: str, max_files: int | None = None) -> DataFrame:
     """Bronze batches of a table as a stream; each batch folder is one landing."""
     spec = SPECS[table]
     schema = T.StructType([*spec.schema.fields, T.StructField("batch_id", T.LongType(), True)])
-    return (lake.spark.readStream.schema(schema).option("basePath", lake.bronze_path(table))
-            .option("maxFilesPerTrigger", 1000).parquet(lake.bronze_path(table))
+    reader = lake.spark.readStream.schema(schema).option("basePath", lake.bronze_path(table))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return (reader.parquet(lake.bronze_path(table))
             .select("batch_id", *spec.column_names))
 
 
 def merge_stream_batch(lake: Lakehouse, table: str, loaded_at=RUN_LOAD_TIME):
-    """``foreachBatch`` function: merge the landings of a micro-batch in batch order."""
+    """``foreachBatch`` function: merge every landing that a micro-batch has a part of.
+
+    The micro-batch only tells which landings arrived.  Each is read whole from
+    Bronze, so a landing whose files fall into several micro-batches is merged
+    once, with all its rows.
+    """
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        micro = micro.persist()
-        try:
-            merge_pending(lake, table, micro, loaded_at=loaded_at)
-        finally:
-            micro.unpersist()
+        arrived = [r[0] for r in micro.select("batch_id").distinct().collect()]
+        if arrived:
+            landings = lake.read_landings(table, SPECS[table].schema)
+            merge_pending(lake, table, landings.where(F.col("batch_id").isin(arrived)), loaded_at=loaded_at)
     return apply
 
 
-def run_landing_stream(lake: Lakehouse, table: str, checkpoint: str) -> None:
+def run_landing_stream(lake: Lakehouse, table: str, checkpoint: str, max_files: int | None = None) -> None:
     """Merge every landing present in Bronze, then stop; resumable from ``checkpoint``."""
-    query = (landing_stream(lake, table).writeStream
+    query = (landing_stream(lake, table, max_files).writeStream
              .foreachBatch(merge_stream_batch(lake, table))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
