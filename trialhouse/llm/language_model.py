@@ -55,7 +55,7 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words (kind 0) and byte groups (kind 1) of training texts, with their counts."""
-    for part in (part for whole in batches for part in slices(whole, "text", 32 << 20)):
+    for part in (part for whole in batches for part in slices(whole, "text", 12 << 20)):
         data, offsets = text_buffer(part.column("text"))
         for kind, keys in ((0, hash_words(data, offsets, SPACED)[0]), (1, grams(data, offsets)[0])):
             key, n = np.unique(keys, return_counts=True)
