@@ -55,7 +55,7 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words (kind 0) and byte groups (kind 1) of training texts, with their counts."""
-    for part in (part for whole in batches for part in slices(whole, "text", 12 << 20)):
+    for part in (part for whole in batches for part in slices(whole, "text")):
         data, offsets = text_buffer(part.column("text"))
         for kind, keys in ((0, hash_words(data, offsets, SPACED)[0]), (1, grams(data, offsets)[0])):
             key, n = np.unique(keys, return_counts=True)
@@ -71,7 +71,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 def choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 binary choices of each row of byte counts, from the first bit on."""
-    levels = [counts.reshape(len(counts), 2 << k, -1).sum(axis=2) for k in range(8)]
+    levels = [counts.reshape(len(counts), 2 << k, 128 >> k).sum(axis=2) for k in range(8)]
     return np.hstack([x[:, ::2] for x in levels]), np.hstack([x[:, 1::2] for x in levels])
 
 
@@ -146,10 +146,14 @@ class ContextTree:
 
 def byte_scores(codes: np.ndarray, step: np.ndarray, table: np.ndarray) -> np.ndarray:
     """log10 probability of each byte after those before it."""
-    at = np.zeros(len(codes), np.int32)
-    for k in range(1, DEPTH + 1):
-        at = step[at, codes >> np.uint64(8 * k) & np.uint64(255)]
-    return table[at % len(table), codes & np.uint64(255)]
+    out = np.empty(len(codes), np.float32)
+    for low in range(0, len(codes), 1 << 18):
+        part = codes[low:low + (1 << 18)]
+        at = np.zeros(len(part), np.int32)
+        for k in range(1, DEPTH + 1):
+            at = step[at, part >> np.uint64(8 * k) & np.uint64(255)]
+        out[low:low + len(part)] = table[at % len(table), part & np.uint64(255)]
+    return out
 
 
 def levels(counts: DataFrame) -> list[pd.DataFrame]:
@@ -196,7 +200,7 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step, table = tree.lookup()
-        for part in (part for whole in batches for part in slices(whole, "text")):
+        for part in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
             data, offsets = text_buffer(part.column("text"))
             own, at = hash_words(data, offsets, SPACED)
             same, value = (np.r_[0, np.cumsum(x)] for x in common(own))
@@ -207,7 +211,7 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
                 pa.array(np.add.reduceat(by_byte, first, dtype=np.float64)), pa.array(np.diff(offsets) + 1)], ["doc_id", "row", "n_tokens", "known", "common", "score", "bytes"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for whole in batches for part in slices(whole, "text")):
+        for part in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
             own, at = hash_words(*text_buffer(part.column("text")), SPACED)
             left = ~common(own)[0]
             rows = np.repeat(part.column("row").to_numpy(), np.diff(at))

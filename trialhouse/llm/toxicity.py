@@ -28,6 +28,7 @@ from trialhouse.llm.words import slices
 EXAMPLES = 4000
 EXAMPLE_CHARS = 200_000  # an example with a longer text is not indexed
 TERMS = 200
+CHANCE = 12  # log-likelihood that a run's excess must pass, as some 100,000 runs are tried
 NEAREST = 15
 BLOCK = 128
 RUNS = range(4, 9)
@@ -79,7 +80,7 @@ class Neighbours:
         toxic_rate, clean_rate = found[1] / size[1], (found[0] + 1) / size[0]
         gain = found[1] * np.log(np.maximum(toxic_rate / clean_rate, 1e-9))
         chosen: list[str] = []
-        for k in sorted((k for k in range(len(runs)) if toxic_rate[k] > 6 * clean_rate[k]), key=lambda k: (-gain[k], -len(runs[k]), runs[k])):
+        for k in sorted((k for k in range(len(runs)) if toxic_rate[k] > 6 * clean_rate[k] and gain[k] > CHANCE), key=lambda k: (-gain[k], -len(runs[k]), runs[k])):
             if not any(runs[k] in c or c in runs[k] for c in chosen):
                 chosen.append(runs[k])
             if len(chosen) == TERMS:
