@@ -38,7 +38,11 @@ def read_table_stream(spark: SparkSession, source_dir: str, table: str, max_file
     reader = spark.readStream.schema(SPECS[table].schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{source_dir}/{table}.parquet")
+    # A stream reads folders: a table of part files is one, a single file is picked out of its own.
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
 
 
 def landing_stream(lake: Lakehouse, table: str, max_files: int | None = None) -> DataFrame:
