@@ -20,3 +20,23 @@ def test_nightly_refresh_converges_to_the_batch_by_batch_tables(spark, small_dir
     assert_same_rows(patients, con, loads.APPLY_PATIENT_BATCHES_SQL)
     enrollments = lake.read_table("silver", "enrollments").drop("silver_loaded_at", "source_table")
     assert_same_rows(enrollments, con, loads.APPLY_ENROLLMENT_BATCHES_SQL)
+
+
+def test_a_second_night_takes_only_what_is_new(spark, small_dir):
+    root = Lakehouse.fresh(spark, "second-night").root
+    nightly.nightly_refresh(Lakehouse(spark, root), small_dir)
+    again = {(r["step"], r["item"]): r["rows"] for r in nightly.nightly_refresh(Lakehouse(spark, root), small_dir).collect()}
+    full = {r["table_name"] for r in loads.active_tables_job(spark, small_dir).where("load_type = 'full_reload'").collect()}
+    assert not any(step in ("bootstrap", "land") for step, _ in again)
+    assert all(rows == 0 for (step, item), rows in again.items() if step in ("extract", "merge") and item not in full)
+
+
+def test_three_nights_on_one_lake(spark, small_dir):
+    got = {(r.run, r.table_name): r for r in nightly.consecutive_nightly_runs_job(spark, small_dir).collect()}
+    assert len(got) == 27
+    assert all(r.rows_added == r.rows_removed == r.rows_changed == 0 for (run, _), r in got.items() if run == 2)
+    con = duck_for(small_dir)
+    for table, landing, key in (("patients", "patient_batches", "patient_id"), ("enrollments", "enrollment_batches", "enrollment_id")):
+        for run, batches in ((1, "batch_id <= 4"), (3, "true")):
+            want = con.execute(f"SELECT count(*) FROM (SELECT {key} FROM {table} UNION SELECT {key} FROM {landing} WHERE {batches})").fetchone()[0]
+            assert got[run, table].rows_after == want

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from trialhouse.plans import changes, checks, loads, publish, reports
+from trialhouse.plans import changes, checks, followup, loads, publish, reports
 from trialhouse.streaming import jobs as streaming
 
 from .conftest import assert_same_rows, duck_for
@@ -75,6 +75,7 @@ CASES = {
     "patient_history_effective_dated": (changes.patient_history_effective_dated_job,
                                         changes.PATIENT_HISTORY_EFFECTIVE_DATED_SQL),
     "late_overwrite_audit": (changes.late_overwrite_audit_job, changes.LATE_OVERWRITE_AUDIT_SQL),
+    "lab_change_from_baseline": (followup.lab_change_from_baseline_job, followup.LAB_CHANGE_FROM_BASELINE_SQL),
     "publish_marts": (publish.publish_marts_job, publish.PUBLISH_MARTS_SQL),
     "row_counts_wide": (publish.row_counts_wide_job, publish.ROW_COUNTS_WIDE_SQL),
     "mart_grain_check": (publish.mart_grain_check_job, publish.MART_GRAIN_CHECK_SQL),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from trialhouse.operators import incremental
@@ -105,3 +106,20 @@ def test_extract_changes_never_moves_the_mark_backwards(spark):
     control = spark.createDataFrame([("t", "id", "incremental", "updated_at", T0, True)], CONTROL_SCHEMA)
     marks = spark.createDataFrame([("t", None)], "table_name string, new_watermark timestamp_ntz")
     assert incremental.advance_watermarks(control, marks).first()["last_watermark"] == T0
+
+
+def test_a_merge_that_loses_rows_does_not_balance(spark, monkeypatch):
+    lake = Lakehouse.fresh(spark, "lossy")
+    loads.full_refresh_silver(lake, {"patients": spark.createDataFrame([patient(i, T0) for i in (1, 2, 3)], SPECS["patients"].schema)})
+    monkeypatch.setattr(loads.upsert, "upsert", lambda target, batch, key: batch)
+    batch = spark.createDataFrame([(1, *patient(4, T0))], SPECS["patients"].landing_schema)
+    row = dict(zip(loads.MERGE_REPORT_SCHEMA.fieldNames(), loads.merge_pending(lake, "patients", batch)[0]))
+    assert row["inserted"] == 1 and row["rows_after"] != row["target_before"] + row["inserted"]
+
+
+def test_a_landing_without_a_declared_column_is_not_merged(spark):
+    folder = Lakehouse.fresh(spark, "drift").root
+    rows = spark.createDataFrame([(1, *patient(4, T0))], SPECS["patients"].landing_schema)
+    rows.drop("bmi").write.parquet(f"{folder}/patient_batches.parquet")
+    with pytest.raises(loads.SchemaDriftError, match="bmi"):
+        loads.landing_to_merge(spark, folder, "patient_batches")

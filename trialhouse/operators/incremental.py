@@ -62,11 +62,6 @@ def lookback_extract(df: DataFrame, watermark_column: str, last_mark: dt.datetim
     return df.where(F.col(watermark_column) > F.to_timestamp_ntz(F.lit(start.isoformat(sep=" "))))
 
 
-def next_watermark(landed: DataFrame, watermark_column: str) -> Column:
-    """Aggregate expression of the new mark: the maximum landed watermark."""
-    return F.max(F.col(watermark_column)).alias("new_watermark")
-
-
 def advance_watermarks(control: DataFrame, marks: DataFrame) -> DataFrame:
     """The control table after a run.
 

@@ -38,38 +38,6 @@ def status_transitions(base: DataFrame, landings: DataFrame, key: str = "enrollm
             .select(key, "batch_id", "old_status", "new_status"))
 
 
-def change_counts(base: DataFrame, landings: DataFrame, key: str,
-                  ignore: tuple[str, ...] = ("created_at", "updated_at")) -> DataFrame:
-    """Per landed batch: keys inserted, changed (a business value differs) and unchanged.
-
-    A matched key whose business columns equal the stored row's is not
-    rewritten by :func:`upsert_changed_only`, so its stored ``updated_at``
-    stays; the comparison ignores ``ignore``.
-    """
-    compare = [c for c in base.columns if c not in (key, *ignore)]
-    versions = upsert.with_previous(upsert.applied_versions(base, landings, key), key, compare)
-    kind = (F.when(F.col("_prev").isNull(), F.lit("inserted"))
-            .when(upsert.changed_columns_differ(compare), F.lit("changed"))
-            .otherwise(F.lit("unchanged")))
-    return (versions.where(F.col("batch_id") > 0).withColumn("_kind", kind)
-            .groupBy("batch_id")
-            .agg(F.count_if(F.col("_kind") == "inserted").alias("inserted"),
-                 F.count_if(F.col("_kind") == "changed").alias("changed"),
-                 F.count_if(F.col("_kind") == "unchanged").alias("unchanged"))
-            .orderBy("batch_id"))
-
-
-def upsert_changed_only(target: DataFrame, batch: DataFrame, key: str,
-                        ignore: tuple[str, ...] = ("created_at", "updated_at")) -> DataFrame:
-    """Upsert that rewrites a matched row only when a business value changed.
-
-    ``batch`` holds one row per key.  Unchanged matched rows keep the target's
-    row (and its stored ``updated_at``).
-    """
-    same = upsert.unchanged_keys(target, batch, key, ignore)
-    return upsert.upsert(target, batch.join(same, key, "left_anti").select(*target.columns), key)
-
-
 def late_overwrites(base: DataFrame, landings: DataFrame, key: str) -> DataFrame:
     """Keys whose applied row is not their newest known version.
 

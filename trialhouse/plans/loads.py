@@ -30,7 +30,7 @@ from ..operators import incremental, upsert, validate
 from ..sources.extract import file_reader, full_extract
 from ..sources.files import read_control, read_extract, read_landing, table_path
 from ..sources.lakehouse import Lakehouse
-from ..spec import EXTRACT_TABLES, LANDINGS, SPECS
+from ..spec import EXTRACT_TABLES, FACT_LANDINGS, LANDINGS, SPECS
 from .silver import RUN_LOAD_TIME
 
 INGEST_REPORT_SCHEMA = T.StructType([
@@ -82,8 +82,7 @@ def full_refresh_silver(lake: Lakehouse, extracts: dict[str, DataFrame], loaded_
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION '{lake.root}/_catalog/silver.db'")
 
     def one(name: str):
-        entry = lake.write_table(to_silver(extracts[name], name, loaded_at), "silver", name, "OVERWRITE",
-                                 bucket_key=SPECS[name].key)
+        entry = lake.write_table(to_silver(extracts[name], name, loaded_at), "silver", name, "OVERWRITE")
         return name, entry["rows_after"]
 
     rows = _parallel(one, sorted(extracts), parallel)
@@ -115,12 +114,13 @@ def control_rows(control: DataFrame) -> list[dict]:
 def current_control(lake: Lakehouse, base_control: DataFrame) -> DataFrame:
     """The control table with every mark stored by landings in ``lake``.
 
-    A table's mark is the one its newest landing stored; a full reload stores
-    NULL.
+    A table's mark is the one its newest extraction stored; a full reload stores
+    NULL.  Batches that arrived as landings say nothing about how far the source
+    was read.
     """
     newest: dict[str, dict] = {}
     for e in lake.entries("bronze"):
-        if e["operation"] == "LAND" and e.get("status") == "OK":
+        if e["operation"] == "LAND" and e.get("status") == "OK" and e.get("source_batch_id") is None:
             if e["table_name"] not in newest or e["batch_id"] >= newest[e["table_name"]]["batch_id"]:
                 newest[e["table_name"]] = e
     marks = lake.spark.createDataFrame([(t, e.get("watermark")) for t, e in sorted(newest.items())],
@@ -222,6 +222,33 @@ def land_landing(lake: Lakehouse, landing: DataFrame, table: str, batch_ids=None
     return lake.land_batches(rows, table, spec.column_names, spec.watermark_column)
 
 
+def land_new_batches(lake: Lakehouse, landing: DataFrame, table: str) -> list[dict]:
+    """Land the batches of a landing that this lake has not landed yet, in order.
+
+    They are numbered after the table's other batches, so that extracts and
+    landings merge in the order in which they came.
+    """
+    entries = lake.landings(table)
+    known = {e.get("source_batch_id") for e in entries}
+    new = [b for b in batch_ids_of(landing) if b not in known]
+    if not new:
+        return []
+    spec = SPECS[table]
+    return lake.land_batches(landing.where(F.col("batch_id").isin(new)), table, spec.column_names,
+                             spec.watermark_column, shift=max((e["batch_id"] for e in entries), default=0))
+
+
+def landing_to_merge(spark: SparkSession, source_dir: str, landing: str) -> DataFrame:
+    """A landing with its declared schema, once its own files were found to have those columns.
+
+    A declared schema reads a missing column as NULL, and merging that would
+    blank the column in Silver.
+    """
+    table = (LANDINGS | FACT_LANDINGS)[landing]
+    check_landing_schema(spark.read.parquet(table_path(source_dir, landing)), table)
+    return read_landing(spark, source_dir, landing)
+
+
 def land_landing_with_manifest(lake: Lakehouse, landing: DataFrame, table: str) -> DataFrame:
     """Land every batch and store its manifest as ``_manifest.json`` in the batch folder.
 
@@ -296,8 +323,9 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
     ``SKIPPED`` and writes nothing.  A batch with a NULL key is refused.
     Otherwise its versions are collapsed to one per key, conformed and
     upserted, and the result is written as a new version logged as
-    ``MERGE``.  A missing target table is created.  Target keys are unique
-    (every write keeps them so), hence inserted = rows after - rows before.
+    ``MERGE``.  A missing target table is created.  Inserted keys are counted
+    against the table as it was before, apart from the merge itself, so that
+    the row counts can show a merge that lost or repeated rows.
 
     With ``changed_only`` a matched row is rewritten only when a business
     value (any column but the key, the change timestamps and the audit
@@ -316,6 +344,10 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
 
     conformed = to_silver(upsert.collapse_versions(batch, key, version_order(table)), table, loaded_at)
     unchanged = 0
+    new_keys = conformed.select(key)
+    if current:
+        new_keys = new_keys.join(lake.read_table("silver", table).select(key), key, "left_anti")
+    inserted = new_keys.count()
     if current and changed_only:
         target = lake.read_table("silver", table)
         ignore = (*AUDIT_COLUMNS, "created_at", "updated_at")
@@ -327,10 +359,9 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
     else:
         merged = conformed
     entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=int(batch_id),
-                             input_rows=int(stats["rows"]), bucket_key=key)
+                             input_rows=int(stats["rows"]))
     if current and changed_only:
         same.unpersist()
-    inserted = entry["rows_after"] - before
     conformed_rows = to_silver(batch, table, loaded_at).count() if measure_conformed else int(stats["rows"])
     return (table, int(batch_id), int(stats["rows"]), int(stats["keys"]), inserted,
             int(stats["keys"]) - inserted - unchanged, "MERGED", before, entry["rows_after"], conformed_rows,
@@ -360,8 +391,7 @@ def merge_pending_one_pass(lake: Lakehouse, table: str, landing: DataFrame, load
     target = lake.read_table("silver", table) if lake.current("silver", table) else None
     merged = upsert.upsert(target, conformed, spec.key) if target is not None else conformed
     entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=pending[-1],
-                             input_rows=sum(int(stats[b]["rows"]) for b in pending), batch_ids=pending,
-                             bucket_key=spec.key)
+                             input_rows=sum(int(stats[b]["rows"]) for b in pending), batch_ids=pending)
     return entry
 
 
@@ -410,7 +440,7 @@ def load_with_landings(spark: SparkSession, source_dir: str, table: str, label:
     landing_name = next(k for k, v in LANDINGS.items() if v == table)
     lake = Lakehouse.fresh(spark, label)
     full_refresh_silver(lake, {table: read_extract(spark, source_dir, table)})
-    report = merge_pending(lake, table, read_landing(spark, source_dir, landing_name),
+    report = merge_pending(lake, table, landing_to_merge(spark, source_dir, landing_name),
                            measure_conformed=measure_conformed)
     return lake, report
 
@@ -444,7 +474,7 @@ def merge_batch_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     for table, landing_name in (("patients", "patient_batches"), ("enrollments", "enrollment_batches")):
         lake = Lakehouse.fresh(spark, f"merge-{table}")
         full_refresh_silver(lake, {table: read_extract(spark, source_dir, table)})
-        rows += merge_pending(lake, table, read_landing(spark, source_dir, landing_name), batches)
+        rows += merge_pending(lake, table, landing_to_merge(spark, source_dir, landing_name), batches)
     df = spark.createDataFrame(rows, MERGE_REPORT_SCHEMA)
     return df.select("table_name", "batch_id", "batch_rows", "distinct_keys", "inserted", "updated",
                      "action", "rows_after")
@@ -479,21 +509,18 @@ def resume_load(lake: Lakehouse, table: str, loaded_at=RUN_LOAD_TIME, one_pass:
     (one history entry listing them) instead of one version per batch.
     """
     spec = SPECS[table]
-    landed = lake.landed_batches(table)
-    if not landed:
-        return []
-    pending = [b for b in landed if b not in merged_batches(lake, table)]
+    done = merged_batches(lake, table)
+    pending = sorted({e["batch_id"] for e in lake.landings(table) if e["input_rows"]} - done)
     if not pending:
         return []
     landings = lake.read_landings(table, spec.schema).where(F.col("batch_id").isin(pending))
-    landed = pending
     if one_pass:
         entry = merge_pending_one_pass(lake, table, landings, loaded_at)
         if entry is None:
             return []
         return [(table, int(entry["batch_id"]), int(entry["input_rows"]), None, None, None, "MERGED",
                  None, int(entry["rows_after"]), None, None)]
-    return merge_pending(lake, table, landings, landed, loaded_at)
+    return merge_pending(lake, table, landings, pending, loaded_at)
 
 
 def recover_interrupted_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,7 +533,7 @@ def recover_interrupted_load_job(spark: SparkSession, source_dir: str) -> DataFr
     """
     lake = Lakehouse.fresh(spark, "recover")
     full_refresh_silver(lake, {"patients": read_extract(spark, source_dir, "patients")})
-    landing = read_landing(spark, source_dir, "patient_batches")
+    landing = landing_to_merge(spark, source_dir, "patient_batches")
     batches = batch_ids_of(landing)
     half = batches[: len(batches) // 2]
     land_landing(lake, landing, "patients", half)

@@ -1,8 +1,9 @@
 """The whole chain in one run: extract, merge pending batches, publish, report.
 
 1. Bootstrap Silver from full extracts when the lake has no Silver yet.
-2. Extract every active table since its mark and land the batches (Bronze).
-3. Land the incremental landings that arrived for patients and enrollments.
+2. Extract every active table since the mark its last extraction stored and
+   land the batches (Bronze).
+3. Land the batches that arrived for patients and enrollments since the last run.
 4. Merge every pending Bronze batch into Silver, table by table: all pending
    batches of a table in one rewrite, equal to merging them in batch order.
 5. Rebuild the four Gold marts from Silver with one as-of date.
@@ -10,6 +11,9 @@
 
 The result is a run report: one row per step and item with the rows it
 produced, so an operator can see at a glance what the run did.
+
+A scheduled run opens the same lake every night, ``Lakehouse(spark, root)``;
+its history holds the marks and which batches were landed and merged.
 """
 
 from __future__ import annotations
@@ -17,12 +21,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.files import read_control, read_extract, read_landing
+from ..functions.conform import AUDIT_COLUMNS
+from ..sources.files import read_control, read_extract
 from ..sources.lakehouse import Lakehouse
-from ..spec import EXTRACT_TABLES, LANDINGS
+from ..spec import EXTRACT_TABLES, FACT_LANDINGS, LANDINGS, SPECS
 from . import marts, reports
-from .loads import _file_reader, full_refresh_silver, ingest, land_landing, resume_load
-from .publish import publish_marts
+from .loads import (
+    _file_reader, current_control, full_refresh_silver, ingest, land_new_batches, landing_to_merge, read_full_extracts,
+    resume_load,
+)
+from .publish import MART_INPUTS, MART_TABLES, publish_mart, publish_marts
 
 REPORTS = {
     "enrollment_status_by_study": ("patient_study_summary", reports.enrollment_status_by_study),
@@ -39,14 +47,12 @@ def nightly_refresh(lake: Lakehouse, source_dir: str, as_of=marts.RUN_DATE) -> D
         for r in full_refresh_silver(lake, {t: read_extract(spark, source_dir, t) for t in EXTRACT_TABLES}).collect():
             out.append(("bootstrap", r["table_name"], r["row_count"]))
 
-    for r in ingest(lake, read_control(spark, source_dir), _file_reader(spark, source_dir)).collect():
+    control = current_control(lake, read_control(spark, source_dir))
+    for r in ingest(lake, control, _file_reader(spark, source_dir)).collect():
         out.append(("extract", r["table_name"], r["rows_landed"]))
 
     for landing, table in LANDINGS.items():
-        frame = read_landing(spark, source_dir, landing)
-        first = max(lake.landed_batches(table), default=0)
-        shifted = frame.withColumn("batch_id", F.col("batch_id") + F.lit(first))
-        for e in land_landing(lake, shifted, table):
+        for e in land_new_batches(lake, landing_to_merge(spark, source_dir, landing), table):
             out.append(("land", table, e["input_rows"]))
 
     for table in sorted(EXTRACT_TABLES):
@@ -66,3 +72,59 @@ def nightly_refresh(lake: Lakehouse, source_dir: str, as_of=marts.RUN_DATE) -> D
 def nightly_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole chain over the supplied tables in a fresh lake; report per step."""
     return nightly_refresh(Lakehouse.fresh(spark, "nightly"), source_dir)
+
+
+def refresh_from_landings(lake: Lakehouse, landings: dict[str, DataFrame], as_of=marts.RUN_DATE) -> set[str]:
+    """Land and merge the batches that are new to the lake, and rebuild the marts they reach.
+
+    ``landings`` maps a Silver table to its landing.  A table without new
+    batches is not written, nor is a mart none of whose tables changed.
+    Returns the tables that were written.
+    """
+    changed = set()
+    for table, landing in landings.items():
+        land_new_batches(lake, landing, table)
+        if resume_load(lake, table, one_pass=True):
+            changed.add(table)
+    for mart, inputs in MART_INPUTS.items():
+        if changed.intersection(inputs):
+            publish_mart(lake, mart, {t: lake.read_table("silver", t) for t in inputs}, as_of)
+    return changed
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row: keys added, removed and changed between two versions of a table, and its rows now."""
+    values = [c for c in after.columns if c != key and c not in AUDIT_COLUMNS]
+    both = (before.select(key, F.struct(*values).alias("old"))
+            .join(after.select(key, F.struct(*values).alias("new")), key, "full"))
+    old, new = F.col("old"), F.col("new")
+    return both.agg(F.count_if(old.isNull()).alias("rows_added"), F.count_if(new.isNull()).alias("rows_removed"),
+                    F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("rows_changed"),
+                    F.count_if(new.isNotNull()).alias("rows_after"))
+
+
+def consecutive_nightly_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What three nights on one lake changed: batches 1 to 4 arrive, then nothing, then the rest.
+
+    Every night opens the lake anew and knows only what the lake's history says.
+    """
+    root = Lakehouse.fresh(spark, "nights").root
+    lake = Lakehouse(spark, root)
+    full_refresh_silver(lake, read_full_extracts(spark, source_dir, MART_TABLES))
+    publish_marts(lake, {t: lake.read_table("silver", t) for t in MART_TABLES})
+    landings = {table: landing_to_merge(spark, source_dir, name) for name, table in (LANDINGS | FACT_LANDINGS).items()}
+    watched = [("silver", t, SPECS[t].key) for t in landings] + [("gold", m, marts.MART_GRAIN[m]) for m in marts.MART_NAMES]
+    counts = []
+    for run, arrived in ((1, "batch_id <= 4"), (2, "batch_id <= 4"), (3, "true")):
+        lake = Lakehouse(spark, root)
+        before = {(layer, t): (lake.current(layer, t)["version"], lake.read_table(layer, t)) for layer, t, _ in watched}
+        refresh_from_landings(lake, {t: df.where(arrived) for t, df in landings.items()})
+        for layer, t, key in watched:
+            (version, old), now = before[layer, t], lake.current(layer, t)
+            if now["version"] == version:
+                same = (0, 0, 0, now["rows_after"])
+            else:
+                same = tuple(table_changes(old, lake.read_table(layer, t), key).first())
+            counts.append((run, layer, t, *same))
+    return spark.createDataFrame(counts, "run int, layer string, table_name string, rows_added bigint, "
+                                         "rows_removed bigint, rows_changed bigint, rows_after bigint")

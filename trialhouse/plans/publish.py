@@ -208,18 +208,6 @@ def serving_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table("serving.visit_summary")
 
 
-def masked_enrollment_mart(enrollment_mart: DataFrame) -> DataFrame:
-    """The enrollment mart for readers without clearance.
-
-    ``patient_code`` keeps its last four characters, ``date_of_birth`` is
-    removed (NULL); every other value and the row count are unchanged.
-    """
-    return enrollment_mart.withColumns({
-        "patient_code": rules.mask_keep_last("patient_code", 4),
-        "date_of_birth": F.lit(None).cast("date"),
-    })
-
-
 MASKED_PATIENT_CODE_EXPR = ("CASE WHEN char_length(patient_code) > 4 THEN "
                            "concat(repeat('*', char_length(patient_code) - 4), right(patient_code, 4)) "
                            "ELSE patient_code END")

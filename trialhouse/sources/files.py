@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..spec import CONTROL_SCHEMA, LANDINGS, SPECS
+from ..spec import CONTROL_SCHEMA, FACT_LANDINGS, LANDINGS, SPECS
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -24,7 +24,8 @@ def read_extract(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def read_landing(spark: SparkSession, source_dir: str, landing: str) -> DataFrame:
     """An incremental landing (``batch_id`` + source columns) with its declared schema."""
-    return spark.read.schema(SPECS[LANDINGS[landing]].landing_schema).parquet(table_path(source_dir, landing))
+    table = (LANDINGS | FACT_LANDINGS)[landing]
+    return spark.read.schema(SPECS[table].landing_schema).parquet(table_path(source_dir, landing))
 
 
 def read_control(spark: SparkSession, source_dir: str, table: str = "watermark_config") -> DataFrame:
@@ -39,7 +40,3 @@ def read_any(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     if table in LANDINGS:
         return read_landing(spark, source_dir, table)
     return read_extract(spark, source_dir, table)
-
-
-def read_extracts(spark: SparkSession, source_dir: str, tables) -> dict[str, DataFrame]:
-    return {t: read_extract(spark, source_dir, t) for t in tables}

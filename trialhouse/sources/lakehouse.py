@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import list_dirs, new_run_root, read_small_files, write_small_file
+from ..session import new_run_root, read_small_files, write_small_file
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType(), True),
@@ -45,22 +45,16 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("written_at", T.TimestampType(), True),
     T.StructField("batch_ids", T.ArrayType(T.LongType()), True),
     T.StructField("schema_json", T.StringType(), True),
-    T.StructField("bucket_key", T.StringType(), True),
-    T.StructField("buckets", T.LongType(), True),
+    T.StructField("source_batch_id", T.LongType(), True),
 ])
 
 
 class Lakehouse:
     """Tables of one lake root: landings, versioned tables and their history."""
 
-    def __init__(self, spark: SparkSession, root: str, empty: bool = False, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, empty: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Silver tables are bucketed by primary key into this many buckets, so
-        # an upsert reads its target without a shuffle; default: the session's
-        # shuffle partition count.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        self._lake_id = "".join(ch if ch.isalnum() else "_" for ch in self.root.rsplit("/", 1)[-1]).lower()
         self._empty = empty  # a lake made in this run: nothing to look up yet
         self._next_version: dict[tuple[str, str], int] = {}
         self._current: dict[tuple[str, str], dict] = {}
@@ -169,7 +163,7 @@ class Lakehouse:
     def write_table(self, df: DataFrame, layer: str, table: str, operation: str,
                     batch_id: int | None = None, input_rows: int | None = None,
                     rows_after: int | None = None, register: bool = True,
-                    batch_ids: list[int] | None = None, bucket_key: str | None = None) -> dict:
+                    batch_ids: list[int] | None = None) -> dict:
         """Write ``df`` as the next version of ``layer.table`` and commit it.
 
         The data goes to a new folder; the history entry appended afterwards
@@ -180,44 +174,21 @@ class Lakehouse:
         version = self._versions(layer, table)
         location = self.version_path(layer, table, version)
         written = Observation(f"write_{layer}_{table}_{version}_{uuid.uuid4().hex[:6]}")
-        observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
-        if bucket_key:
-            # bucketed by key: the table's catalog entry carries the bucket
-            # spec, so joins on the key read it without a shuffle
-            self._ensure_database(layer)
-            (observed.write.mode("errorifexists").format("parquet")
-             .bucketBy(self.buckets, bucket_key).sortBy(bucket_key)
-             .option("path", location).saveAsTable(self._version_table(layer, table, location)))
-        else:
-            observed.write.mode("errorifexists").parquet(location)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         if rows_after is None:
             rows_after = int(written.get["rows"])
         if input_rows is None:
             input_rows = rows_after
         entry = dict(layer=layer, table_name=table, version=version, operation=operation,
                      batch_id=batch_id, input_rows=input_rows, rows_after=rows_after,
-                     location=location, status="OK", batch_ids=batch_ids, schema_json=df.schema.json(),
-                     bucket_key=bucket_key, buckets=self.buckets if bucket_key else None)
+                     location=location, status="OK", batch_ids=batch_ids, schema_json=df.schema.json())
         self._append_history(**entry)
         self._next_version[(layer, table)] = version + 1
         self._current[(layer, table)] = entry
         if register:
-            self.register(layer, table, location, df.schema, bucket_key)
+            self.register(layer, table, location, df.schema)
         return entry
 
-    def _ensure_database(self, layer: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/_catalog/{layer}.db'")
-
-    def _version_table(self, layer: str, table: str, location: str) -> str:
-        """Catalog name of one written version: unique per lake and write attempt."""
-        attempt = "".join(ch if ch.isalnum() else "_" for ch in location.rsplit("/", 1)[-1]).lower()
-        return f"{layer}.{table}__{self._lake_id}_{attempt}"
-
-    def _bucketed_ddl(self, name: str, schema: T.StructType, key: str, buckets: int, location: str) -> str:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        return (f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(buckets)} BUCKETS LOCATION '{location}'")
-
     def read_table(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version of a table, read by path."""
         cur = self.current(layer, table)
@@ -225,13 +196,6 @@ class Lakehouse:
             raise LookupError(f"{layer}.{table} has not been written in {self.root}")
         if schema is None and cur.get("schema_json"):
             schema = T.StructType.fromJson(json.loads(cur["schema_json"]))
-        if cur.get("bucket_key"):
-            # through the catalog, so the scan knows the bucket spec; a new
-            # session registers the version again from its history entry
-            name = self._version_table(layer, table, cur["location"])
-            self._ensure_database(layer)
-            self.spark.sql(self._bucketed_ddl(name, schema, cur["bucket_key"], cur["buckets"], cur["location"]))
-            return self.spark.table(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(cur["location"])
 
@@ -239,7 +203,7 @@ class Lakehouse:
         return self.current(layer, table) is not None
 
     def register(self, layer: str, table: str, location: str,
-                 schema: T.StructType | None = None, bucket_key: str | None = None) -> None:
+                 schema: T.StructType | None = None) -> None:
         """Point catalog table ``layer.table`` at ``location`` (creating schema and table).
 
         A table whose columns are unchanged is moved with ``SET LOCATION``;
@@ -256,18 +220,9 @@ class Lakehouse:
                 spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
                 return
             spark.sql(f"DROP TABLE {name}")
-        if bucket_key:
-            spark.sql(self._bucketed_ddl(name, schema, bucket_key, self.buckets, location))
-            return
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
 
-    def view(self, layer: str, table: str, view_name: str, select_list: list[str]) -> None:
-        """A view over the current files of a table, no copy."""
-        self.register(layer, table, self.current(layer, table)["location"], self.read_table(layer, table).schema)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view_name} AS SELECT "
-                       + ", ".join(select_list) + f" FROM {layer}.{table}")
-
     # --------------------------------------------------------------- landings
     def land(self, df: DataFrame, table: str, batch_id: int, watermark=None,
              watermark_column: str | None = None) -> dict:
@@ -295,16 +250,20 @@ class Lakehouse:
         return entry
 
     def land_batches(self, df: DataFrame, table: str, columns: list[str],
-                     watermark_column: str | None = None) -> list[dict]:
+                     watermark_column: str | None = None, shift: int | None = None) -> list[dict]:
         """Land many batches at once: ``df`` carries ``batch_id``; one folder per batch.
 
+        With ``shift``, the batches are numbered anew, ``shift`` higher, and
+        their entries keep the old number as ``source_batch_id``.
+
         One write job partitions the rows by ``batch_id``; only the folders of
         the batches present are replaced (dynamic partition overwrite).  The
         per-batch row counts and marks are then read from the landed files in
         one aggregation, and each batch's history entry is committed.
         """
         written = Observation(f"land_{table}_{uuid.uuid4().hex[:8]}")
-        (df.select(*columns, "batch_id").observe(written, F.collect_set("batch_id").alias("ids"))
+        df = df.select(*columns, (F.col("batch_id") + F.lit(shift or 0)).alias("batch_id"))
+        (df.observe(written, F.collect_set("batch_id").alias("ids"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
          .partitionBy("batch_id").parquet(self.bronze_path(table)))
@@ -324,7 +283,8 @@ class Lakehouse:
             entry = dict(layer="bronze", table_name=table, version=None, operation="LAND",
                          batch_id=int(r["batch_id"]), input_rows=int(r["rows"]), rows_after=None,
                          location=self.batch_path(table, r["batch_id"]),
-                         watermark=r["mark"] if watermark_column else None, status="OK")
+                         watermark=r["mark"] if watermark_column else None, status="OK",
+                         source_batch_id=None if shift is None else int(r["batch_id"]) - shift)
             self._append_history(**entry)
             entries.append(entry)
         return entries
@@ -335,12 +295,12 @@ class Lakehouse:
         return write_small_file(self.spark, self.batch_path(table, batch_id), "_manifest.json", json.dumps(doc))
 
     def landed_batches(self, table: str) -> list[int]:
-        """Batch ids that have a folder under the table's Bronze path."""
-        out = []
-        for name in list_dirs(self.spark, self.bronze_path(table)):
-            if name.startswith("batch_id="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        """Ids of the batches whose landing was committed; a folder alone may be half written."""
+        return sorted({e["batch_id"] for e in self.landings(table)})
+
+    def landings(self, table: str) -> list[dict]:
+        """History entries of the table's committed landings, oldest first."""
+        return [e for e in self.entries("bronze", table) if e["operation"] == "LAND" and e["status"] == "OK"]
 
     def read_batch(self, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
         """One landed batch with the declared source schema (zero rows if empty)."""

@@ -387,6 +387,8 @@ EXTRACT_TABLES = (
 
 # Incremental landings: file name -> source table they land rows for.
 LANDINGS = {"patient_batches": "patients", "enrollment_batches": "enrollments"}
+FACT_LANDINGS = {"visit_batches": "clinical_visits", "lab_batches": "lab_results",
+                 "adverse_event_batches": "adverse_events"}
 
 # The load control table, one row per source table.
 CONTROL_SCHEMA = T.StructType([

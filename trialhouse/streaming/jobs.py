@@ -1,12 +1,12 @@
 """Structured Streaming versions of the load, report and mart jobs.
 
-All three read Parquet files as a stream and keep their progress in a
+All three read files as a stream and keep their progress in a
 checkpoint folder under the lake, so a restart resumes where the last run
 stopped.  ``trigger(availableNow=True)`` processes every file present and
 then stops, which is how a scheduled run uses them.
 
-* Landings to Silver: each micro-batch holds one or more landed batches; they
-  are merged in ``batch_id`` order by the same merge as the batch job.  A
+* Landings to Silver: the stream tells which landings were committed; they are
+  merged whole and in ``batch_id`` order by the same merge as the batch job.  A
   landing already recorded as merged is skipped, so a micro-batch replayed
   after a failure applies nothing twice.
 * Visit compliance: a stream-static join to enrollments (the site; the
@@ -22,13 +22,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.conform import AUDIT_COLUMNS, to_silver
 from ..plans import marts
-from ..plans.loads import RUN_LOAD_TIME, full_refresh_silver, land_landing, merge_pending
+from ..plans.loads import RUN_LOAD_TIME, full_refresh_silver, land_landing, landing_to_merge, resume_load
 from ..plans.silver import conformed
-from ..sources.files import read_extract, read_landing
+from ..sources.files import read_extract
 from ..sources.lakehouse import Lakehouse
 from ..spec import SPECS
 
@@ -46,28 +45,22 @@ def read_table_stream(spark: SparkSession, source_dir: str, table: str, max_file
 
 
 def landing_stream(lake: Lakehouse, table: str, max_files: int | None = None) -> DataFrame:
-    """Bronze batches of a table as a stream; each batch folder is one landing."""
-    spec = SPECS[table]
-    schema = T.StructType([*spec.schema.fields, T.StructField("batch_id", T.LongType(), True)])
-    reader = lake.spark.readStream.schema(schema).option("basePath", lake.bronze_path(table))
+    """The committed landings of a table as a stream of their history entries.
+
+    An entry appears at once and only after all files of its landing, so no
+    landing is ever seen in part.
+    """
+    reader = lake.spark.readStream.schema("operation string, status string, batch_id long")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return (reader.parquet(lake.bronze_path(table))
-            .select("batch_id", *spec.column_names))
+    entries = reader.option("pathGlobFilter", f"entry-bronze.{table}~*.json").json(lake.history_path)
+    return entries.where("operation = 'LAND' AND status = 'OK'").select("batch_id")
 
 
 def merge_stream_batch(lake: Lakehouse, table: str, loaded_at=RUN_LOAD_TIME):
-    """``foreachBatch`` function: merge every landing that a micro-batch has a part of.
-
-    The micro-batch only tells which landings arrived.  Each is read whole from
-    Bronze, so a landing whose files fall into several micro-batches is merged
-    once, with all its rows.
-    """
+    """``foreachBatch`` function: merge every landing that is committed and not merged yet, in order."""
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        arrived = [r[0] for r in micro.select("batch_id").distinct().collect()]
-        if arrived:
-            landings = lake.read_landings(table, SPECS[table].schema)
-            merge_pending(lake, table, landings.where(F.col("batch_id").isin(arrived)), loaded_at=loaded_at)
+        resume_load(lake, table, loaded_at)
     return apply
 
 
@@ -88,7 +81,7 @@ def stream_landings_to_silver_job(spark: SparkSession, source_dir: str) -> DataF
     """
     lake = Lakehouse.fresh(spark, "stream-landings")
     full_refresh_silver(lake, {"patients": read_extract(spark, source_dir, "patients")})
-    landing = read_landing(spark, source_dir, "patient_batches")
+    landing = landing_to_merge(spark, source_dir, "patient_batches")
     ids = sorted(r[0] for r in landing.select("batch_id").distinct().collect())
     checkpoint = f"{lake.root}/_checkpoints/landings-patients"
     first, rest = ids[: len(ids) // 2], ids[len(ids) // 2:]
