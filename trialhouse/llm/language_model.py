@@ -6,8 +6,9 @@ counts, and the contexts' estimates are mixed by the weights that context-tree
 weighting gives them: how well a context predicts as it stands against the longer
 ones below it.  The counts are sums over all training texts.  The mixture is then
 laid out as a table of byte probabilities by context, and texts are scored by
-lookups: byte by byte back through the contexts, as far as they are known.  A context with less than a ``RARE`` share of all bytes has no
-row of its own; its bytes are read by the next shorter context, and count there.
+lookups: byte by byte back through the contexts, as far as they are known.  A
+context with less than a ``RARE`` share of all bytes has no row of its own; its
+bytes are read by the next shorter context, and count there.
 
 Beside it stands a plain word model with add-one smoothing, as a yardstick.
 """
@@ -26,7 +27,7 @@ from trialhouse.llm.graph import read, saved
 from trialhouse.llm.words import SPACED, hash_words, lower, slices, text_buffer
 
 DEPTH = 5
-RARE = 1 / 32768  # so there are at most 32768 contexts of each length
+RARE = 1 / 262144  # so there are at most 262144 contexts of each length
 FREQUENT = 1 / 131072  # words above this share of all tokens are looked up in the tasks
 END = 255  # no UTF-8 text holds this byte: it stands before and after each
 LOWER = np.array([lower(b) for b in range(256)], np.uint8)
@@ -69,92 +70,98 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x ** 3) - shift
 
 
-def choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 binary choices of each row of byte counts, from the first bit on."""
-    levels = [counts.reshape(len(counts), 2 << k, 128 >> k).sum(axis=2) for k in range(8)]
-    return np.hstack([x[:, ::2] for x in levels]), np.hstack([x[:, 1::2] for x in levels])
+def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def estimate(counts: np.ndarray) -> np.ndarray:
-    """Logarithm of the Krichevsky-Trofimov probability of what each row counts, at each choice."""
-    out = np.empty((len(counts), 255), np.float32)
-    for k in range(0, len(counts), 1024):  # double precision for a few rows at a time
-        zeros, ones = choices(counts[k:k + 1024].astype(float))
-        out[k:k + 1024] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
-    return out
+def choices(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes (columns) take a zero and which a one at each binary choice (rows) on the way to a seen byte.
+
+    Training texts decide nothing at the other choices: both bits are alike there.
+    """
+    byte = np.arange(256)
+    node = np.array([(1 << k) - 1 + (byte >> 8 - k) for k in range(8)])
+    met = np.unique(node[:, seen])
+    zeros, ones = np.zeros((2, len(met), 256))
+    for k in range(8):
+        here = np.isin(node[k], met)
+        side = byte[here] >> 7 - k & 1
+        at = np.searchsorted(met, node[k][here])
+        zeros[at, byte[here]], ones[at, byte[here]] = 1 - side, side
+    return zeros, ones
 
 
 class ContextTree:
-    """Byte probabilities of each context, mixed over the depths."""
+    """Byte probabilities of each context, mixed over the depths.
+
+    ``table`` has a row for each context and a column for each group of bytes that
+    are alike everywhere; ``step`` leads from a context to the one with the next
+    byte before it, or to -1.  ``column`` and ``before`` give a byte's column in each.
+    """
 
     def __init__(self, levels: list[pd.DataFrame]):
         """``levels[d]``: counts ``n`` of each ``byte`` after each ``context`` of ``d`` bytes."""
-        self.contexts = [np.unique(x.context.to_numpy(np.int64)) for x in levels]
+        contexts = [np.unique(x.context.to_numpy(np.int64)) for x in levels]
+        seen = np.unique(levels[0].byte.to_numpy(np.int64))
+        zero, one = choices(seen)
         counts = []
-        for context, level in zip(self.contexts, levels):
-            c = np.zeros((len(context), 256), np.float32)
-            c[np.searchsorted(context, level.context), level.byte] = level.n
-            counts.append(c)
-        self.parent = parent = [None] + [np.searchsorted(self.contexts[d - 1], self.contexts[d] & (1 << 8 * (d - 1)) - 1) for d in range(1, len(levels))]
+        for context, level in zip(contexts, levels):
+            c = np.zeros((len(context), len(seen)))
+            c[np.searchsorted(context, level.context), np.searchsorted(seen, level.byte)] = level.n
+            counts.append((c @ zero[:, seen].T, c @ one[:, seen].T))
+        parent = [None] + [np.searchsorted(contexts[d - 1], contexts[d] & (1 << 8 * (d - 1)) - 1) for d in range(1, len(levels))]
         # From the longest contexts up: how well each predicts alone, and with those below.
         stay, below = [None] * len(levels), None
         for d in reversed(range(len(levels))):
-            alone = estimate(counts[d])
+            alone = estimate(*counts[d])
             if below is None:
-                weighted, stay[d] = alone, np.ones_like(alone)
-            else:
-                rest = counts[d].copy()
-                np.subtract.at(rest, parent[d + 1], counts[d + 1])
-                split = estimate(np.maximum(rest, 0))  # what no longer context of its own holds
-                np.add.at(split, parent[d + 1], below)
-                weighted = np.logaddexp(alone, split) - np.float32(np.log(2))
-                stay[d] = np.exp(alone - np.logaddexp(alone, split))
-            below = weighted
+                below, stay[d] = alone, np.ones(alone.shape, np.float32)
+                continue
+            rest = [c.copy() for c in counts[d]]  # what no longer context of its own holds
+            for r, c in zip(rest, counts[d + 1]):
+                np.subtract.at(r, parent[d + 1], c)
+            split = estimate(*rest)
+            np.add.at(split, parent[d + 1], below)
+            both = np.logaddexp(alone, split)
+            below, stay[d] = both - np.log(2), np.exp(alone - both).astype(np.float32)
         # From the root down: each context's estimates after those above it.
-        self.tables, mixed, left = [], None, None
-        for d, c in enumerate(counts):
-            zeros, ones = choices(c)
-            one = (ones + np.float32(0.5)) / (zeros + ones + np.float32(1))
-            above, share = (np.float32(0), np.float32(1)) if d == 0 else (mixed[parent[d]], left[parent[d]])
-            self.tables.append(self._bytes(above + share * one))
-            mixed, left = above + share * stay[d] * one, share * (1 - stay[d])
+        groups, self.column = np.unique(np.vstack([zero, one]), axis=1, return_inverse=True)
+        self.column = self.column.ravel()
+        first = np.cumsum([0, *map(len, contexts)])
+        self.table = np.empty((first[-1], groups.shape[1]), np.float32)
+        above, share = np.zeros((1, len(zero))), np.ones((1, len(zero)))
+        for d in range(len(levels)):
+            zeros, ones = counts[d]
+            p = (ones + 0.5) / (zeros + ones + 1)
+            if d:
+                above, share = above[parent[d]], share[parent[d]]
+            mixed = np.clip(above + share * p, 1e-9, 1 - 1e-9)
+            self.table[first[d]:first[d + 1]] = np.log10(np.hstack([1 - mixed, mixed])) @ groups - (8 - groups.sum(axis=0)) * np.log10(2)
+            above, share = above + share * stay[d] * p, share * (1 - stay[d])
             counts[d] = stay[d] = None
-
-    @staticmethod
-    def _bytes(one: np.ndarray) -> np.ndarray:
-        """log10 probabilities of the 256 bytes from those of a one at each choice."""
-        one = np.clip(one, 1e-7, 1 - 1e-7)
-        out, byte = np.zeros((len(one), 256), np.float32), np.arange(256)
-        for k in range(8):
-            p = one[:, (1 << k) - 1 + (byte >> 8 - k)]
-            out += np.log10(np.where(byte >> 7 - k & 1, p, 1 - p))
+        # A byte that stands first in no context has the last column, which leads nowhere.
+        leading = [c >> 8 * d & 255 for d, c in enumerate(contexts[1:])]
+        known = np.unique(np.concatenate([*leading, np.zeros(0, np.int64)]))
+        self.before = np.full(256, len(known))
+        self.before[known] = np.arange(len(known))
+        self.step = np.full((first[-1], len(known) + 1), -1, np.int32)
+        for d, byte in enumerate(leading):
+            self.step[first[d] + parent[d + 1], self.before[byte]] = np.arange(first[d + 1], first[d + 2])
+
+    def scores(self, codes: np.ndarray) -> np.ndarray:
+        """log10 probability of each byte after those before it."""
+        out = np.empty(len(codes), np.float32)
+        for low in range(0, len(codes), 1 << 18):
+            part = codes[low:low + (1 << 18)]
+            at, going = np.zeros(len(part), np.int32), np.arange(len(part))
+            for k in range(1, DEPTH + 1):
+                longer = self.step[at[going], self.before[part[going] >> np.uint64(8 * k) & np.uint64(255)]]
+                going = going[longer >= 0]
+                at[going] = longer[longer >= 0]
+            out[low:low + len(part)] = self.table[at, self.column[part & np.uint64(255)]]
         return out
 
-    def lookup(self) -> tuple[np.ndarray, np.ndarray]:
-        """Steps from a context to the one with the next byte before it, and all rows of probabilities.
-
-        A step that leads to no known context leads to a copy of the row where all steps stay.
-        """
-        first = np.cumsum([0, *map(len, self.contexts)])
-        rows = first[-1]
-        step = np.repeat(np.arange(rows, 2 * rows, dtype=np.int32)[:, None], 256, axis=1)
-        for d, parent in enumerate(self.parent[1:]):
-            step[first[d] + parent, self.contexts[d + 1] >> 8 * d & 255] = first[d + 1] + np.arange(len(parent))
-        stay = np.repeat(np.arange(rows, 2 * rows, dtype=np.int32)[:, None], 256, axis=1)
-        return np.vstack([step, stay]), np.vstack(self.tables)
-
-
-def byte_scores(codes: np.ndarray, step: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte after those before it."""
-    out = np.empty(len(codes), np.float32)
-    for low in range(0, len(codes), 1 << 18):
-        part = codes[low:low + (1 << 18)]
-        at = np.zeros(len(part), np.int32)
-        for k in range(1, DEPTH + 1):
-            at = step[at, part >> np.uint64(8 * k) & np.uint64(255)]
-        out[low:low + len(part)] = table[at % len(table), part & np.uint64(255)]
-    return out
-
 
 def levels(counts: DataFrame) -> list[pd.DataFrame]:
     """Counts of bytes by context after each context with its share, for each depth."""
@@ -199,13 +206,12 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
         return same, np.where(same, log_count[at], 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, table = tree.lookup()
         for part in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
             data, offsets = text_buffer(part.column("text"))
             own, at = hash_words(data, offsets, SPACED)
             same, value = (np.r_[0, np.cumsum(x)] for x in common(own))
             codes, first = grams(data, offsets)
-            by_byte = byte_scores(codes, step, table)
+            by_byte = tree.scores(codes)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("row"), pa.array(np.diff(at) + 1), pa.array(np.diff(same[at])), pa.array(np.diff(value[at])),
                 pa.array(np.add.reduceat(by_byte, first, dtype=np.float64)), pa.array(np.diff(offsets) + 1)], ["doc_id", "row", "n_tokens", "known", "common", "score", "bytes"])
