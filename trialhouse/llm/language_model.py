@@ -30,6 +30,7 @@ DEPTH = 5
 RARE = 1 / 262144  # so there are at most 262144 contexts of each length
 FREQUENT = 1 / 131072  # words above this share of all tokens are looked up in the tasks
 END = 255  # no UTF-8 text holds this byte: it stands before and after each
+ROWS = 1024  # contexts worked on at a time
 LOWER = np.array([lower(b) for b in range(256)], np.uint8)
 
 
@@ -70,9 +71,13 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x ** 3) - shift
 
 
-def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+def estimate(counts: np.ndarray, zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Logarithm of the Krichevsky-Trofimov probability of what each row counts, at each choice."""
+    out = np.empty((len(counts), zero.shape[1]))
+    for k in range(0, len(counts), ROWS):
+        zeros, ones = (counts[k:k + ROWS] @ side for side in (zero, one))
+        out[k:k + ROWS] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return out
 
 
 def choices(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,19 +114,19 @@ class ContextTree:
         for context, level in zip(contexts, levels):
             c = np.zeros((len(context), len(seen)))
             c[np.searchsorted(context, level.context), np.searchsorted(seen, level.byte)] = level.n
-            counts.append((c @ zero[:, seen].T, c @ one[:, seen].T))
+            counts.append(c)
+        sides = zero[:, seen].T, one[:, seen].T
         parent = [None] + [np.searchsorted(contexts[d - 1], contexts[d] & (1 << 8 * (d - 1)) - 1) for d in range(1, len(levels))]
         # From the longest contexts up: how well each predicts alone, and with those below.
         stay, below = [None] * len(levels), None
         for d in reversed(range(len(levels))):
-            alone = estimate(*counts[d])
+            alone = estimate(counts[d], *sides)
             if below is None:
-                below, stay[d] = alone, np.ones(alone.shape, np.float32)
+                below = alone
                 continue
-            rest = [c.copy() for c in counts[d]]  # what no longer context of its own holds
-            for r, c in zip(rest, counts[d + 1]):
-                np.subtract.at(r, parent[d + 1], c)
-            split = estimate(*rest)
+            rest = counts[d].copy()
+            np.subtract.at(rest, parent[d + 1], counts[d + 1])
+            split = estimate(rest, *sides)  # what no longer context of its own holds
             np.add.at(split, parent[d + 1], below)
             both = np.logaddexp(alone, split)
             below, stay[d] = both - np.log(2), np.exp(alone - both).astype(np.float32)
@@ -130,16 +135,20 @@ class ContextTree:
         self.column = self.column.ravel()
         first = np.cumsum([0, *map(len, contexts)])
         self.table = np.empty((first[-1], groups.shape[1]), np.float32)
-        above, share = np.zeros((1, len(zero))), np.ones((1, len(zero)))
-        for d in range(len(levels)):
-            zeros, ones = counts[d]
-            p = (ones + 0.5) / (zeros + ones + 1)
-            if d:
-                above, share = above[parent[d]], share[parent[d]]
-            mixed = np.clip(above + share * p, 1e-9, 1 - 1e-9)
-            self.table[first[d]:first[d + 1]] = np.log10(np.hstack([1 - mixed, mixed])) @ groups - (8 - groups.sum(axis=0)) * np.log10(2)
-            above, share = above + share * stay[d] * p, share * (1 - stay[d])
-            counts[d] = stay[d] = None
+        unseen = (8 - groups.sum(axis=0)) * np.log10(2)
+        above, share = np.zeros((1, len(zero)), np.float32), np.ones((1, len(zero)), np.float32)
+        for d, c in enumerate(counts):
+            up = parent[d] if d else np.zeros(1, np.int64)
+            next_above, next_share = np.empty((2, len(c) if d + 1 < len(counts) else 0, len(zero)), np.float32)
+            for k in range(0, len(c), ROWS):
+                rows = slice(k, k + ROWS)
+                zeros, ones = (c[rows] @ side for side in sides)
+                p, a, s = (ones + 0.5) / (zeros + ones + 1), above[up[rows]], share[up[rows]]
+                mixed = np.clip(a + s * p, 1e-9, 1 - 1e-9)
+                self.table[first[d]:first[d + 1]][rows] = np.log10(np.hstack([1 - mixed, mixed])) @ groups - unseen
+                if len(next_above):
+                    next_above[rows], next_share[rows] = a + s * stay[d][rows] * p, s * (1 - stay[d][rows])
+            above, share = next_above, next_share
         # A byte that stands first in no context has the last column, which leads nowhere.
         leading = [c >> 8 * d & 255 for d, c in enumerate(contexts[1:])]
         known = np.unique(np.concatenate([*leading, np.zeros(0, np.int64)]))
@@ -171,7 +180,7 @@ def levels(counts: DataFrame) -> list[pd.DataFrame]:
         level = counts.groupBy(F.expr(f"shiftright(key, 8) & {(1 << 8 * depth) - 1}").alias("context"), F.expr("key & 255").alias("byte")).agg(F.sum("n").alias("n"))
         if depth:
             level = level.join(level.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * RARE).select("context"), "context")
-        out.append(level.select("context", "byte", "n").toPandas())
+        out.append(level.select("context", "byte", "n").toArrow().to_pandas())
     if not len(out[0]):  # nothing to learn from: all bytes alike
         out[0] = pd.DataFrame({"context": [0], "byte": [0], "n": [0]})
     return out
@@ -192,7 +201,7 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
     words = counts.where("kind = 0").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + n_texts, distinct + (n_texts > 0)
-    frequent = words.where(F.col("n") >= max(1, total * FREQUENT)).toPandas()
+    frequent = words.where(F.col("n") >= max(1, total * FREQUENT)).toArrow().to_pandas()
     known = frequent.key.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     known, log_count = known[order], np.log10(frequent.n.to_numpy(float)[order] + 1)
