@@ -42,7 +42,11 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Each byte (and each text's end) with the ``DEPTH`` before it, as one number; and where each text starts."""
     n = len(offsets) - 1
     padded = np.full(len(data) + (DEPTH + 1) * n + DEPTH, END, np.uint8)
-    padded[np.arange(len(data)) + np.repeat((DEPTH + 1) * np.arange(n) + DEPTH, np.diff(offsets))] = LOWER[data]
+    text = np.ones(len(padded), bool)
+    text[:DEPTH] = False
+    for k in range(DEPTH + 1):
+        text[offsets[1:] + (DEPTH + 1) * np.arange(n) + DEPTH + k] = False
+    padded[text] = LOWER[data]
     codes = np.zeros(len(padded) - DEPTH, np.uint64)
     for k in range(DEPTH + 1):
         codes <<= np.uint64(8)
@@ -215,7 +219,7 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
         return same, np.where(same, log_count[at], 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
+        for part in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
             data, offsets = text_buffer(part.column("text"))
             own, at = hash_words(data, offsets, SPACED)
             same, value = (np.r_[0, np.cumsum(x)] for x in common(own))
@@ -226,7 +230,7 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
                 pa.array(np.add.reduceat(by_byte, first, dtype=np.float64)), pa.array(np.diff(offsets) + 1)], ["doc_id", "row", "n_tokens", "known", "common", "score", "bytes"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
+        for part in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
             own, at = hash_words(*text_buffer(part.column("text")), SPACED)
             left = ~common(own)[0]
             rows = np.repeat(part.column("row").to_numpy(), np.diff(at))
