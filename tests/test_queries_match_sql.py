@@ -36,6 +36,8 @@ CASES = {
                                   reports.ABNORMAL_LAB_RATE_BY_SITE_SQL.format(mart="SELECT * FROM lab_summary")),
     "enrollments_by_site_month": (publish.enrollments_by_site_month_job,
                                   reports.ENROLLMENTS_BY_SITE_MONTH_SQL.format(mart="SELECT * FROM patient_study_summary")),
+    "study_retention_curve": (followup.study_retention_curve_job, followup.STUDY_RETENTION_CURVE_SQL),
+    "treatment_emergent_adverse_events": (followup.treatment_emergent_adverse_events_job, followup.TREATMENT_EMERGENT_ADVERSE_EVENTS_SQL),
     "active_tables": (loads.active_tables_job, loads.ACTIVE_TABLES_SQL),
     "extract_changes": (loads.extract_changes_job, loads.EXTRACT_CHANGES_SQL),
     "lookback_extract": (loads.lookback_extract_job, loads.LOOKBACK_EXTRACT_SQL),

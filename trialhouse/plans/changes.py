@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.conform import normalize_decimals
 from ..operators import upsert
+from ..operators.validate import stack
 from ..sources.files import read_extract, read_landing
 from ..sources.lakehouse import Lakehouse
-from ..spec import SPECS
+from ..spec import FACT_LANDINGS, LANDINGS, SPECS
 from . import marts
 
 
@@ -86,6 +87,41 @@ def effective_dated_history(base: DataFrame, landings: DataFrame, key: str,
             .select(key, "from_batch", "to_batch", F.col("to_batch").isNull().alias("is_current"), *cols))
 
 
+def value_changes(base: DataFrame, landings: DataFrame, table: str) -> DataFrame:
+    """Every value that a landed batch changed in a row that Silver ``table`` already held.
+
+    ``table_name, batch_id, key_value, column_name, old_value, new_value``, values as
+    text in their Silver form.  Change timestamps are left out.  Only rows whose
+    key was landed are followed; the rest of ``base`` is passed over.
+    """
+    from .loads import version_order
+    key = SPECS[table].key
+    touched = base.join(landings.select(key).distinct(), key, "left_semi")
+    versions = normalize_decimals(upsert.applied_versions(touched, landings, key, version_order(table)))
+    columns = [c for c in base.columns if c not in (key, "created_at", "updated_at")]
+    text = versions.select("batch_id", key, *(F.col(c).cast("string").alias(c) for c in columns))
+    changes = F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"_prev.{c}").alias("old_value"),
+                                          F.col(f"_cur.{c}").alias("new_value")) for c in columns)))
+    return (upsert.with_previous(text, key, columns).where("_prev IS NOT NULL")
+            .select("batch_id", F.col(key).alias("key_value"), changes).where("NOT old_value <=> new_value")
+            .select(F.lit(table).alias("table_name"), "batch_id", "key_value", "column_name", "old_value", "new_value"))
+
+
+AUDIT_SCHEMA = "key_value bigint, column_name string, old_value string, new_value string, table_name string, batch_id bigint"
+
+
+def keep_audit_trail(lake: Lakehouse, changes: DataFrame) -> DataFrame:
+    """Add ``changes`` to the lake's audit trail; returns the whole trail.
+
+    Each table's batch has its own folder, which a replay of that batch writes
+    anew, so no entry is there twice and no other batch is touched.
+    """
+    path = f"{lake.root}/audit/value_changes"
+    (changes.repartition("table_name", "batch_id", F.pmod(F.xxhash64("key_value"), F.lit(8))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "batch_id").parquet(path))
+    return lake.spark.read.schema(AUDIT_SCHEMA).parquet(path).select(changes.columns)
+
+
 # ------------------------------------------------------------------ jobs
 def _base_and_landing(spark: SparkSession, source_dir: str, table: str, landing: str):
     return read_extract(spark, source_dir, table), read_landing(spark, source_dir, landing)
@@ -97,6 +133,13 @@ def status_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_transitions(base, landing)
 
 
+def value_audit_trail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit trail of all landings: every changed value of every table, with old and new value."""
+    changes = [value_changes(*_base_and_landing(spark, source_dir, table, landing), table)
+               for landing, table in (LANDINGS | FACT_LANDINGS).items()]
+    return keep_audit_trail(Lakehouse.fresh(spark, "audit"), stack(changes))
+
+
 def upsert_changed_only_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the patient landings rewriting only changed rows; keys inserted, changed, unchanged per batch."""
     from .loads import MERGE_REPORT_SCHEMA, full_refresh_silver, merge_pending

@@ -523,6 +523,38 @@ def resume_load(lake: Lakehouse, table: str, loaded_at=RUN_LOAD_TIME, one_pass:
     return merge_pending(lake, table, landings, pending, loaded_at)
 
 
+def load_sources(lake: Lakehouse, control: DataFrame, read_source: Callable[[str], DataFrame]) -> list[tuple]:
+    """Extract, land and merge every active table of ``control``, each by itself.
+
+    Returns ``table_name, status, rows_extracted, rows_after, watermark`` per table.
+    A table that fails keeps its mark unless its extract has landed, which the
+    next run then merges; the error is in the lake's history.
+    """
+    def merge(r) -> tuple:
+        table, status = r["table_name"], "MERGED" if r["rows_landed"] else "SKIPPED"
+        if r["rows_landed"] is None:
+            return table, "FAILED", None, None, r["new_watermark"]
+        try:
+            resume_load(lake, table, one_pass=True)
+        except Exception as exc:  # a failed table must not stop the others
+            lake.log_failure("silver", table, "MERGE", repr(exc)[:500])
+            return table, "FAILED", None, None, r["new_watermark"]
+        current = lake.current("silver", table)
+        return table, status, r["rows_landed"], current["rows_after"] if current else 0, r["new_watermark"]
+
+    extracted = ingest(lake, current_control(lake, control), read_source).collect()
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION '{lake.root}/_catalog/silver.db'")
+    return _parallel(merge, extracted)
+
+
+def load_all_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two runs over every source that the control table names, on one lake that is opened anew for each."""
+    root = Lakehouse.fresh(spark, "sources").root
+    control = read_control(spark, source_dir, "source_control")
+    rows = [(run, *r) for run in (1, 2) for r in load_sources(Lakehouse(spark, root), control, _file_reader(spark, source_dir))]
+    return spark.createDataFrame(rows, "run int, table_name string, status string, rows_extracted bigint, rows_after bigint, watermark timestamp_ntz")
+
+
 def recover_interrupted_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver patients after a load stopped part-way and restarted, then rerun.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..operators.validate import stack
 from ..sources.lakehouse import Lakehouse
 from . import marts, reports
 from .silver import conformed
@@ -208,6 +209,26 @@ def serving_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table("serving.visit_summary")
 
 
+def describe_view(view: DataFrame, name: str) -> DataFrame:
+    """One row per column: place, name, type, rows, rows with a value, longest text.  One pass over the view."""
+    fields = view.schema.fields
+    text = [f.dataType.simpleString() == "string" for f in fields]
+    counts = view.agg(F.count("*").alias("rows"), *(F.count(f.name).alias(f"n{i}") for i, f in enumerate(fields)),
+                      *(F.max(F.length(f.name)).alias(f"m{i}") for i, f in enumerate(fields) if text[i]))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("view_name"), F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("data_type"), F.col("rows").alias("row_count"), F.col(f"n{i}").alias("non_null_rows"),
+                 (F.col(f"m{i}") if text[i] else F.lit(None).cast("int")).alias("max_length"))
+        for i, f in enumerate(fields)))))
+
+
+def serving_views_all_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish and serve all marts, and describe every served column for their readers."""
+    lake = Lakehouse.fresh(spark, "serving")
+    publish_marts(lake, conformed(spark, source_dir, MART_TABLES))
+    return stack([describe_view(spark.table(view), view.split(".")[1]) for view in create_serving_views(lake)])
+
+
 MASKED_PATIENT_CODE_EXPR = ("CASE WHEN char_length(patient_code) > 4 THEN "
                            "concat(repeat('*', char_length(patient_code) - 4), right(patient_code, 4)) "
                            "ELSE patient_code END")
