@@ -27,7 +27,7 @@ from trialhouse.llm.graph import read, saved
 from trialhouse.llm.words import SPACED, hash_words, lower, slices, text_buffer
 
 DEPTH = 5
-RARE = 1 / 262144  # so there are at most 262144 contexts of each length
+RARE = 1 / 131072  # so there are at most 131072 contexts of each length
 FREQUENT = 1 / 131072  # words above this share of all tokens are looked up in the tasks
 END = 255  # no UTF-8 text holds this byte: it stands before and after each
 ROWS = 1024  # contexts worked on at a time
@@ -59,12 +59,19 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return codes[real], offsets[:-1] + np.arange(n)
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and how often each occurs.  Sorts ``keys`` where they are, to need no second copy."""
+    keys.sort()
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[first], np.diff(np.r_[first, len(keys)])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words (kind 0) and byte groups (kind 1) of training texts, with their counts."""
     for part in (part for whole in batches for part in slices(whole, "text")):
         data, offsets = text_buffer(part.column("text"))
-        for kind, keys in ((0, hash_words(data, offsets, SPACED)[0]), (1, grams(data, offsets)[0])):
-            key, n = np.unique(keys, return_counts=True)
+        for kind, keys in enumerate((lambda: hash_words(data, offsets, SPACED), lambda: grams(data, offsets))):
+            key, n = tally(keys()[0])
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key.astype(np.uint64).view(np.int64)), pa.array(n)], ["kind", "key", "n"])
 
 
