@@ -1,7 +1,7 @@
 """Credentials in texts: known forms, and strings that pass tests of randomness.
 
 A long string that mixes kinds of characters is read in the smallest encoding
-that can hold it (hexadecimal, base 32, 62 or 64), and its symbols are tested for
+that can hold it (hexadecimal, base 32, 36, 62 or 64), and its symbols are tested for
 what random keys show: every kind of symbol as often as the alphabet has it
 (chi-squared), as many runs above and below the alphabet's middle, and no
 correlation of each symbol with the next.  Fisher's method joins the three
@@ -31,9 +31,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
 
-# Each encoding's symbols by kind, in the order of their values.
+VOWELS, CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
+# Each encoding's symbols by kind, smallest alphabet first.  With letters of one case, vowels are a
+# kind of their own: words followed by a number have far more of them than random keys.
 ENCODINGS = (
-    ("0123456789", "abcdef"), ("0123456789", "ABCDEF"), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "234567"),
+    ("0123456789", "abcdef"), ("0123456789", "ABCDEF"),
+    ("234567", VOWELS, CONSONANTS), ("234567", VOWELS.upper(), CONSONANTS.upper()),
+    ("0123456789", VOWELS, CONSONANTS), ("0123456789", VOWELS.upper(), CONSONANTS.upper()),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", "+/"),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", "-_"),
