@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 3000
 SAMPLE_CHARS = 200_000  # longer texts are not learned from
 LONGEST = 5
-WORD = 64  # characters; a longer word is never part of a span
+WORD = 64  # characters; a longer word is read in pieces
+BLOCK = 40  # words whose spans are looked at together
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -37,6 +40,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
+# Pieces of long words end at punctuation and where another script begins.  Web addresses stay whole: numbers in them are no one's.
+PIECE = re.compile(r"""(?:https?://|www\.)[^\s"'<>,;|{}\x80-\U0010ffff]+|[A-Za-z0-9.+()@_%-]+""")
 
 # Words that often stand before each kind.
 CUES = {"email": {"mail", "email", "e-mail", "contact", "write"}, "ip": {"ip", "host", "server", "address"},
@@ -71,22 +76,33 @@ def known_forms(text: str) -> list[tuple[str, int, int]]:
     return found + ips + cards + phones
 
 
-def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring words with a digit or an at sign, as word bounds."""
-    run: list[tuple[int, int]] = []
-    m = SIGN.search(text)
+def signed(text: str) -> Iterator[tuple[int, int]]:
+    """Bounds of the words with a digit or an at sign, and of such pieces of long words.
+
+    A piece that is still too long is a web address, a key or a hash.
+    """
+    m, end = SIGN.search(text), 0
     while m:
-        start, end = m.start(), m.end()
-        while start > 0 and m.start() - start <= WORD and not text[start - 1].isspace():
+        start, done, end = m.start(), end, m.end()
+        while start > done and not text[start - 1].isspace():
             start -= 1
         while end < len(text) and not text[end].isspace():
             end += 1
-        if run and (start - run[-1][1] > 2 or end - start > WORD):
-            yield run
-            run = []
         if end - start <= WORD:
-            run.append((start, end))
+            yield start, end
+        else:
+            yield from (p.span() for p in PIECE.finditer(text, start, end) if len(p[0]) <= WORD and SIGN.search(p[0]))
         m = SIGN.search(text, end)
+
+
+def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Runs of such words with no more than two blanks between them."""
+    run: list[tuple[int, int]] = []
+    for start, end in signed(text):
+        if run and not (start - run[-1][1] <= 2 and text[run[-1][1]:start].isspace()):
+            yield run
+            run = []
+        run.append((start, end))
     if run:
         yield run
 
@@ -107,15 +123,21 @@ def features(span: str, words: int, cue: str) -> tuple[int, ...]:
 WIDTH = 8 + LONGEST + 1 + 13
 
 
-def candidates(text: str, run: list[tuple[int, int]]) -> tuple[tuple[int, int, tuple[int, ...]], ...]:
-    """Every span of up to ``LONGEST`` words of a run: first word, end, features."""
-    before = text[max(0, run[0][0] - WORD):run[0][0]].split()
-    cue = before[-1].strip(".,;:()").lower() if before else ""
+def cue_before(text: str, start: int) -> str:
+    """The word before a run; inside a long word, the letters before it."""
+    before = text[max(0, start - WORD):start]
+    words = before.split() if before[-1:].isspace() else re.findall(r"[^\W\d_]+", before)
+    return words[-1].strip(".,;:()").lower() if words else ""
+
+
+def candidates(text: str, run: list[tuple[int, int]], low: int = 0) -> tuple[tuple[int, int, tuple[int, ...]], ...]:
+    """Every span of up to ``LONGEST`` words that begins in a run's ``BLOCK`` words from ``low`` on: first word, end, features."""
     out = []
-    for i in range(len(run)):
+    for i in range(low, min(len(run), low + BLOCK)):
+        cue = text[run[i - 1][0]:run[i - 1][1]].strip(".,;:()").lower() if i else cue_before(text, run[0][0])
         for j in range(i + 1, min(len(run), i + LONGEST) + 1):
             a, b = trimmed(text, run[i][0], run[j - 1][1])
-            out.append((i, j, features(text[a:b], j - i, cue if i == 0 else text[run[i - 1][0]:run[i - 1][1]].strip(".,;:()").lower())))
+            out.append((i, j, features(text[a:b], j - i, cue)))
     return tuple(out)
 
 
@@ -133,18 +155,19 @@ class Field:
 
     def __init__(self, texts: list[str], rounds: int = 60):
         self.weights = np.zeros((len(KINDS) + 1, WIDTH))
-        self.best = functools.lru_cache(100_000)(self._best)
+        self.best = functools.lru_cache(100_000)(lambda spans: self._best([spans], spans[-1][1]))
         seen: Counter = Counter()
         for text in texts:
             known = known_forms(text)
             for run in stretches(text):
+                if len(run) > BLOCK:
+                    continue
                 truth = []
                 for kind, a, b in known:
                     inside = [k for k, (x, y) in enumerate(run) if x < b and a < y]
                     if inside and len(inside) <= LONGEST and not any(i <= inside[-1] and inside[0] < j for i, j, _ in truth):
                         truth.append((inside[0], inside[-1] + 1, KINDS.index(kind) + 1))
-                if len(run) <= 40:
-                    seen[candidates(text, run), tuple(truth)] += 1
+                seen[candidates(text, run), tuple(truth)] += 1
         self.trained = any(truth for _, truth in seen)
         weight = {k: np.log1p(n) for k, n in seen.items()}
         for step in range(rounds if self.trained else 0):
@@ -158,7 +181,7 @@ class Field:
 
     def __setstate__(self, state):
         self.weights, self.trained = state
-        self.best = functools.lru_cache(100_000)(self._best)
+        self.best = functools.lru_cache(100_000)(lambda spans: self._best([spans], spans[-1][1]))
 
     def _scores(self, spans) -> np.ndarray:
         """Of each span by kind; only single words can lie outside."""
@@ -186,14 +209,14 @@ class Field:
                 change[kind, list(f)] += 1
         return change
 
-    def _best(self, spans) -> tuple[tuple[int, int, int], ...]:
-        """The best cut's spans that lie in some kind: first word, end, kind."""
-        scores, n = self._scores(spans), max(j for _, j, _ in spans)
+    def _best(self, blocks: Iterable, n: int) -> tuple[tuple[int, int, int], ...]:
+        """The spans that lie in some kind in the best cut of ``n`` words: first word, end, kind."""
         best, back = [0.0] + [-np.inf] * n, [None] * (n + 1)
-        for (i, j, _), s in zip(spans, scores):
-            k = int(s.argmax())
-            if best[i] + s[k] > best[j]:
-                best[j], back[j] = best[i] + s[k], (i, j, k)
+        for spans in blocks:
+            for (i, j, _), s in zip(spans, self._scores(spans)):
+                k = int(s.argmax())
+                if best[i] + s[k] > best[j]:
+                    best[j], back[j] = best[i] + s[k], (i, j, k)
         out, j = [], n
         while j:
             out.append(back[j])
@@ -206,13 +229,15 @@ class Field:
         if not self.trained:
             return found
         more = []
+        taken = sorted((a, b) for _, a, b in found)
+        starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
         for run in stretches(text):
-            for low in range(0, len(run), 40):
-                part = run[low:low + 40]
-                for i, j, kind in self.best(candidates(text, part)):
-                    a, b = trimmed(text, part[i][0], part[j - 1][1])
-                    if a < b and not any(a < y and x < b for _, x, y in found):
-                        more.append((KINDS[kind - 1], a, b))
+            cut = self.best(candidates(text, run)) if len(run) <= BLOCK else self._best((candidates(text, run, k) for k in range(0, len(run), BLOCK)), len(run))
+            for i, j, kind in cut:
+                a, b = trimmed(text, run[i][0], run[j - 1][1])
+                before = bisect_left(starts, b)  # known forms that begin before the span ends
+                if a < b and not (before and ends[before - 1] > a):
+                    more.append((KINDS[kind - 1], a, b))
         return sorted(found + more, key=lambda s: (KINDS.index(s[0]), s[1])) if more else found
 
 
