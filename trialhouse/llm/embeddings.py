@@ -7,7 +7,7 @@ again, so links are counted without listing pairs; a bucket yields its members'
 counts and one tie per member to connect them.  Equal vectors are compared once.
 Buckets over ``CHUNK`` vectors are compared chunk by chunk.
 
-A pair of cosine 0.9 meets with a probability of 0.96, of 0.95 with 0.999.
+A pair of cosine 0.9 meets with a probability of 0.9995; nearer ones are missed still less.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trialhouse.llm.graph import components, read, saved
 from trialhouse.llm.words import mix
 
-TABLES, PROJECTIONS, WIDTH = 32, 12, 2.0
+TABLES, PROJECTIONS, WIDTH = 50, 10, 2.0
 CHUNK = 2000
 LINK = 0.9
 
