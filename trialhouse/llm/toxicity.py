@@ -1,11 +1,13 @@
 """Toxicity of texts from their nearest labelled examples, by exact TF-IDF cosine.
 
-Terms are character runs that labelled toxic texts use far more often than clean
-ones, so inflected and compounded words are met too; one more term counts all of
-them together and one every word, which makes a text's density of such terms part
-of its direction.  Examples lie in blocks; the largest weight of each term in a
-block bounds the cosine that any example there can reach, and blocks that cannot
-better a text's ``NEAREST`` best are skipped without changing the result.
+Terms are all words of the examples, and character runs that labelled toxic texts
+use far more often than clean ones, so inflected and compounded words are met too;
+one more term counts all runs together and one every word, which makes a text's
+density of such runs part of its direction.  Words have a ``WORDS`` share of each
+cosine.  Rare words lie in an inverted index, the other terms in blocks of examples;
+the largest weight of each term in a block bounds the cosine that any example there
+can reach, and blocks that cannot better a text's ``NEAREST`` best are skipped
+without changing the result.
 
 ``EXAMPLES`` bounds the labelled rows that are indexed; they are chosen by a hash
 of their id.  All texts are scored, whole.
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialhouse.llm.decontaminate import lowered, spans
 from trialhouse.llm.graph import read
 from trialhouse.llm.words import slices
 
@@ -33,6 +36,9 @@ NEAREST = 15
 BLOCK = 128
 RUNS = range(4, 9)
 WORD_WEIGHT = 0.02
+WORDS = 0.2
+COMMON = 1 / 16  # words in a larger share of the examples lie in the blocks
+TEXTS = 256  # compared at a time
 
 
 class Neighbours:
@@ -49,14 +55,15 @@ class Neighbours:
         df = (counts > 0).sum(axis=0)
         self.idf = np.log(1 + len(texts) / np.maximum(1, df))
         self.idf[-1] = WORD_WEIGHT
-        vectors = self._unit(counts)
-        order = np.lexsort((vectors[:, -2], vectors.argmax(axis=1))) if len(texts) else np.zeros(0, int)
-        self.vectors, self.toxic, self.ids = vectors[order], toxic[order], self.ids[order]
+        runs = self._unit(counts)
+        order = np.lexsort((runs[:, -2], runs.argmax(axis=1))) if len(texts) else np.zeros(0, int)
+        texts, self.toxic, self.ids = [texts[k] for k in order], toxic[order], self.ids[order]
+        self._index_words(texts)
         self.blocks = [slice(k, k + BLOCK) for k in range(0, len(texts), BLOCK)]
-        self.most = np.array([self.vectors[b].max(axis=0) for b in self.blocks]) if self.blocks else np.zeros((0, len(self.idf)))
+        self.most = np.array([self.vectors[b].max(axis=0) for b in self.blocks]) if self.blocks else np.zeros((0, self.vectors.shape[1]))
         self.curve = None
         if len(texts) > NEAREST:
-            votes = self._votes(*self._nearest(self.vectors, NEAREST + 1), skip_first=True)
+            votes = np.concatenate([self._votes(*self._nearest(texts[k:k + TEXTS], NEAREST + 1), skip_first=True) for k in range(0, len(texts), TEXTS)])
             bins = np.minimum((votes * 10).astype(int), 9)
             n, hits = np.bincount(bins, minlength=10), np.bincount(bins, self.toxic, 10)
             self.curve = np.maximum.accumulate((hits + 2 * (np.arange(10) + 0.5) / 10) / (n + 2))
@@ -101,14 +108,52 @@ class Neighbours:
         weights = counts * self.idf
         return weights / np.linalg.norm(weights, axis=1, keepdims=True)
 
-    def _nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _index_words(self, texts: list[str]) -> None:
+        """Vectors of the examples' runs and common words, and postings of their rare words."""
+        words, at = lowered(pa.array(texts, pa.string()))
+        self.words, word = np.unique(words, return_inverse=True)
+        pair = np.unique(word * np.int64(max(1, len(texts))) + np.repeat(np.arange(len(texts)), np.diff(at)))
+        df = np.bincount(pair // max(1, len(texts)), minlength=len(self.words))
+        self.word_idf = np.log(1 + len(texts) / np.maximum(1, df))
+        common = np.flatnonzero(df > COMMON * len(texts))
+        self.column = np.full(len(self.words), -1)
+        self.column[common] = len(self.idf) + np.arange(len(common))
+        self.width = len(self.idf) + len(common)
+        self.vectors, example, word, weight = self._vectors(texts)
+        order = np.argsort(word, kind="stable")
+        self.post_example, self.post_weight = example[order], weight[order]
+        self.post_start = np.searchsorted(word[order], np.arange(len(self.words) + 1))
+
+    def _vectors(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Unit vectors of texts: runs and common words as rows, rare words as ``row, word, weight``."""
+        rows = np.zeros((len(texts), self.width))
+        rows[:, :len(self.idf)] = np.sqrt(1 - WORDS) * self._unit(self._counts(texts))
+        words, at = lowered(pa.array(texts, pa.string()))
+        word = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
+        known = self.words[word] == words if len(self.words) else np.zeros(len(words), bool)
+        pair, tf = np.unique((np.repeat(np.arange(len(texts)), np.diff(at)) * np.int64(max(1, len(self.words))) + word)[known], return_counts=True)
+        row, word = np.divmod(pair, max(1, len(self.words)))
+        weight = np.log1p(tf) * self.word_idf[word]
+        weight *= np.sqrt(WORDS / np.maximum(np.bincount(row, weight ** 2, len(texts)), 1e-300))[row]
+        rare = self.column[word] < 0
+        rows[row[~rare], self.column[word[~rare]]] = weight[~rare]
+        return rows, row[rare], word[rare], weight[rare]
+
+    def _nearest(self, texts: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and positions of the ``k`` nearest examples, ties by position."""
+        queries, row, word, weight = self._vectors(texts)
+        many = self.post_start[word + 1] - self.post_start[word]
+        post = spans(self.post_start[word], many)
+        rare = np.bincount(np.repeat(row * len(self.ids), many) + self.post_example[post], np.repeat(weight, many) * self.post_weight[post],
+                           len(texts) * len(self.ids)).reshape(len(texts), -1)
         best, where = np.full((len(queries), k), -1.0), np.zeros((len(queries), k), int)
-        bound = queries @ self.most.T + 1e-9
+        bound = queries @ self.most.T + np.maximum.reduceat(rare, [b.start for b in self.blocks], axis=1) + 1e-9
         for b in np.argsort(-bound.sum(axis=0)):
             rows = np.flatnonzero(bound[:, b] >= best[:, -1])
             if len(rows):
-                near = queries[rows] @ self.vectors[self.blocks[b]].T
+                near = queries[rows] @ self.vectors[self.blocks[b]].T + rare[rows, self.blocks[b]]
+                better = near.max(axis=1) >= best[rows, -1] - 1e-11
+                rows, near = rows[better], near[better]
                 all_near = np.hstack([best[rows], near])
                 places = np.hstack([where[rows], np.broadcast_to(np.arange(len(self.vectors))[self.blocks[b]], near.shape)])
                 top = np.lexsort((places, -all_near.round(12)), axis=1)[:, :k]
@@ -124,11 +169,12 @@ class Neighbours:
         """A probability for each text, and the ids of the examples nearest to it."""
         if self.curve is None:  # too few examples to vote: their rate
             return np.full(len(texts), (self.toxic.sum() + 0.5) / (len(self.toxic) + 2)), [[] for _ in texts]
-        vectors = self._unit(self._counts([(t or "").lower() for t in texts]))
-        distinct, row = np.unique(vectors, axis=0, return_inverse=True)  # most texts have no term at all
-        near, where = self._nearest(distinct, NEAREST)
-        score = np.interp(self._votes(near, where), (np.arange(10) + 0.5) / 10, self.curve)
-        return score[row.ravel()], self.ids[where[:, :3]][row.ravel()].tolist()
+        score, nearest = np.zeros(len(texts)), []
+        for k in range(0, len(texts), TEXTS):
+            near, where = self._nearest([(t or "").lower() for t in texts[k:k + TEXTS]], NEAREST)
+            score[k:k + TEXTS] = np.interp(self._votes(near, where), (np.arange(10) + 0.5) / 10, self.curve)
+            nearest += self.ids[where[:, :3]].tolist()
+        return score, nearest
 
 
 def automaton(terms: list[str]) -> ahocorasick.Automaton:
