@@ -4,9 +4,7 @@ A stretch of text matches a template if it holds at least ``CONTAINED`` of the
 template's distinct words.  Words are ordered by how often they occur in all the
 texts, rarest first; a match must hold one of a template's first few words
 (prefix filter), and texts with too few words are passed over (length filter).
-A template word found at place k of that order leaves at most the words after it
-to be shared, so only places that can still reach the threshold are looked up
-(positional filter).  Common words never start a comparison.
+Common words never start a comparison.
 """
 
 from __future__ import annotations
