@@ -9,7 +9,8 @@ match counts once both the item's question and its answer are found in the
 passage as runs of five words.
 
 Benchmarks are indexed ``ITEMS`` items at a time, one pass over the texts each,
-so a task's index has a fixed size however large the benchmark is.
+so a task's index has a fixed size however large the benchmark is.  Word weights and
+the mean length come from the whole benchmark, so scores do not depend on the parts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.llm.graph import read
+from trialhouse.llm.graph import read, saved
 from trialhouse.llm.words import ALNUM, hash_words, slices, text_buffer
 
 ITEMS = 4096
@@ -38,7 +39,8 @@ K1, B = 1.2, 0.75
 class Index:
     """Normalised BM25 impacts of benchmark items, by term and by block of items."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], whole: tuple[int, float, dict[int, int]] | None = None):
+        """``whole``: item count, mean length and each word's item count, if ``items`` are a part of a benchmark."""
         words, at = lowered(pa.array([t for _, t in items], pa.string()))
         full = np.flatnonzero(np.diff(at))  # an item without words is found nowhere
         self.ids = [items[k][0] for k in full]
@@ -51,8 +53,11 @@ class Index:
         pair, tf = np.unique(term * np.int64(max(1, len(texts))) + item, return_counts=True)
         self.post_term, self.post_item = np.divmod(pair, max(1, len(texts)))
         df = np.bincount(self.post_term, minlength=len(self.terms))
-        idf = np.log(1 + (len(texts) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * length / max(1, length.mean() if len(length) else 1))
+        n, mean = len(texts), length.mean() if len(length) else 1
+        if whole:
+            n, mean, df = whole[0], whole[1], np.array([whole[2][t] for t in self.terms.view(np.int64).tolist()], np.int64)
+        idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
+        norm = K1 * (1 - B + B * length / max(1, mean))
         impact = idf[self.post_term] * tf * (K1 + 1) / (tf + norm[self.post_item])
         self.impact = impact / np.bincount(self.post_item, impact, len(texts))[self.post_item]
         self.most = np.zeros((len(self.terms), len(texts) // BLOCK + 1), np.float32)
@@ -130,12 +135,34 @@ def covered(part: np.ndarray, passage: np.ndarray) -> float:
     return float(found.mean())
 
 
+def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``part, word, n, first`` of each item's distinct words; ``first`` is 1 once for each item."""
+    for batch in batches:
+        words, at = lowered(batch.column("text"))
+        item = np.repeat(np.arange(batch.num_rows), np.diff(at))
+        order = np.lexsort((words, item))
+        words, item = words[order], item[order]
+        start = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (item[1:] != item[:-1])][:len(words)])
+        n, word, item = np.diff(np.r_[start, len(words)]), words[start], item[start]
+        first = np.r_[True, item[1:] != item[:-1]][:len(item)].astype(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("part").take(pa.array(item)), pa.array(word.view(np.int64)), pa.array(n), pa.array(first)], ["part", "word", "n", "first"])
+
+
 def indexes(benchmark: DataFrame) -> Iterator[Index]:
     """The benchmark's index, in parts of about ``ITEMS`` items.  Items without id or text are skipped."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
     passes = math.ceil(items.count() / ITEMS)
+    items = items.withColumn("part", F.expr(f"pmod(xxhash64(item_id), {max(1, passes)})"))
+    if passes > 1:
+        words = saved(items.select("part", "text").mapInArrow(item_words, "part long, word long, n long, first long"))
+        n, length = words.agg(F.coalesce(F.sum("first"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+        df = words.groupBy("word").agg(F.count("*").alias("df"))
     for k in range(passes):
-        yield Index([tuple(r) for r in items.where(F.expr(f"pmod(xxhash64(item_id), {passes}) = {k}")).orderBy("item_id", "text").collect()])
+        whole = None
+        if passes > 1:
+            own = words.where(f"part = {k}").select("word").distinct().join(df, "word").toArrow()
+            whole = n, length / max(1, n), dict(zip(own["word"].to_pylist(), own["df"].to_pylist()))
+        yield Index([tuple(r) for r in items.where(f"part = {k}").select("item_id", "text").orderBy("item_id", "text").collect()], whole)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
