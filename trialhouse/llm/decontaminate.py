@@ -30,6 +30,7 @@ from trialhouse.llm.words import ALNUM, hash_words, slices, text_buffer
 
 ITEMS = 4096
 BLOCK = 32
+PIECE = 1 << 18  # bytes of text searched at a time
 THRESHOLD = 0.6
 OVERLAP = 0.8
 RUN = 5
@@ -75,9 +76,36 @@ class Index:
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, float, list[float]]]:
         """``row, item, score, overlaps`` of each item found in each text, at its best passage."""
-        words, at = lowered(column)
-        if not len(self.terms) or not len(words):
-            return
+        best: dict[tuple[int, int], tuple[float, list[float]]] = {}
+        for first, words, at in self._pieces(column) if len(self.terms) else ():
+            for row, item, *match in self._match(words, at):
+                best[first + row, item] = max(best.get((first + row, item), (0.0, [])), tuple(match))
+        for (row, item), (score, overlaps) in sorted(best.items()):
+            yield row, self.ids[item], min(1.0, score), overlaps
+
+    def _pieces(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Words of about ``PIECE`` bytes of text at a time: the first text's row, the words, and where each text's start.
+
+        A longer text comes in several pieces.  Each begins with the last whole cell of the one before, so every
+        passage lies whole in some piece, and the same passages are searched as if the text came at once.
+        """
+        for part in slices(pa.record_batch([column, pa.array(np.arange(len(column)))], ["text", "row"]), "text", PIECE):
+            row = part.column("row")[0].as_py()
+            text = part.column("text")[0].as_buffer() if part.num_rows == 1 and part.column("text")[0].is_valid else b""
+            if len(text) <= PIECE:
+                yield row, *lowered(part.column("text"))
+                continue
+            data, low, words = np.frombuffer(text, np.uint8), 0, np.zeros(0, np.uint64)
+            while low < len(data):
+                high = low + PIECE
+                while high < len(data) and ALNUM[data[high]]:
+                    high += 1
+                words = np.concatenate([words, lowered(pa.array([data[low:high].tobytes().decode()]))[0]])
+                yield row, words, np.array([0, len(words)])
+                words, low = words[max(0, len(words) // self.cell - 1) * self.cell:], high
+
+    def _match(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, float, list[float]]]:
+        """``row, item, score, overlaps`` of the passages that hold an item."""
         known = np.flatnonzero(self.seen[words >> np.uint64(44)])
         term = np.minimum(np.searchsorted(self.terms, words[known]), len(self.terms) - 1)
         same = self.terms[term] == words[known]
@@ -93,7 +121,6 @@ class Index:
             return
         bound = np.add.reduceat(self.most[term], first)
         end = np.r_[first[1:], len(passage)]
-        best: dict[tuple[int, int], tuple[float, list[float]]] = {}
         at_passage, block = np.nonzero(bound >= THRESHOLD)
         # Postings of each remaining passage's terms in the block, summed by item.
         many = end[at_passage] - first[at_passage]
@@ -108,10 +135,8 @@ class Index:
             r = int(np.searchsorted(cells, p, "right")) - 1
             start = at[r] + max(0, p - cells[r] - 1) * self.cell
             overlaps = [covered(part, words[start:min(at[r + 1], start + 2 * self.cell)]) for part in self.parts[item]]
-            if min(overlaps) >= OVERLAP and score > best.get((r, item), (0,))[0]:
-                best[r, item] = float(score), overlaps
-        for (r, item), (score, overlaps) in sorted(best.items()):
-            yield r, self.ids[item], min(1.0, score), overlaps
+            if min(overlaps) >= OVERLAP:
+                yield r, item, float(score), overlaps
 
 
 def lowered(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
