@@ -13,10 +13,8 @@ from __future__ import annotations
 
 import functools
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.llm.graph import read
-from trialhouse.llm.words import slices
+from trialhouse.llm.words import apart_from, slices
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 3000
@@ -32,6 +30,7 @@ SAMPLE_CHARS = 200_000  # longer texts are not learned from
 LONGEST = 5
 WORD = 64  # characters; a longer word is read in pieces
 BLOCK = 40  # words whose spans are looked at together
+SHORT, REMEMBERED = 6, 20_000  # runs of so few words often look alike; so many of their cuts are kept, in about 100 MB at most
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -155,7 +154,7 @@ class Field:
 
     def __init__(self, texts: list[str], rounds: int = 60):
         self.weights = np.zeros((len(KINDS) + 1, WIDTH))
-        self.best = functools.lru_cache(100_000)(lambda spans: self._best([spans], spans[-1][1]))
+        self.best = functools.lru_cache(REMEMBERED)(lambda spans: self._best([spans], spans[-1][1]))
         seen: Counter = Counter()
         for text in texts:
             known = known_forms(text)
@@ -181,7 +180,7 @@ class Field:
 
     def __setstate__(self, state):
         self.weights, self.trained = state
-        self.best = functools.lru_cache(100_000)(lambda spans: self._best([spans], spans[-1][1]))
+        self.best = functools.lru_cache(REMEMBERED)(lambda spans: self._best([spans], spans[-1][1]))
 
     def _scores(self, spans) -> np.ndarray:
         """Of each span by kind; only single words can lie outside."""
@@ -229,14 +228,12 @@ class Field:
         if not self.trained:
             return found
         more = []
-        taken = sorted((a, b) for _, a, b in found)
-        starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+        apart = apart_from(found)
         for run in stretches(text):
-            cut = self.best(candidates(text, run)) if len(run) <= BLOCK else self._best((candidates(text, run, k) for k in range(0, len(run), BLOCK)), len(run))
+            cut = self.best(candidates(text, run)) if len(run) <= SHORT else self._best((candidates(text, run, k) for k in range(0, len(run), BLOCK)), len(run))
             for i, j, kind in cut:
                 a, b = trimmed(text, run[i][0], run[j - 1][1])
-                before = bisect_left(starts, b)  # known forms that begin before the span ends
-                if a < b and not (before and ends[before - 1] > a):
+                if a < b and apart(a, b):
                     more.append((KINDS[kind - 1], a, b))
         return sorted(found + more, key=lambda s: (KINDS.index(s[0]), s[1])) if more else found
 

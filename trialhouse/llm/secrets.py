@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.llm.graph import read
-from trialhouse.llm.words import slices
+from trialhouse.llm.words import apart_from, slices
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 # The shortest lengths stand in the patterns where a shorter match cannot hide a longer one.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+# Only a run's first symbol is tried, so a run without digits is read once, however long it is.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
 
 VOWELS, CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
 # Each encoding's symbols by kind, smallest alphabet first.  With letters of one case, vowels are a
@@ -85,7 +86,8 @@ def find(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6] if "=" in text or ":" in text else []
     found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    found += [("random", a, b) for a, b in random_strings(text) if not any(a < y and x < b for _, x, y in found)]
+    apart = apart_from(found)
+    found += [("random", a, b) for a, b in random_strings(text) if apart(a, b)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -7,6 +7,10 @@ needs no more working memory than its own words.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -110,6 +114,17 @@ def shingle_sets(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarr
     return (np.concatenate(sets) if sets else words[:0]), np.r_[0, np.cumsum(lengths)]
 
 
+def apart_from(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Whether a stretch from ``start`` to ``end`` overlaps none of the spans (``kind, start, end``)."""
+    taken = sorted((start, end) for _, start, end in spans)
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+
+    def apart(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)  # spans that begin before the stretch ends
+        return not before or ends[before - 1] <= start
+    return apart
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20):
     """Consecutive parts of a batch with about ``most`` bytes of text each, one row at least."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
