@@ -45,7 +45,8 @@ def encoding(path: str):
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
-        model = json.load(f)["model"]
+        file = json.load(f)
+    model, added = file["model"], {t["content"]: t["id"] for t in file.get("added_tokens") or []}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(printable)))}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in model["vocab"].items() if all(c in byte_of for c in token)}
@@ -54,7 +55,7 @@ def encoding(path: str):
     if ids != sorted(ids):
         raise ValueError(f"{path}: token ids do not follow the merge order")
     ranks = {token: rank for token, rank in ranks.items() if len(token) == 1 or rank <= ids[-1]}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(path: str, text: str) -> np.ndarray:
@@ -66,7 +67,7 @@ def token_ids(path: str, text: str) -> np.ndarray:
             high += 1
         parts.append(text[low:high])
         low = high
-    return np.concatenate([encoding(path).encode_to_numpy(p, disallowed_special=()) for p in [*parts, text[low:]]]).astype("<u4")
+    return np.concatenate([encoding(path).encode_to_numpy(p, allowed_special="all") for p in [*parts, text[low:]]]).astype("<u4")
 
 
 def fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
