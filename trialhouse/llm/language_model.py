@@ -205,8 +205,8 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
     ``score``, by the context tree, of all bytes and the end, with A-Z as a-z;
     ``bits_per_byte``.  A null text is empty.
     """
-    texts = docs.select("*", F.xxhash64("doc_id", "text").alias("row")).select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "row", F.coalesce(training, F.lit(False)).alias("train"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                        F.xxhash64("doc_id", "text").alias("row"), F.coalesce(training, F.lit(False)).alias("train"))
     counts = saved(texts.where("train").select("text").mapInArrow(_count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")))
     n_texts = texts.where("train").count()
     words = counts.where("kind = 0").select("key", "n")
