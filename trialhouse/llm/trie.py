@@ -28,7 +28,7 @@ from trialhouse.llm.graph import saved
 
 GROUP = 1 << 16  # arcs ranked or summed in one task
 BLOCK = 256  # turns of one conversation hashed in one task
-SIBLINGS = 4096
+SIBLINGS = 512
 NODE = ["depth", "h1", "h2"]
 
 
@@ -56,28 +56,30 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
                     F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
 
 
-def running(rows: DataFrame, order: list[str], name: str, total, value) -> DataFrame:
-    """``rows`` with ``name``: an aggregate over the conversation's rows up to each, taken in its parts (``part``)."""
+def running(rows: DataFrame, order: list, **totals) -> DataFrame:
+    """``rows`` with aggregates over the conversation's rows up to each, taken in its parts (``part``).
+
+    Each name gives the aggregate of rows, and how those of earlier parts are put together and with the part's own.
+    """
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("conv_id", "part").agg(total.alias("own")).select("conv_id", "part", value("own").over(earlier).alias("before"))
+    parts = rows.groupBy("conv_id", "part").agg(*(of.alias(f"{name}_own") for name, (of, _, _) in totals.items())).select(
+        "conv_id", "part", *(F.coalesce(again(f"{name}_own").over(earlier), F.lit(0)).alias(f"{name}_before") for name, (_, again, _) in totals.items()))
     here = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn(name, total.over(here)).join(parts, ["conv_id", "part"])
+    return rows.select("*", *(of.over(here).alias(f"{name}_here") for name, (of, _, _) in totals.items())).join(parts, ["conv_id", "part"]).select(
+        *rows.columns, *(both(F.col(f"{name}_here"), F.col(f"{name}_before")).alias(name) for name, (_, _, both) in totals.items()))
 
 
 def beginnings(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each conversation's beginnings: ``conv_id, depth, h1, h2``, the node before (``u1, u2``), words of the last turn, and whether it ends there."""
     text, number = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("turn").cast("long")
-    rows = turns.where("conv_id IS NOT NULL").select(
+    rows = saved(turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("conv_id"), number.alias("turn"), F.coalesce(F.floor(number / BLOCK), F.lit(-(1 << 62))).alias("part"),
         *(F.xxhash64(F.lit(k), F.coalesce(F.col("role").cast("string"), F.lit("")), F.lit(k), text).alias(f"t{k}") for k in (1, 2)),
-        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"))
-    placed = (running(rows, [F.asc_nulls_first("turn"), "t1", "t2"], "place", F.count("*"), F.sum)
-              .select("conv_id", (F.col("place") + F.coalesce("before", F.lit(0))).alias("depth"), "t1", "t2", "words")
-              .withColumn("part", F.floor(F.col("depth") / BLOCK)))
+        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words")))
+    placed = saved(running(rows, [F.asc_nulls_first("turn"), "t1", "t2"], depth=(F.count("*"), F.sum, lambda a, b: a + b))
+                   .select("conv_id", "depth", F.floor(F.col("depth") / BLOCK).alias("part"), *(F.xxhash64("depth", f"t{k}").alias(f"t{k}") for k in (1, 2)), "words"))
     # The exclusive-or of hashes that hold each turn's place is the same for equal beginnings only.
-    for k in (1, 2):
-        placed = placed.withColumn(f"t{k}", F.xxhash64("depth", f"t{k}"))
-        placed = running(placed, ["depth"], f"h{k}", F.bit_xor(f"t{k}"), F.bit_xor).withColumn(f"h{k}", F.expr(f"h{k} ^ coalesce(before, 0L)")).drop("before")
+    placed = running(placed, ["depth"], **{f"h{k}": (F.bit_xor(f"t{k}"), F.bit_xor, lambda a, b: a.bitwiseXOR(b)) for k in (1, 2)})
     ids = rows.select("conv_id") if conversations is None else rows.select("conv_id").union(conversations.select(F.col("conv_id").cast("long")).dropna())
     length = placed.groupBy("conv_id").agg(F.max("depth").alias("length"))
     root = ids.distinct().select("conv_id", *(F.lit(0).cast("long").alias(c) for c in (*NODE, "u1", "u2", "words")))
