@@ -18,7 +18,7 @@ from ..functions.conform import normalize_decimals
 from ..operators import upsert
 from ..operators.validate import stack
 from ..sources.files import read_extract, read_landing
-from ..sources.lakehouse import Lakehouse
+from ..sources.lakehouse import Lakehouse, key_range
 from ..spec import FACT_LANDINGS, LANDINGS, SPECS
 from . import marts
 
@@ -205,26 +205,29 @@ def refresh_enrollment_mart(old_mart: DataFrame, patients_after: DataFrame, enro
     kept = old_mart.join(affected, "enrollment_id", "left_anti")
     redo = marts.patient_study_summary(patients_after, enrollments_after.join(affected, "enrollment_id", "left_semi"),
                                        studies, arms, sites, as_of)
-    return kept.unionByName(redo)
+    return kept.unionByName(redo).select(old_mart.columns)
 
 
 def incremental_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the published enrollment mart after the landings, recomputing affected rows only."""
+    """Refresh the published enrollment mart after the landings.
+
+    Only affected rows are recomputed, and only the key ranges that hold them are written.
+    """
     lake = Lakehouse.fresh(spark, "incremental-mart")
     dims = _dimensions(spark, source_dir)
     patients, enrollments = read_extract(spark, source_dir, "patients"), read_extract(spark, source_dir, "enrollments")
     first = marts.patient_study_summary(patients, enrollments, dims["clinical_studies"],
                                         dims["study_arms"], dims["research_sites"])
-    lake.write_table(first, "gold", "patient_study_summary", "OVERWRITE")
+    entry = lake.write_table(first, "gold", "patient_study_summary", "OVERWRITE", key="enrollment_id")
     cur = post_landing_tables(spark, source_dir)
     affected = affected_enrollments(cur["enrollments"], read_landing(spark, source_dir, "patient_batches"),
-                                    read_landing(spark, source_dir, "enrollment_batches"))
-    refreshed = refresh_enrollment_mart(lake.read_table("gold", "patient_study_summary"), cur["patients"],
-                                        cur["enrollments"], affected, dims["clinical_studies"],
-                                        dims["study_arms"], dims["research_sites"])
-    entry = lake.write_table(refreshed, "gold", "patient_study_summary", "REFRESH")
-    return spark.read.schema(first.schema).parquet(entry["location"])
-
+                                    read_landing(spark, source_dir, "enrollment_batches")).persist()
+    ranges = affected.agg(F.collect_set(key_range("enrollment_id", entry["range_width"]))).first()[0]
+    if ranges:
+        lake.rewrite_ranges("gold", "patient_study_summary", "REFRESH", "enrollment_id", ranges, lambda old: refresh_enrollment_mart(
+            old, cur["patients"], cur["enrollments"], affected, dims["clinical_studies"], dims["study_arms"], dims["research_sites"]))
+    affected.unpersist()
+    return lake.read_table("gold", "patient_study_summary")
 
 
 # ----------------------------------------------------------------------------

@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from ..functions.conform import AUDIT_COLUMNS, to_silver
 from ..operators import incremental, upsert, validate
 from ..sources.extract import file_reader, full_extract
 from ..sources.files import read_control, read_extract, read_landing, table_path
-from ..sources.lakehouse import Lakehouse
+from ..sources.lakehouse import KEYS_PER_RANGE, Lakehouse, key_range
 from ..spec import EXTRACT_TABLES, FACT_LANDINGS, LANDINGS, SPECS
 from .silver import RUN_LOAD_TIME
 
@@ -56,6 +56,10 @@ MERGE_REPORT_SCHEMA = T.StructType([
 ])
 
 
+# Tables that later batches are merged into; they are kept in key ranges.
+MERGED_TABLES = {*LANDINGS.values(), *FACT_LANDINGS.values()}
+
+
 def read_full_extracts(spark: SparkSession, source_dir: str, tables=EXTRACT_TABLES) -> dict[str, DataFrame]:
     return {t: read_extract(spark, source_dir, t) for t in tables}
 
@@ -82,7 +86,8 @@ def full_refresh_silver(lake: Lakehouse, extracts: dict[str, DataFrame], loaded_
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION '{lake.root}/_catalog/silver.db'")
 
     def one(name: str):
-        entry = lake.write_table(to_silver(extracts[name], name, loaded_at), "silver", name, "OVERWRITE")
+        entry = lake.write_table(to_silver(extracts[name], name, loaded_at), "silver", name, "OVERWRITE",
+                                 key=SPECS[name].key if name in MERGED_TABLES else None)
         return name, entry["rows_after"]
 
     rows = _parallel(one, sorted(extracts), parallel)
@@ -293,14 +298,28 @@ def check_landing_schema(landing: DataFrame, table: str) -> None:
         raise SchemaDriftError(f"{table}: " + ", ".join(f"{r[1]} {r[2]}" for r in breaking))
 
 
-def batch_stats(landing: DataFrame, key: str) -> dict[int, dict]:
-    """Rows, distinct keys and NULL keys of every batch of a landing, in one job.
+def batch_stats(lake: Lakehouse, table: str, landing: DataFrame) -> dict[int, dict]:
+    """What every batch of a landing brings to Silver ``table``, in one job for all.
 
-    The result has one small row per batch, so it is collected.
+    ``rows``, distinct ``keys``, ``null_keys``, the key ``ranges`` touched, and the keys
+    ``inserted``: those that neither the table nor an earlier batch of the landing
+    holds.  This does not look at what a merge writes, so the row counts can show a merge that lost or
+    repeated rows.  The result has one small row per batch, so it is collected.
     """
-    rows = (landing.groupBy("batch_id")
-            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys"),
-                 F.count_if(F.col(key).isNull()).alias("null_keys"))
+    key, current = SPECS[table].key, lake.current("silver", table)
+    width = (current or {}).get("range_width") or KEYS_PER_RANGE
+    keys = landing.groupBy(key, "batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    keys = keys.withColumn("first", F.col("batch_id") == F.min("batch_id").over(Window.partitionBy(key)))
+    if current:
+        held = lake.read_table("silver", table).select(key).join(landing.select(key), key, "left_semi").distinct()
+        keys = keys.join(held.withColumn("held", F.lit(True)), key, "left")
+    else:
+        keys = keys.withColumn("held", F.lit(None).cast("boolean"))
+    rows = (keys.groupBy("batch_id")
+            .agg(F.sum("rows").alias("rows"), F.count(key).alias("keys"),
+                 F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("rows"))), F.lit(0)).alias("null_keys"),
+                 F.count_if(F.col("first") & F.col("held").isNull() & F.col(key).isNotNull()).alias("inserted"),
+                 F.collect_set(key_range(key, width)).alias("ranges"))
             .collect())
     return {r["batch_id"]: r.asDict() for r in rows if r["batch_id"] is not None}
 
@@ -318,14 +337,12 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
                 changed_only: bool = False) -> tuple:
     """Merge one landed batch into Silver ``table``; return its report row.
 
-    ``stats`` holds the batch's ``rows``, ``keys`` and ``null_keys`` (see
-    :func:`batch_stats`); None means the batch has no rows.  An empty batch is
-    ``SKIPPED`` and writes nothing.  A batch with a NULL key is refused.
-    Otherwise its versions are collapsed to one per key, conformed and
-    upserted, and the result is written as a new version logged as
-    ``MERGE``.  A missing target table is created.  Inserted keys are counted
-    against the table as it was before, apart from the merge itself, so that
-    the row counts can show a merge that lost or repeated rows.
+    ``stats`` is the batch's entry of :func:`batch_stats`; None means the batch
+    has no rows.  An empty batch is ``SKIPPED`` and writes nothing.  A batch with
+    a NULL key is refused.  Otherwise its versions are collapsed to one per key,
+    conformed and upserted.  Only the key ranges that the batch touches are
+    written anew; they and the table's other files make the new version, logged
+    as ``MERGE``.  A missing target table is created.
 
     With ``changed_only`` a matched row is rewritten only when a business
     value (any column but the key, the change timestamps and the audit
@@ -343,23 +360,14 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
         raise ValueError(f"{table} batch {batch_id}: {stats['null_keys']} NULL key value(s)")
 
     conformed = to_silver(upsert.collapse_versions(batch, key, version_order(table)), table, loaded_at)
-    unchanged = 0
-    new_keys = conformed.select(key)
-    if current:
-        new_keys = new_keys.join(lake.read_table("silver", table).select(key), key, "left_anti")
-    inserted = new_keys.count()
+    unchanged, inserted = 0, int(stats["inserted"])
+    entry = dict(batch_id=int(batch_id), input_rows=int(stats["rows"]))
     if current and changed_only:
-        target = lake.read_table("silver", table)
         ignore = (*AUDIT_COLUMNS, "created_at", "updated_at")
-        same = upsert.unchanged_keys(target, conformed, key, ignore).persist()
+        same = upsert.unchanged_keys(lake.read_table("silver", table), conformed, key, ignore).persist()
         unchanged = same.count()
-        merged = upsert.upsert(target, conformed.join(same, key, "left_anti"), key)
-    elif current:
-        merged = upsert.upsert(lake.read_table("silver", table), conformed, key)
-    else:
-        merged = conformed
-    entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=int(batch_id),
-                             input_rows=int(stats["rows"]))
+        conformed = conformed.join(same, key, "left_anti")
+    entry = upsert_into(lake, table, conformed, stats["ranges"], entry)
     if current and changed_only:
         same.unpersist()
     conformed_rows = to_silver(batch, table, loaded_at).count() if measure_conformed else int(stats["rows"])
@@ -368,6 +376,14 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
             unchanged)
 
 
+def upsert_into(lake: Lakehouse, table: str, rows: DataFrame, ranges, entry: dict) -> dict:
+    """Upsert conformed rows, one per key, into the key ranges that they touch; returns the history entry."""
+    key = SPECS[table].key
+    if not lake.current("silver", table):
+        return lake.write_table(rows, "silver", table, "MERGE", key=key, **entry)
+    return lake.rewrite_ranges("silver", table, "MERGE", key, ranges, lambda target: upsert.upsert(target, rows, key), **entry)
+
+
 def merge_pending_one_pass(lake: Lakehouse, table: str, landing: DataFrame, loaded_at=RUN_LOAD_TIME) -> dict | None:
     """Merge every not-yet-merged batch of ``landing`` in a single rewrite.
 
@@ -378,7 +394,7 @@ def merge_pending_one_pass(lake: Lakehouse, table: str, landing: DataFrame, load
     """
     spec = SPECS[table]
     check_landing_schema(landing, table)
-    stats = batch_stats(landing, spec.key)
+    stats = batch_stats(lake, table, landing)
     done = merged_batches(lake, table)
     pending = sorted(b for b, st in stats.items() if b not in done and st["rows"])
     if not pending:
@@ -388,11 +404,8 @@ def merge_pending_one_pass(lake: Lakehouse, table: str, landing: DataFrame, load
     rows = landing.where(F.col("batch_id").isin(pending))
     newest = upsert.collapse_versions(rows, spec.key, ("batch_id", *version_order(table))).drop("batch_id")
     conformed = to_silver(newest.select(*spec.column_names), table, loaded_at)
-    target = lake.read_table("silver", table) if lake.current("silver", table) else None
-    merged = upsert.upsert(target, conformed, spec.key) if target is not None else conformed
-    entry = lake.write_table(merged, "silver", table, "MERGE", batch_id=pending[-1],
-                             input_rows=sum(int(stats[b]["rows"]) for b in pending), batch_ids=pending)
-    return entry
+    return upsert_into(lake, table, conformed, {r for b in pending for r in stats[b]["ranges"]},
+                       dict(batch_id=pending[-1], input_rows=sum(int(stats[b]["rows"]) for b in pending), batch_ids=pending))
 
 
 def merged_batches(lake: Lakehouse, table: str) -> set[int]:
@@ -418,7 +431,7 @@ def merge_pending(lake: Lakehouse, table: str, landing: DataFrame, batch_ids=Non
     done = merged_batches(lake, table)
     if done:
         landing = landing.where(~F.col("batch_id").isin(sorted(done)))
-    stats = batch_stats(landing, SPECS[table].key)
+    stats = batch_stats(lake, table, landing)
     if batch_ids is None:
         batch_ids = sorted(stats)
     out = []

@@ -127,3 +127,22 @@ def read_small_files(spark: SparkSession, folder: str, suffix: str, prefix: str
         finally:
             stream.close()
     return texts
+
+
+def file_sizes(spark: SparkSession, folder: str, suffix: str) -> list[int]:
+    """Bytes of each file in ``folder`` with that ending."""
+    hpath, fs = _fs(spark, folder)
+    return [st.getLen() for st in fs.listStatus(hpath) if st.isFile() and st.getPath().getName().endswith(suffix)]
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with its files.  Callers pass only folders that they wrote themselves."""
+    hpath, fs = _fs(spark, folder)
+    fs.delete(hpath, True)
+
+
+def move_folder(spark: SparkSession, folder: str, to: str) -> None:
+    """Rename a folder; ``to`` must not exist."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"could not move {folder} to {to}")

@@ -9,13 +9,24 @@ history, which records the operation, the batch, the row counts, the folder
 of the version and, for landings, the new watermark.  A new session finds the
 current version of every table, and the current marks, from that history.
 
+A table written with its ``key`` is kept in **key ranges**, one folder each.  A
+later write of a few ranges (:meth:`Lakehouse.rewrite_ranges`) makes new folders for
+those only; the new version names them and the untouched folders of the versions
+before, so a small batch costs what it touches, not what the table holds.
+
 Layout under the lake root::
 
     bronze/<table>/batch_id=<n>/     one folder per landed batch (Snappy Parquet)
     <layer>/<table>/v<version>-<id>/ one folder per table version (per write attempt)
+        key_range=<n>/               one folder per key range written in that version
     _history/                        append-only load history
     _catalog/<layer>.db              catalog schemas (silver, gold)
 
+Versions that are no longer needed expire: their history entries stay, and files that no
+readable version names are removed.  A lake object removes only what it has
+written itself; folders of earlier runs are entered in the history as ``TO REMOVE``, for
+whoever owns the storage.
+
 One writer per table is assumed.
 """
 
@@ -24,12 +35,30 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import new_run_root, read_small_files, write_small_file
+from ..session import file_sizes, move_folder, new_run_root, read_small_files, remove_folder, write_small_file
+
+# Keys in one range of a table that takes merges: some hundred MB of rows.
+KEYS_PER_RANGE = 1_000_000
+MOST_RANGES = 1_000_000
+RANGE = "key_range"
+PARTS = T.MapType(T.StringType(), T.StructType([T.StructField("location", T.StringType()), T.StructField("rows", T.LongType())]))
+
+
+def folders(entry: dict) -> list[str]:
+    """The folders that hold a version's files."""
+    return [entry["location"]] if entry.get("parts") is None else [p["location"] for p in entry["parts"].values()]
+
+
+def key_range(key: str, width: int) -> Column:
+    """The number of a key's range; rows without a key lie in range -1."""
+    return F.expr(f"coalesce({key} DIV {int(width)}, -1L)")
+
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType(), True),
@@ -46,6 +75,9 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("batch_ids", T.ArrayType(T.LongType()), True),
     T.StructField("schema_json", T.StringType(), True),
     T.StructField("source_batch_id", T.LongType(), True),
+    T.StructField("range_width", T.LongType(), True),
+    T.StructField("parts", PARTS, True),
+    T.StructField("expired", T.ArrayType(T.LongType()), True),
 ])
 
 
@@ -58,6 +90,7 @@ class Lakehouse:
         self._empty = empty  # a lake made in this run: nothing to look up yet
         self._next_version: dict[tuple[str, str], int] = {}
         self._current: dict[tuple[str, str], dict] = {}
+        self._made: set[str] = set()  # folders written by this object
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "lake") -> "Lakehouse":
@@ -134,12 +167,19 @@ class Lakehouse:
         if key not in self._current and self._empty:
             return None
         if key not in self._current:
-            versions = [e for e in self.entries(layer, table) if e.get("version") is not None]
+            versions = self.versions(layer, table)
             if not versions:
                 return None
-            self._current[key] = max(versions, key=lambda e: e["version"])
+            self._current[key] = versions[-1]
         return self._current[key]
 
+    def versions(self, layer: str, table: str) -> list[dict]:
+        """The versions of a table that can still be read, oldest first."""
+        entries = self.entries(layer, table)
+        gone = {v for e in entries for v in e.get("expired") or []}
+        newest = {e["version"]: e for e in entries if e.get("version") is not None and e["version"] not in gone}
+        return [newest[v] for v in sorted(newest)]
+
     def list_tables(self) -> DataFrame:
         """Every table written in the lake: its current version, rows and folder."""
         newest: dict[tuple[str, str], dict] = {}
@@ -163,57 +203,152 @@ class Lakehouse:
     def write_table(self, df: DataFrame, layer: str, table: str, operation: str,
                     batch_id: int | None = None, input_rows: int | None = None,
                     rows_after: int | None = None, register: bool = True,
-                    batch_ids: list[int] | None = None) -> dict:
+                    batch_ids: list[int] | None = None, key: str | None = None,
+                    width: int | None = None, kept: dict | None = None) -> dict:
         """Write ``df`` as the next version of ``layer.table`` and commit it.
 
         The data goes to a new folder; the history entry appended afterwards
         is the commit.  The rows written are counted while writing (an
         observed metric, no second pass).  ``input_rows`` defaults to the rows
         written (a full overwrite writes exactly its input).  Returns that entry.
+
+        With a ``key`` the rows are kept in ranges of ``width`` keys; ``kept`` holds the
+        ranges of earlier versions that this one takes over as they are.
         """
         version = self._versions(layer, table)
         location = self.version_path(layer, table, version)
+        self._made.add(location)
         written = Observation(f"write_{layer}_{table}_{version}_{uuid.uuid4().hex[:6]}")
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+        schema, parts = df.schema, None
+        if key:
+            width = width or KEYS_PER_RANGE
+            # Few files a range, and large ranges split.  A histogram with a bin for each range holds exact counts.
+            ranged = df.withColumn(RANGE, key_range(key, width)).hint("rebalance", RANGE)
+            (ranged.observe(written, F.histogram_numeric(RANGE, F.lit(MOST_RANGES)).alias("ranges"))
+             .write.mode("errorifexists").partitionBy(RANGE).parquet(location))
+            own = {str(int(r["x"])): {"location": f"{location}/{RANGE}={int(r['x'])}", "rows": int(r["y"])} for r in written.get["ranges"] or []}
+            parts = (kept or {}) | own
+            rows_after = sum(p["rows"] for p in parts.values())
+        else:
+            df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         if rows_after is None:
             rows_after = int(written.get["rows"])
         if input_rows is None:
             input_rows = rows_after
         entry = dict(layer=layer, table_name=table, version=version, operation=operation,
                      batch_id=batch_id, input_rows=input_rows, rows_after=rows_after,
-                     location=location, status="OK", batch_ids=batch_ids, schema_json=df.schema.json())
+                     location=location, status="OK", batch_ids=batch_ids, schema_json=schema.json(),
+                     range_width=width if key else None, parts=parts)
         self._append_history(**entry)
         self._next_version[(layer, table)] = version + 1
         self._current[(layer, table)] = entry
         if register:
-            self.register(layer, table, location, df.schema)
+            self.register(layer, table, location, schema, parts)
         return entry
 
+    def rewrite_ranges(self, layer: str, table: str, operation: str, key: str, ranges: Iterable[int],
+                       change: Callable[[DataFrame], DataFrame], **entry) -> dict:
+        """Write the next version of a table by changing the rows of some key ranges.
+
+        ``change`` gets the rows of ``ranges`` and returns those to keep there.  The files of
+        all other ranges are taken over unread.  A table that has no ranges yet is
+        rewritten whole, once.  Further arguments go into the history entry.
+        """
+        current = self.current(layer, table)
+        if current.get("parts") is None:
+            return self.write_table(change(self.read_table(layer, table)), layer, table, operation, key=key, **entry)
+        touched = {str(r) for r in ranges}
+        kept = {r: p for r, p in current["parts"].items() if r not in touched}
+        return self.write_table(change(self.read_version(current, ranges=touched)), layer, table, operation,
+                                key=key, width=current["range_width"], kept=kept, **entry)
+
     def read_table(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version of a table, read by path."""
         cur = self.current(layer, table)
         if cur is None:
             raise LookupError(f"{layer}.{table} has not been written in {self.root}")
-        if schema is None and cur.get("schema_json"):
-            schema = T.StructType.fromJson(json.loads(cur["schema_json"]))
+        return self.read_version(cur, schema)
+
+    def read_version(self, entry: dict, schema: T.StructType | None = None, ranges: Iterable[str] | None = None) -> DataFrame:
+        """The version that a history entry wrote, or some key ranges of it."""
+        if schema is None and entry.get("schema_json"):
+            schema = T.StructType.fromJson(json.loads(entry["schema_json"]))
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(cur["location"])
+        if entry.get("parts") is None:
+            return reader.parquet(entry["location"])
+        paths = [p["location"] for r, p in entry["parts"].items() if ranges is None or r in ranges]
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def expire(self, layer: str, table: str, keep: int) -> list[dict]:
+        """Keep a table's newest versions and remove the files that only older ones need; returns those kept.
+
+        The history entry comes first, so a stop in between leaves unread files, never a
+        version without files.
+        """
+        versions = self.versions(layer, table)
+        old, kept = versions[:-keep], versions[-keep:]
+        if old:
+            self._append_history(layer=layer, table_name=table, operation="EXPIRE", status="OK", expired=[e["version"] for e in old])
+            needed = {f for e in kept for f in folders(e)}
+            self.remove(layer, table, sorted({f for e in old for f in folders(e)} - needed))
+        return kept
+
+    def remove(self, layer: str, table: str, paths: list[str]) -> None:
+        """Remove folders that this object wrote; enter the others in the history."""
+        for path in paths:
+            if any(path == made or path.startswith(f"{made}/") for made in self._made):
+                remove_folder(self.spark, path)
+            else:
+                self._append_history(layer=layer, table_name=table, operation="TO REMOVE", location=path, status="OK")
+
+    def compact(self, layer: str, table: str, file_bytes: int = 256 << 20) -> int:
+        """Rewrite folders of many small files as few files of about ``file_bytes``; returns how many folders.
+
+        Every readable version keeps its number and its rows, and names the new folders.
+        """
+        versions, moved = self.versions(layer, table), {}
+        for version in versions:
+            for folder in folders(version):
+                sizes = file_sizes(self.spark, folder, ".parquet") if folder not in moved else []
+                files = max(1, round(sum(sizes) / file_bytes))
+                if len(sizes) > 2 * files - 1:
+                    moved[folder] = f"{self.version_path(layer, table, version['version'])}"
+                    self._made.add(moved[folder])
+                    self.read_version(version | {"parts": None, "location": folder}).repartition(files).write.parquet(moved[folder])
+        for version in versions:
+            if moved.keys() & set(folders(version)):
+                parts = version.get("parts")
+                new = version | {"operation": "COMPACT", "location": moved.get(version["location"], version["location"]),
+                                 "parts": parts and {r: p | {"location": moved.get(p["location"], p["location"])} for r, p in parts.items()}}
+                self._append_history(**new)
+                self._current.pop((layer, table), None)
+                self._empty = False
+        if moved:
+            current = self.current(layer, table)
+            self.register(layer, table, current["location"], T.StructType.fromJson(json.loads(current["schema_json"])), current.get("parts"))
+            self.remove(layer, table, sorted(moved))
+        return len(moved)
 
     def has_table(self, layer: str, table: str) -> bool:
         return self.current(layer, table) is not None
 
     def register(self, layer: str, table: str, location: str,
-                 schema: T.StructType | None = None) -> None:
+                 schema: T.StructType | None = None, parts: dict | None = None) -> None:
         """Point catalog table ``layer.table`` at ``location`` (creating schema and table).
 
         A table whose columns are unchanged is moved with ``SET LOCATION``;
-        otherwise it is dropped (external: files stay) and created again.
+        otherwise it is dropped (external: files stay) and created again.  A table in
+        key ranges is partitioned by them, and each partition has its own location;
+        after a merge only the partitions under ``location`` move.
         """
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/_catalog/{layer}.db'")
         name = f"{layer}.{table}"
         if schema is None:
             schema = spark.read.parquet(location).schema
+        if parts is not None:
+            self._register_ranges(name, location, schema, parts)
+            return
         if spark.catalog.tableExists(name):
             old = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
             if old == [(f.name, f.dataType) for f in schema.fields]:
@@ -223,6 +358,26 @@ class Lakehouse:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
 
+    def _register_ranges(self, name: str, location: str, schema: T.StructType, parts: dict) -> None:
+        spark = self.spark
+        columns = [(f.name, f.dataType) for f in schema.fields] + [(RANGE, T.LongType())]
+        moved = parts
+        if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema.fields] == columns and \
+                spark.sql(f"SHOW TBLPROPERTIES {name} ('lake')").first()["value"] == self.root:
+            known = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+            moved = {r: p for r, p in parts.items() if p["location"].startswith(f"{location}/") or r not in known}
+            for r in moved.keys() & known:
+                spark.sql(f"ALTER TABLE {name} PARTITION ({RANGE}={r}) SET LOCATION '{moved[r]['location']}'")
+            for r in known - parts.keys():
+                spark.sql(f"ALTER TABLE {name} DROP PARTITION ({RANGE}={r})")
+            moved = {r: p for r, p in moved.items() if r not in known}
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            cols = ", ".join(f"`{n}` {t.simpleString()}" for n, t in columns)
+            spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({RANGE}) LOCATION '{location}' TBLPROPERTIES ('lake' = '{self.root}')")
+        if moved:
+            spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"PARTITION ({RANGE}={r}) LOCATION '{p['location']}'" for r, p in moved.items()))
+
     # --------------------------------------------------------------- landings
     def land(self, df: DataFrame, table: str, batch_id: int, watermark=None,
              watermark_column: str | None = None) -> dict:
@@ -233,6 +388,7 @@ class Lakehouse:
         files, so a mark never moves past rows that did not land.
         """
         path = self.batch_path(table, batch_id)
+        self._made.add(path)
         metrics = [F.count(F.lit(1)).alias("rows")]
         if watermark_column:
             metrics.append(F.max(watermark_column).alias("mark"))
@@ -280,6 +436,7 @@ class Lakehouse:
         for r in sorted(stats, key=lambda r: r["batch_id"]):
             if ids is not None and r["batch_id"] not in ids:
                 continue
+            self._made.add(self.batch_path(table, r["batch_id"]))
             entry = dict(layer="bronze", table_name=table, version=None, operation="LAND",
                          batch_id=int(r["batch_id"]), input_rows=int(r["rows"]), rows_after=None,
                          location=self.batch_path(table, r["batch_id"]),
@@ -289,6 +446,23 @@ class Lakehouse:
             entries.append(entry)
         return entries
 
+    def rewrite_landing(self, landing: dict, rows: DataFrame) -> None:
+        """Replace a landed batch by some of its own rows; its marks and numbers stay.
+
+        The rows are written beside the batch first, since a folder cannot be overwritten
+        from its own scan.  A batch that an earlier run landed is only entered as ``TO REMOVE``.
+        """
+        table, path = landing["table_name"], landing["location"]
+        if path in self._made:
+            beside = f"{self.root}/_rewritten/{uuid.uuid4().hex}"
+            written = Observation(f"rewrite_{table}_{uuid.uuid4().hex[:8]}")
+            rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(beside)
+            self.remove("bronze", table, [path])
+            move_folder(self.spark, beside, path)
+            self._append_history(**landing | {"input_rows": int(written.get["rows"])})
+        else:
+            self.remove("bronze", table, [path])
+
     def write_manifest(self, table: str, batch_id: int, manifest: dict) -> str:
         """Store a batch's manifest as ``_manifest.json`` inside the batch folder."""
         doc = {k: (v.isoformat() if isinstance(v, dt.datetime) else v) for k, v in manifest.items()}
