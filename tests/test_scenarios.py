@@ -12,8 +12,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from trialhouse.operators import incremental
-from trialhouse.plans import loads, marts
+from trialhouse.operators import incremental, validate
+from trialhouse.plans import changes, loads, marts, reports
 from trialhouse.sources.lakehouse import Lakehouse
 from trialhouse.spec import CONTROL_SCHEMA, SPECS
 
@@ -123,3 +123,42 @@ def test_a_landing_without_a_declared_column_is_not_merged(spark):
     rows.drop("bmi").write.parquet(f"{folder}/patient_batches.parquet")
     with pytest.raises(loads.SchemaDriftError, match="bmi"):
         loads.landing_to_merge(spark, folder, "patient_batches")
+
+
+def test_changes_of_a_table_cannot_replace_it(spark):
+    rows = spark.createDataFrame([patient(k, T0 + dt.timedelta(days=k)) for k in range(5)], SPECS["patients"].schema)
+    lake = Lakehouse.fresh(spark, "changes")
+    loads.full_refresh_silver(lake, {"patients": rows})
+    for extract in (incremental.extract_changes, incremental.lookback_extract):
+        with pytest.raises(ValueError, match="incremental"):
+            loads.full_refresh_silver(lake, {"patients": extract(rows, "updated_at", T0 + dt.timedelta(days=9)).select("*")})
+    assert lake.read_table("silver", "patients").count() == 5
+
+
+def test_codes_shared_by_patients_within_a_batch_are_violations(spark):
+    def coded(batch, key, code):
+        row = patient(key, T0)
+        return (batch, row[0], code, *row[2:])
+
+    rows = [coded(1, 1, "PT-A"), coded(2, 1, "PT-A"), coded(2, 2, "pt-á"), coded(2, 3, "PT-C"), coded(3, 3, "PT-C"), coded(3, 3, "PT-C"), coded(4, 4, "PT-C")]
+    found = validate.key_violations(spark.createDataFrame(rows, SPECS["patients"].landing_schema), SPECS["patients"], "patient_batches", "batch_id")
+    assert [tuple(r) for r in found.where("column_name = 'patient_code'").collect()] == [("patient_batches", "patient_code", "duplicate", "PT-A", 2)]
+    extract = spark.createDataFrame([coded(0, 3, "PT-C")[1:], coded(0, 3, "PT-C")[1:]], SPECS["patients"].schema)
+    assert [r.column_name for r in validate.key_violations(extract, SPECS["patients"]).collect()] == ["patient_id"]
+
+
+def test_quantiles_take_the_nearest_rank(spark):
+    labs = spark.range(1, 201).selectExpr("explode(sequence(1L, id)) AS v", "id AS n").selectExpr("CAST(n AS string) AS lab_test_code", "CAST(v AS decimal(10,4)) AS result_value")
+    for r in reports.approx_lab_value_quantiles(labs).collect():
+        n = int(r.lab_test_code)
+        for q, v in zip(reports.QUANTILES, (r.p05, r.p50, r.p95)):
+            least = min(abs(k - q * n) for k in range(1, n + 1))
+            assert abs(v - q * n) <= max(least, 0.01 * n) + 1e-9, (n, q, v)
+
+
+def test_only_changed_rows_are_merged_from_whole_landings(spark):
+    folder = Lakehouse.fresh(spark, "drift-changed").root
+    spark.createDataFrame([patient(4, T0)], SPECS["patients"].schema).write.parquet(f"{folder}/patients.parquet")
+    spark.createDataFrame([(1, *patient(4, T0))], SPECS["patients"].landing_schema).drop("bmi").write.parquet(f"{folder}/patient_batches.parquet")
+    with pytest.raises(loads.SchemaDriftError, match="bmi"):
+        changes.upsert_changed_only_job(spark, folder)

@@ -45,9 +45,22 @@ def is_incremental(load_type: str | None) -> bool:
     return load_type != FULL_RELOAD
 
 
+CHANGES_ONLY = "changes_only"
+
+
+def marked_as_changes(df: DataFrame, watermark_column: str) -> DataFrame:
+    """``df`` with a note on its watermark column that rows are missing; later selects and filters keep it."""
+    return df.withMetadata(watermark_column, {CHANGES_ONLY: True})
+
+
+def is_changes_only(df: DataFrame) -> bool:
+    """Whether ``df`` holds only the changes of a table, or a landed batch of them."""
+    return "batch_id" in df.columns or any(f.metadata.get(CHANGES_ONLY) for f in df.schema.fields)
+
+
 def extract_changes(df: DataFrame, watermark_column: str, last_mark: dt.datetime | None) -> DataFrame:
     """Rows changed since the stored mark: ``watermark > mark``, strictly."""
-    return df.where(F.col(watermark_column) > mark_literal(last_mark))
+    return marked_as_changes(df.where(F.col(watermark_column) > mark_literal(last_mark)), watermark_column)
 
 
 def lookback_extract(df: DataFrame, watermark_column: str, last_mark: dt.datetime | None,
@@ -59,7 +72,7 @@ def lookback_extract(df: DataFrame, watermark_column: str, last_mark: dt.datetim
     harmless because the upsert replaces rows by key.
     """
     start = (EPOCH_MARK if last_mark is None else last_mark) - lookback
-    return df.where(F.col(watermark_column) > F.to_timestamp_ntz(F.lit(start.isoformat(sep=" "))))
+    return marked_as_changes(df.where(F.col(watermark_column) > F.to_timestamp_ntz(F.lit(start.isoformat(sep=" ")))), watermark_column)
 
 
 def advance_watermarks(control: DataFrame, marks: DataFrame) -> DataFrame:

@@ -95,15 +95,17 @@ def key_duplicates(df: DataFrame, table: str, key: str, within: Sequence[str] =
 CODE_COLLATION = "UNICODE_CI_AI"
 
 
-def code_duplicates(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Rule 'duplicate' for a unique business code, compared ignoring case and accents.
+def code_duplicates(df: DataFrame, table: str, column: str, key: str, group_by: tuple[str, ...] = ()) -> DataFrame:
+    """Rule 'duplicate' for a unique business code that rows with different keys share.
 
-    The reported value is the smallest stored spelling of the repeated code.
+    Codes are compared ignoring case and accents, within ``group_by``.  The reported
+    value is the smallest stored spelling among the rows involved.
     """
     return (df.where(F.col(column).isNotNull())
-            .groupBy(F.collate(F.col(column), CODE_COLLATION).alias("_code"))
-            .agg(F.min(F.col(column)).alias("value"), F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1)
+            .groupBy(*group_by, F.collate(F.col(column), CODE_COLLATION).alias("_code"))
+            .agg(F.min(F.col(column)).alias("value"), F.count(F.lit(1)).alias("rows"), F.min(key).alias("_least"), F.max(key).alias("_most"))
+            .where("_least <> _most")
+            .groupBy("_code").agg(F.min("value").alias("value"), F.sum("rows").alias("rows"))
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                     F.lit("duplicate").alias("rule"), F.col("value").cast("string").alias("value"),
                     "rows"))
@@ -113,14 +115,11 @@ def key_violations(df: DataFrame, spec: TableSpec, table: str | None = None,
                    batch_column: str | None = None) -> DataFrame:
     """NOT NULL, primary-key and unique-code violations of one table or landing.
 
-    For a landing (``batch_column`` set) a key repeats only within one batch.
+    For a landing (``batch_column`` set) each batch is checked by itself.
     """
-    table = table or spec.name
-    parts = [null_violations(df, table, spec.not_null_columns),
-             key_duplicates(df, table, spec.key, (batch_column,) if batch_column else ())]
-    if not batch_column:
-        parts += [code_duplicates(df, table, c) for c in spec.unique]
-    return stack(parts)
+    table, batches = table or spec.name, (batch_column,) if batch_column else ()
+    return stack([null_violations(df, table, spec.not_null_columns), key_duplicates(df, table, spec.key, batches),
+                  *(code_duplicates(df, table, c, spec.key, batches) for c in spec.unique)])
 
 
 # ------------------------------------------------------------ references

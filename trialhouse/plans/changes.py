@@ -142,10 +142,10 @@ def value_audit_trail_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_changed_only_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the patient landings rewriting only changed rows; keys inserted, changed, unchanged per batch."""
-    from .loads import MERGE_REPORT_SCHEMA, full_refresh_silver, merge_pending
+    from .loads import MERGE_REPORT_SCHEMA, full_refresh_silver, landing_to_merge, merge_pending
     lake = Lakehouse.fresh(spark, "changed-only")
-    base, landing = _base_and_landing(spark, source_dir, "patients", "patient_batches")
-    full_refresh_silver(lake, {"patients": base})
+    landing = landing_to_merge(spark, source_dir, "patient_batches")
+    full_refresh_silver(lake, {"patients": read_extract(spark, source_dir, "patients")})
     report = merge_pending(lake, "patients", landing, changed_only=True)
     return (spark.createDataFrame(report, MERGE_REPORT_SCHEMA)
             .select("batch_id", "inserted", F.col("updated").alias("changed"), "unchanged"))

@@ -344,10 +344,10 @@ def _key_violation_parts():
         yield (f"SELECT '{t}', '{spec.key}', 'duplicate', CAST({spec.key} AS VARCHAR), SUM(n) FROM "
                f"(SELECT {within}{spec.key}, COUNT(*) AS n FROM {t} WHERE {spec.key} IS NOT NULL "
                f"GROUP BY ALL HAVING COUNT(*) > 1) d GROUP BY {spec.key}")
-        if t not in LANDINGS:
-            for c in spec.unique:
-                yield (f"SELECT '{t}', '{c}', 'duplicate', min({c}), COUNT(*) FROM {t} WHERE {c} IS NOT NULL "
-                       f"GROUP BY lower(strip_accents(nfc_normalize({c}))) HAVING COUNT(*) > 1")
+        for c in spec.unique:
+            yield (f"SELECT '{t}', '{c}', 'duplicate', min(v), SUM(n) FROM "
+                   f"(SELECT {within}lower(strip_accents(nfc_normalize({c}))) AS code, min({c}) AS v, COUNT(*) AS n FROM {t} "
+                   f"WHERE {c} IS NOT NULL GROUP BY ALL HAVING min({spec.key}) <> max({spec.key})) d GROUP BY code")
 
 
 KEY_VIOLATIONS_SQL = _union(list(_key_violation_parts()))

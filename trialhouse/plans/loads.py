@@ -75,13 +75,13 @@ def full_refresh_silver(lake: Lakehouse, extracts: dict[str, DataFrame], loaded_
     """Conform each full extract and replace its Silver table whole.
 
     The bootstrap and recovery path.  An incremental batch (a frame carrying
-    ``batch_id``) is refused: overwriting Silver with one batch would lose
-    every other row.  Each table is written as a new version (so it can be
+    ``batch_id``, or extracted by its watermark) is refused: overwriting Silver with
+    it would lose every other row.  Each table is written as a new version (so it can be
     replaced while it is being read), registered in schema ``silver`` and
     logged with one history entry.  Returns ``table_name, row_count``.
     """
     for name, df in extracts.items():
-        if "batch_id" in df.columns:
+        if incremental.is_changes_only(df):
             raise ValueError(f"{name}: an incremental batch cannot replace a Silver table")
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION '{lake.root}/_catalog/silver.db'")
 

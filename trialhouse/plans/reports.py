@@ -110,7 +110,7 @@ def enrollments_by_site_month(enrollment_mart: DataFrame) -> DataFrame:
 
 
 QUANTILES = (0.05, 0.5, 0.95)
-NEARBY = (-0.01, -0.005, 0.0, 0.005)  # percentages asked for around each quantile
+NEARBY = (-0.08, -0.04, -0.02, -0.01, -0.005, 0.0, 0.005)  # percentages asked for around each quantile
 
 
 def approx_lab_value_quantiles(labs: DataFrame, accuracy: int = 10000) -> DataFrame:
