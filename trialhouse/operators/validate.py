@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..spec import TableSpec
+from .blocks import without_parent
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
@@ -126,9 +127,7 @@ def key_violations(df: DataFrame, spec: TableSpec, table: str | None = None,
 def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
             parent_table: str, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key: rows and distinct values."""
-    keys = parent.select(F.col(parent_column).alias(column))
-    missing = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("orphan_rows"),
+    return without_parent(child, column, parent, parent_column).agg(F.count(F.lit(1)).alias("orphan_rows"),
                        F.countDistinct(column).alias("orphan_values")).select(
         F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
         F.lit(parent_table).alias("parent_table"), "orphan_rows", "orphan_values")

@@ -47,6 +47,8 @@ from ..session import file_sizes, move_folder, new_run_root, read_small_files, r
 KEYS_PER_RANGE = 1_000_000
 MOST_RANGES = 1_000_000
 RANGE = "key_range"
+# Rows are looked up by this column in every table; Bloom filters let such a search skip row groups.
+SEARCHED = "patient_id"
 PARTS = T.MapType(T.StringType(), T.StructType([T.StructField("location", T.StringType()), T.StructField("rows", T.LongType())]))
 
 
@@ -225,7 +227,8 @@ class Lakehouse:
             # Few files a range, and large ranges split.  A histogram with a bin for each range holds exact counts.
             ranged = df.withColumn(RANGE, key_range(key, width)).hint("rebalance", RANGE)
             (ranged.observe(written, F.histogram_numeric(RANGE, F.lit(MOST_RANGES)).alias("ranges"))
-             .write.mode("errorifexists").partitionBy(RANGE).parquet(location))
+             .write.mode("errorifexists").partitionBy(RANGE)
+             .option(f"parquet.bloom.filter.enabled#{SEARCHED}", "true").option("parquet.bloom.filter.adaptive.enabled", "true").parquet(location))
             own = {str(int(r["x"])): {"location": f"{location}/{RANGE}={int(r['x'])}", "rows": int(r["y"])} for r in written.get["ranges"] or []}
             parts = (kept or {}) | own
             rows_after = sum(p["rows"] for p in parts.values())
