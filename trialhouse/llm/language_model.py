@@ -1,14 +1,18 @@
 """Language-model scores by context-tree weighting over bytes.
 
 Every byte is read as eight binary choices.  For each context of up to ``DEPTH``
-preceding bytes, each choice has a Krichevsky-Trofimov estimate from the training
-counts, and the contexts' estimates are mixed by the weights that context-tree
-weighting gives them: how well a context predicts as it stands against the longer
-ones below it.  The counts are sums over all training texts.  The mixture is then
-laid out as a table of byte probabilities by context, and texts are scored by
-lookups: byte by byte back through the contexts, as far as they are known.  A
-context with less than a ``RARE`` share of all bytes has no row of its own; its
-bytes are read by the next shorter context, and count there.
+preceding bytes in which training texts meet a choice, the choice has a
+Krichevsky-Trofimov estimate from the training counts, and the contexts' estimates
+are mixed by the weights that context-tree weighting gives them: how well a context
+predicts as it stands against the longer ones below it.  A choice that a context
+never met is left to the next shorter one.
+
+No context is too rare to count, so the tree grows with the texts.  Contexts with a
+``COMMON`` share of all bytes form its top, which is worked out in one place.  What
+hangs below is dealt over the tasks, each branch to one: it tells the top how well
+it predicts, then takes the top's mixture down to its own contexts.  That gives every
+distinct run of ``DEPTH`` + 1 bytes its probability.  Texts look up frequent runs
+where they are read; the others are joined.
 
 Beside it stands a plain word model with add-one smoothing, as a yardstick.
 """
@@ -18,19 +22,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.llm.graph import read, saved
-from trialhouse.llm.words import SPACED, hash_words, lower, slices, text_buffer
+from trialhouse.llm.words import SPACED, hash_words, lower, mix, slices, text_buffer
 
 DEPTH = 5
-RARE = 1 / 131072  # so there are at most 131072 contexts of each length
-FREQUENT = 1 / 131072  # words above this share of all tokens are looked up in the tasks
+COMMON = 1 / 4096  # so the top of the tree has at most 4096 contexts of each length
+FREQUENT = {"word": 1 / 131072, "run": 1 / 4194304}  # what has this share of all is looked up in the tasks
+GROUP = 200_000  # runs of bytes worked on at a time
 END = 255  # no UTF-8 text holds this byte: it stands before and after each
-ROWS = 1024  # contexts worked on at a time
 LOWER = np.array([lower(b) for b in range(256)], np.uint8)
 
 
@@ -67,12 +71,16 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words (kind 0) and byte groups (kind 1) of training texts, with their counts."""
+    """Words (kind 0) and runs of bytes (kind 1) with their counts in training texts; runs of other texts count 0."""
     for part in (part for whole in batches for part in slices(whole, "text")):
-        data, offsets = text_buffer(part.column("text"))
-        for kind, keys in enumerate((lambda: hash_words(data, offsets, SPACED), lambda: grams(data, offsets))):
-            key, n = tally(keys()[0])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key.astype(np.uint64).view(np.int64)), pa.array(n)], ["kind", "key", "n"])
+        for train in (True, False):
+            own = part.filter(pc.equal(part.column("train"), train))
+            if not own.num_rows:
+                continue
+            data, offsets = text_buffer(own.column("text"))
+            for kind in (0, 1) if train else (1,):
+                key, n = tally((grams(data, offsets) if kind else hash_words(data, offsets, SPACED))[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key.view(np.int64)), pa.array(n * train)], ["kind", "key", "n"])
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -82,119 +90,145 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x ** 3) - shift
 
 
-def estimate(counts: np.ndarray, zero: np.ndarray, one: np.ndarray) -> np.ndarray:
-    """Logarithm of the Krichevsky-Trofimov probability of what each row counts, at each choice."""
-    out = np.empty((len(counts), zero.shape[1]))
-    for k in range(0, len(counts), ROWS):
-        zeros, ones = (counts[k:k + ROWS] @ side for side in (zero, one))
-        out[k:k + ROWS] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
-    return out
+def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def choices(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which bytes (columns) take a zero and which a one at each binary choice (rows) on the way to a seen byte.
+def context(runs: np.ndarray, depth: int) -> np.ndarray:
+    """The ``depth`` bytes before the last byte of each run."""
+    return runs >> 8 & (1 << 8 * depth) - 1
+
+
+def choices(contexts: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight choices that lead to each byte, as context and higher bits in one number; and the bit taken at each."""
+    k = np.arange(8)
+    return contexts[:, None] << 8 | 1 << k | byte[:, None] >> 8 - k, byte[:, None] >> 7 - k & 1
 
-    Training texts decide nothing at the other choices: both bits are alike there.
-    """
-    byte = np.arange(256)
-    node = np.array([(1 << k) - 1 + (byte >> 8 - k) for k in range(8)])
-    met = np.unique(node[:, seen])
-    zeros, ones = np.zeros((2, len(met), 256))
-    for k in range(8):
-        here = np.isin(node[k], met)
-        side = byte[here] >> 7 - k & 1
-        at = np.searchsorted(met, node[k][here])
-        zeros[at, byte[here]], ones[at, byte[here]] = 1 - side, side
-    return zeros, ones
+
+def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands among the sorted known ones, and whether it does."""
+    if not len(known):
+        return np.zeros(wanted.shape, np.int64), np.zeros(wanted.shape, bool)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
 
 
 class ContextTree:
-    """Byte probabilities of each context, mixed over the depths.
+    """A part of the tree: its top, or branches below a ``top``.
 
-    ``table`` has a row for each context and a column for each group of bytes that
-    are alike everywhere; ``step`` leads from a context to the one with the next
-    byte before it, or to -1.  ``column`` and ``before`` give a byte's column in each.
+    ``levels[d]`` holds contexts of ``d`` bytes, the bytes after them and their counts.
+    ``branches[d]`` holds choices in contexts of ``d`` bytes and, for each, how well
+    branches that are not in ``levels`` predict it (a logarithm); ``passed`` holds the
+    same for the part above this one.
     """
 
-    def __init__(self, levels: list[pd.DataFrame]):
-        """``levels[d]``: counts ``n`` of each ``byte`` after each ``context`` of ``d`` bytes."""
-        contexts = [np.unique(x.context.to_numpy(np.int64)) for x in levels]
-        seen = np.unique(levels[0].byte.to_numpy(np.int64))
-        zero, one = choices(seen)
-        counts = []
-        for context, level in zip(contexts, levels):
-            c = np.zeros((len(context), len(seen)))
-            c[np.searchsorted(context, level.context), np.searchsorted(seen, level.byte)] = level.n
-            counts.append(c)
-        sides = zero[:, seen].T, one[:, seen].T
-        parent = [None] + [np.searchsorted(contexts[d - 1], contexts[d] & (1 << 8 * (d - 1)) - 1) for d in range(1, len(levels))]
-        # From the longest contexts up: how well each predicts alone, and with those below.
-        stay, below = [None] * len(levels), None
-        for d in reversed(range(len(levels))):
-            alone = estimate(counts[d], *sides)
-            if below is None:
-                below = alone
-                continue
-            rest = counts[d].copy()
-            np.subtract.at(rest, parent[d + 1], counts[d + 1])
-            split = estimate(rest, *sides)  # what no longer context of its own holds
-            np.add.at(split, parent[d + 1], below)
-            both = np.logaddexp(alone, split)
-            below, stay[d] = both - np.log(2), np.exp(alone - both).astype(np.float32)
-        # From the root down: each context's estimates after those above it.
-        groups, self.column = np.unique(np.vstack([zero, one]), axis=1, return_inverse=True)
-        self.column = self.column.ravel()
-        first = np.cumsum([0, *map(len, contexts)])
-        self.table = np.empty((first[-1], groups.shape[1]), np.float32)
-        unseen = (8 - groups.sum(axis=0)) * np.log10(2)
-        above, share = np.zeros((1, len(zero)), np.float32), np.ones((1, len(zero)), np.float32)
-        for d, c in enumerate(counts):
-            up = parent[d] if d else np.zeros(1, np.int64)
-            next_above, next_share = np.empty((2, len(c) if d + 1 < len(counts) else 0, len(zero)), np.float32)
-            for k in range(0, len(c), ROWS):
-                rows = slice(k, k + ROWS)
-                zeros, ones = (c[rows] @ side for side in sides)
-                p, a, s = (ones + 0.5) / (zeros + ones + 1), above[up[rows]], share[up[rows]]
-                mixed = np.clip(a + s * p, 1e-9, 1 - 1e-9)
-                self.table[first[d]:first[d + 1]][rows] = np.log10(np.hstack([1 - mixed, mixed])) @ groups - unseen
-                if len(next_above):
-                    next_above[rows], next_share[rows] = a + s * stay[d][rows] * p, s * (1 - stay[d][rows])
-            above, share = next_above, next_share
-        # A byte that stands first in no context has the last column, which leads nowhere.
-        leading = [c >> 8 * d & 255 for d, c in enumerate(contexts[1:])]
-        known = np.unique(np.concatenate([*leading, np.zeros(0, np.int64)]))
-        self.before = np.full(256, len(known))
-        self.before[known] = np.arange(len(known))
-        self.step = np.full((first[-1], len(known) + 1), -1, np.int32)
-        for d, byte in enumerate(leading):
-            self.step[first[d] + parent[d + 1], self.before[byte]] = np.arange(first[d + 1], first[d + 2])
-
-    def scores(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after those before it."""
-        out = np.empty(len(codes), np.float32)
-        for low in range(0, len(codes), 1 << 18):
-            part = codes[low:low + (1 << 18)]
-            at, going = np.zeros(len(part), np.int32), np.arange(len(part))
-            for k in range(1, DEPTH + 1):
-                longer = self.step[at[going], self.before[part[going] >> np.uint64(8 * k) & np.uint64(255)]]
-                going = going[longer >= 0]
-                at[going] = longer[longer >= 0]
-            out[low:low + len(part)] = self.table[at, self.column[part & np.uint64(255)]]
-        return out
-
-
-def levels(counts: DataFrame) -> list[pd.DataFrame]:
-    """Counts of bytes by context after each context with its share, for each depth."""
-    out = []
-    total = counts.agg(F.sum("n")).first()[0] or 0
+    def __init__(self, levels: list[tuple], branches: list[tuple] | None = None, top: ContextTree | None = None):
+        self.top, self.met, self.counts, self.stay, self.passed = top, [], [], [], []
+        longer = None
+        for d in reversed(range(DEPTH + 1)):
+            contexts, byte, n = levels[d]
+            choice, bit = choices(contexts, byte)
+            met, at = np.unique(choice.ravel(), return_inverse=True)
+            ones = np.bincount(at, (n[:, None] * bit).ravel(), len(met))
+            zeros = np.bincount(at, np.repeat(n, 8), len(met)) - ones
+            together, stay = estimate(zeros, ones), np.ones(len(met))
+            if longer:
+                split = np.zeros(len(met))
+                for choice, value in [longer, *([branches[d]] if branches else [])]:
+                    at, own = find(met, choice)
+                    split += np.bincount(at[own], value[own], len(met))
+                    self.passed.append((d, choice[~own], value[~own]))
+                both = np.logaddexp(together, split)
+                together, stay = both - np.log(2), np.exp(together - both)
+            longer = (context(met, d - 1) << 8 | met & 255, together) if d else None
+            for kept, value in (self.met, met), (self.counts, (zeros, ones)), (self.stay, stay):
+                kept.insert(0, value)
+
+    def spread(self) -> ContextTree:
+        """Mix the estimates from the root down: ``one[d]``, the probability of a one where no longer context met the choice."""
+        self.one, self.above, self.share = [], [], []
+        for d, (met, (zeros, ones), stay) in enumerate(zip(self.met, self.counts, self.stay)):
+            above, share = np.zeros(len(met)), np.ones(len(met))
+            for part in (self.top, self) if d else ():
+                if part:
+                    at, own = find(part.met[d - 1], context(met, d - 1) << 8 | met & 255)
+                    above[own], share[own] = part.above[d - 1][at[own]], part.share[d - 1][at[own]]
+            p = (ones + 0.5) / (zeros + ones + 1)
+            self.one.append(above + share * p)
+            self.above.append(above + share * stay * p)
+            self.share.append(share * (1 - stay))
+        return self
+
+    def scores(self, runs: np.ndarray) -> np.ndarray:
+        """log10 probability of each run's last byte after those before it."""
+        one = np.full((len(runs), 8), 0.5)
+        for d in range(DEPTH + 1):
+            choice, bit = choices(context(runs, d), runs & 255)
+            for part in (self.top, self):
+                if part:
+                    at, own = find(part.met[d], choice)
+                    one[own] = part.one[d][at[own]]
+        return np.log10(np.where(bit, one, 1 - one)).sum(axis=1)
+
+
+def run_scores(runs: DataFrame) -> DataFrame:
+    """``key, n, score`` of each run of bytes in ``runs`` (``key, n``), by the tree of all their counts."""
+    total, distinct = runs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    levels = []
     for depth in range(DEPTH + 1):
-        level = counts.groupBy(F.expr(f"shiftright(key, 8) & {(1 << 8 * depth) - 1}").alias("context"), F.expr("key & 255").alias("byte")).agg(F.sum("n").alias("n"))
-        if depth:
-            level = level.join(level.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * RARE).select("context"), "context")
-        out.append(level.select("context", "byte", "n").toArrow().to_pandas())
-    if not len(out[0]):  # nothing to learn from: all bytes alike
-        out[0] = pd.DataFrame({"context": [0], "byte": [0], "n": [0]})
-    return out
+        level = (runs.where("n > 0").groupBy(F.expr(f"shiftright(key, 8) & {(1 << 8 * depth) - 1}").alias("context"), F.expr("key & 255").alias("byte"))
+                 .agg(F.sum("n").alias("n")))
+        common = level.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * COMMON)
+        level = level.join(common, "context").select("context", "byte", "n").toArrow()
+        levels.append(tuple(c.to_numpy() for c in level.columns))
+    tops = [np.unique(contexts) for contexts, _, _ in levels]
+    groups = distinct // GROUP + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column("key").to_numpy()
+            depth = sum(find(tops[d], context(key, d))[1].astype(np.int64) for d in range(1, DEPTH + 1))
+            branch = np.where(depth < DEPTH, key >> 8 & (np.int64(1) << 8 * np.minimum(depth + 1, DEPTH)) - 1, key)
+            group = mix((branch * 8 + depth).view(np.uint64)) % np.uint64(groups)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(depth), pa.array(group.view(np.int64))], ["key", "n", "depth", "group"])
+
+    def branches(group: pa.Table, top: ContextTree | None = None) -> ContextTree:
+        key, n, depth = (group.column(c).to_numpy() for c in ("key", "n", "depth"))
+        own = [(depth < d) & (n > 0) for d in range(DEPTH + 1)]
+        return ContextTree([(context(key[o], d), key[o] & 255, n[o]) for d, o in enumerate(own)], top=top)
+
+    def passed(group: pa.Table) -> pa.Table:
+        depth, choice, value = zip(*branches(group).passed)
+        return pa.table({"depth": np.repeat(depth, [len(c) for c in choice]), "choice": np.concatenate(choice), "value": np.concatenate(value)})
+
+    dealt = runs.select("key", "n").mapInArrow(deal, "key long, n long, depth long, group long")
+    below = (dealt.where(f"n > 0 AND depth < {DEPTH}").groupBy("group").applyInArrow(lambda group: passed(group), "depth long, choice long, value double")
+             .groupBy("depth", "choice").agg(F.sum("value").alias("value")).toArrow())
+    below = [below.filter(pc.equal(below.column("depth"), d)) for d in range(DEPTH + 1)]
+    top = ContextTree(levels, [(b.column("choice").to_numpy(), b.column("value").to_numpy()) for b in below]).spread()
+
+    def score(group: pa.Table) -> pa.Table:
+        key = group.column("key").to_numpy()
+        return pa.table({"key": key, "n": group.column("n"), "score": branches(group, top).spread().scores(key)})
+
+    return dealt.groupBy("group").applyInArrow(lambda group: score(group), "key long, n long, score double")
+
+
+class Lookup:
+    """Values of the frequent among many keys."""
+
+    def __init__(self, frame: DataFrame):
+        """``frame``: ``key, value``."""
+        table = frame.select("key", "value").toArrow()
+        key = table.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        self.key, self.value = key[order], table.column("value").to_numpy()[order]
+
+    def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is among them, and its value or 0."""
+        at, same = find(self.key, keys)
+        return same, np.where(same, self.value[at], 0) if len(self.key) else np.zeros(len(keys))
 
 
 def scored(docs: DataFrame, training: F.Column) -> DataFrame:
@@ -203,55 +237,48 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
     ``doc_id``; ``n_tokens``, words and one end; ``n_known``, those that training
     texts have; ``train_tokens``; ``base_score``, log10 probability by the word model;
     ``score``, by the context tree, of all bytes and the end, with A-Z as a-z;
-    ``bits_per_byte``.  A null text is empty.
+    ``bits_per_byte``.  A null text is empty.  Without training texts all bytes are alike.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                         F.xxhash64("doc_id", "text").alias("row"), F.coalesce(training, F.lit(False)).alias("train"))
-    counts = saved(texts.where("train").select("text").mapInArrow(_count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    counts = saved(texts.select("text", "train").mapInArrow(_count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")))
     n_texts = texts.where("train").count()
-    words = counts.where("kind = 0").select("key", "n")
+    words = counts.where("kind = 0").select("key", "n", F.log10(F.col("n") + 1).alias("value"))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + n_texts, distinct + (n_texts > 0)
-    frequent = words.where(F.col("n") >= max(1, total * FREQUENT)).toArrow().to_pandas()
-    known = frequent.key.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    known, log_count = known[order], np.log10(frequent.n.to_numpy(float)[order] + 1)
-    tree = ContextTree(levels(counts.where("kind = 1")))
-
-    def common(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(known):
-            return np.zeros(len(own), bool), np.zeros(len(own))
-        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-        same = known[at] == own
-        return same, np.where(same, log_count[at], 0)
+    runs = saved(run_scores(counts.where("kind = 1").select("key", "n"))).withColumnRenamed("score", "value")
+    n_runs = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = Lookup(words.where(F.col("n") >= total * FREQUENT["word"])), Lookup(runs.where(F.col("n") >= max(1, n_runs * FREQUENT["run"])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
             data, offsets = text_buffer(part.column("text"))
             own, at = hash_words(data, offsets, SPACED)
-            same, value = (np.r_[0, np.cumsum(x)] for x in common(own))
+            same, value = (np.r_[0, np.cumsum(x)] for x in common[0](own))
             codes, first = grams(data, offsets)
-            by_byte = tree.scores(codes)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("row"), pa.array(np.diff(at) + 1), pa.array(np.diff(same[at])), pa.array(np.diff(value[at])),
-                pa.array(np.add.reduceat(by_byte, first, dtype=np.float64)), pa.array(np.diff(offsets) + 1)], ["doc_id", "row", "n_tokens", "known", "common", "score", "bytes"])
+                pa.array(np.add.reduceat(common[1](codes)[1], first)), pa.array(np.diff(offsets) + 1)], ["doc_id", "row", "n_tokens", "known", "common", "score", "bytes"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
-            own, at = hash_words(*text_buffer(part.column("text")), SPACED)
-            left = ~common(own)[0]
-            rows = np.repeat(part.column("row").to_numpy(), np.diff(at))
-            yield pa.RecordBatch.from_arrays([pa.array(rows[left]), pa.array(own[left].view(np.int64))], ["row", "key"])
-
-    # Rows equal in id and text are scored alike, so their rare words are looked up once for all.
-    found = (texts.select("text", "row").mapInArrow(rare, "row long, key long").join(words, "key")
-             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("extra")))
+            data, offsets = text_buffer(part.column("text"))
+            for kind in (0, 1):
+                own, at = grams(data, offsets) if kind else hash_words(data, offsets, SPACED)
+                left = np.flatnonzero(~common[kind](own)[0])
+                rows = part.column("row").to_numpy()[np.searchsorted(at[:part.num_rows], left, "right") - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.full(len(left), kind, np.int32)), pa.array(own[left].view(np.int64))], ["row", "kind", "key"])
+
+    # Rows equal in id and text are scored alike, so what is rare in them is looked up once for all.
+    values = words.select(F.lit(0).alias("kind"), "key", "value").union(runs.select(F.lit(1), "key", "value"))
+    found = (texts.select("text", "row").mapInArrow(rare, "row long, kind int, key long").join(values, ["kind", "key"])
+             .groupBy("row").agg(F.count_if(F.expr("kind = 0")).alias("more"), *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("value"))), F.lit(0.0)).alias(c) for k, c in enumerate(("words", "runs")))))
     copies = texts.groupBy("row").agg(F.count("*").alias("copies"))
-    found = found.join(copies, "row").select("row", (F.col("more") / F.col("copies")).cast("long").alias("more"), (F.col("extra") / F.col("copies")).alias("extra"))
+    found = found.join(copies, "row").select("row", *((F.col(c) / F.col("copies")).alias(c) for c in ("more", "words", "runs")))
     return (texts.select("doc_id", "text", "row").mapInArrow(score, "doc_id long, row long, n_tokens long, known long, common double, score double, bytes long")
-            .join(found, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0)) + int(n_texts > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("common") + F.coalesce("extra", F.lit(0.0)) + float(np.log10(n_texts + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+            .join(found, "row", "left").na.fill(0, ["more", "words", "runs"]).withColumn("score", F.col("score") + F.col("runs"))
+            .select("doc_id", "n_tokens", (F.col("known") + F.col("more").cast("long") + int(n_texts > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                    (F.col("common") + F.col("words") + float(np.log10(n_texts + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
                     "score", (-F.col("score") / F.col("bytes") * float(np.log2(10))).alias("bits_per_byte")))
 
 
