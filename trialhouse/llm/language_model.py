@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ DEPTH = 5
 COMMON = 1 / 4096  # so the top of the tree has at most 4096 contexts of each length
 FREQUENT = {"word": 1 / 131072, "run": 1 / 4194304}  # what has this share of all is looked up in the tasks
 GROUP = 200_000  # runs of bytes worked on at a time
+SUMS = ["bytes", "words", "known", "word_score", "run_score"]
 END = 255  # no UTF-8 text holds this byte: it stands before and after each
 LOWER = np.array([lower(b) for b in range(256)], np.uint8)
 
@@ -221,14 +223,12 @@ class Lookup:
     def __init__(self, frame: DataFrame):
         """``frame``: ``key, value``."""
         table = frame.select("key", "value").toArrow()
-        key = table.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(key)
-        self.key, self.value = key[order], table.column("value").to_numpy()[order]
+        self.key, self.value = pd.Index(table.column("key").to_numpy()), np.append(table.column("value").to_numpy(), 0.0)
 
     def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is among them, and its value or 0."""
-        at, same = find(self.key, keys)
-        return same, np.where(same, self.value[at], 0) if len(self.key) else np.zeros(len(keys))
+        at = self.key.get_indexer(keys.view(np.int64))
+        return at >= 0, self.value[at]
 
 
 def scored(docs: DataFrame, training: F.Column) -> DataFrame:
@@ -251,34 +251,34 @@ def scored(docs: DataFrame, training: F.Column) -> DataFrame:
     common = Lookup(words.where(F.col("n") >= total * FREQUENT["word"])), Lookup(runs.where(F.col("n") >= max(1, n_runs * FREQUENT["run"])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What is rare in each text (kinds 0 and 1), and one row (kind 2) with the sums over the rest."""
         for part in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
             data, offsets = text_buffer(part.column("text"))
-            own, at = hash_words(data, offsets, SPACED)
-            same, value = (np.r_[0, np.cumsum(x)] for x in common[0](own))
-            codes, first = grams(data, offsets)
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), part.column("row"), pa.array(np.diff(at) + 1), pa.array(np.diff(same[at])), pa.array(np.diff(value[at])),
-                pa.array(np.add.reduceat(common[1](codes)[1], first)), pa.array(np.diff(offsets) + 1)], ["doc_id", "row", "n_tokens", "known", "common", "score", "bytes"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
-            data, offsets = text_buffer(part.column("text"))
+            row, sums = part.column("row").to_numpy(), [np.diff(offsets) + 1.0]
             for kind in (0, 1):
                 own, at = grams(data, offsets) if kind else hash_words(data, offsets, SPACED)
-                left = np.flatnonzero(~common[kind](own)[0])
-                rows = part.column("row").to_numpy()[np.searchsorted(at[:part.num_rows], left, "right") - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.full(len(left), kind, np.int32)), pa.array(own[left].view(np.int64))], ["row", "kind", "key"])
-
-    # Rows equal in id and text are scored alike, so what is rare in them is looked up once for all.
+                at = np.r_[at[:part.num_rows], len(own)]
+                same, value = common[kind](own)
+                sums += [np.diff(x) for x in (at, *(np.r_[0, np.cumsum(x)][at] for x in (same, value)))]
+                left = np.flatnonzero(~same)
+                yield record(row[np.searchsorted(at, left, "right") - 1], kind, own[left].view(np.int64), None)
+            yield record(row, 2, row, np.stack([sums[k] for k in (0, 1, 2, 3, 6)], axis=1))
+
+    def record(row: np.ndarray, kind: int, key: np.ndarray, sums: np.ndarray | None) -> pa.RecordBatch:
+        columns = [pa.nulls(len(row), pa.float64())] * len(SUMS) if sums is None else [pa.array(c) for c in sums.T]
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.full(len(row), kind, np.int32)), pa.array(key), *columns], ["row", "kind", "key", *SUMS])
+
+    # Rows equal in id and text have one sum, which their number divides.
     values = words.select(F.lit(0).alias("kind"), "key", "value").union(runs.select(F.lit(1), "key", "value"))
-    found = (texts.select("text", "row").mapInArrow(rare, "row long, kind int, key long").join(values, ["kind", "key"])
-             .groupBy("row").agg(F.count_if(F.expr("kind = 0")).alias("more"), *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("value"))), F.lit(0.0)).alias(c) for k, c in enumerate(("words", "runs")))))
-    copies = texts.groupBy("row").agg(F.count("*").alias("copies"))
-    found = found.join(copies, "row").select("row", *((F.col(c) / F.col("copies")).alias(c) for c in ("more", "words", "runs")))
-    return (texts.select("doc_id", "text", "row").mapInArrow(score, "doc_id long, row long, n_tokens long, known long, common double, score double, bytes long")
-            .join(found, "row", "left").na.fill(0, ["more", "words", "runs"]).withColumn("score", F.col("score") + F.col("runs"))
-            .select("doc_id", "n_tokens", (F.col("known") + F.col("more").cast("long") + int(n_texts > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("common") + F.col("words") + float(np.log10(n_texts + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+    by_row = (texts.select("text", "row").mapInArrow(score, "row long, kind int, key long, " + ", ".join(f"{c} double" for c in SUMS))
+              .join(values, ["kind", "key"], "left").groupBy("row")
+              .agg(F.count_if(F.expr("kind = 2")).alias("copies"), F.count_if(F.expr("kind = 0 AND value IS NOT NULL")).alias("more"),
+                   *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("value"))), F.lit(0.0)).alias(c) for k, c in enumerate(("rare_words", "rare_runs"))),
+                   *(F.sum(c).alias(c) for c in SUMS)))
+    by_row = by_row.select("row", *((F.col(c) / F.col("copies")).alias(c) for c in ("more", "rare_words", "rare_runs", *SUMS)))
+    return (texts.select("doc_id", "row").join(by_row, "row").withColumn("n_tokens", F.col("words").cast("long") + 1).withColumn("score", F.col("run_score") + F.col("rare_runs"))
+            .select("doc_id", "n_tokens", (F.col("known") + F.col("more") + int(n_texts > 0)).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                    (F.col("word_score") + F.col("rare_words") + float(np.log10(n_texts + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
                     "score", (-F.col("score") / F.col("bytes") * float(np.log2(10))).alias("bits_per_byte")))
 
 
