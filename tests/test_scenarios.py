@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.operators import incremental, validate
 from trialhouse.plans import changes, loads, marts, reports
+from trialhouse.sources.extract import file_reader
 from trialhouse.sources.lakehouse import Lakehouse
 from trialhouse.spec import CONTROL_SCHEMA, SPECS
 
@@ -162,3 +163,17 @@ def test_only_changed_rows_are_merged_from_whole_landings(spark):
     spark.createDataFrame([(1, *patient(4, T0))], SPECS["patients"].landing_schema).drop("bmi").write.parquet(f"{folder}/patient_batches.parquet")
     with pytest.raises(loads.SchemaDriftError, match="bmi"):
         changes.upsert_changed_only_job(spark, folder)
+
+
+def test_every_declared_source_table_is_ingested_once_its_extract_is_there(spark):
+    folder = Lakehouse.fresh(spark, "more-sources").root
+    rows = [(k, 3, 7, T0, 120, 80, 60, None, 14, None, None, None, T0) for k in (1, 2)]
+    spark.createDataFrame(rows, SPECS["vital_signs"].schema).write.parquet(f"{folder}/vital_signs.parquet")
+    control = spark.createDataFrame(
+        [(t, "id", "incremental", "created_at", None, True) for t in ("imaging_results", "medications", "vital_signs")], CONTROL_SCHEMA)
+    lake, read = Lakehouse.fresh(spark, "more-sources-lake"), file_reader(spark, folder)
+    assert {r["table_name"]: r["rows_landed"] for r in loads.ingest(lake, control, read).collect()} == {
+        "imaging_results": None, "medications": None, "vital_signs": 2}
+    for missing in ("imaging_results", "medications"):  # not declared; declared, but without an extract
+        with pytest.raises(LookupError, match=missing):
+            read(missing)

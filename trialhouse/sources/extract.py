@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.conform import conform_types
 from ..spec import TableSpec
+from .files import read_extract
 
 
 @dataclass(frozen=True)
@@ -98,11 +100,19 @@ def jdbc_reader(spark: SparkSession, source: JdbcSource, parts: int = 8):
 
 
 def file_reader(spark: SparkSession, source_dir: str):
-    """A ``table -> DataFrame`` reader over a folder of Parquet extracts."""
-    from ..spec import EXTRACT_TABLES, SPECS
+    """A ``table -> DataFrame`` reader over a folder of Parquet extracts.
+
+    It reads every source table with a declared schema whose extract is there;
+    any other raises ``LookupError``.
+    """
+    from ..spec import SPECS
 
     def read(table: str) -> DataFrame:
-        if table not in EXTRACT_TABLES:
-            raise LookupError(f"source table {table} is not supplied")
-        return spark.read.schema(SPECS[table].schema).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+        if table in SPECS:
+            try:
+                return read_extract(spark, source_dir, table)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        raise LookupError(f"source table {table} is not supplied")
     return read
