@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from trialhouse.plans import changes, checks, followup, loads, publish, reports
+from trialhouse.plans import changes, checks, discrepancies, followup, loads, publish, release, reports, signals
 from trialhouse.streaming import jobs as streaming
 
 from .conftest import assert_same_rows, duck_for
@@ -38,6 +38,11 @@ CASES = {
                                   reports.ENROLLMENTS_BY_SITE_MONTH_SQL.format(mart="SELECT * FROM patient_study_summary")),
     "study_retention_curve": (followup.study_retention_curve_job, followup.STUDY_RETENTION_CURVE_SQL),
     "treatment_emergent_adverse_events": (followup.treatment_emergent_adverse_events_job, followup.TREATMENT_EMERGENT_ADVERSE_EVENTS_SQL),
+    "export_study_packages": (release.export_study_packages_job, release.EXPORT_STUDY_PACKAGES_SQL),
+    "anonymous_patient_release": (release.anonymous_patient_release_job, release.ANONYMOUS_PATIENT_RELEASE_SQL),
+    "discrepancy_log": (discrepancies.discrepancy_log_job, discrepancies.DISCREPANCY_LOG_SQL),
+    "arm_safety_signals": (signals.arm_safety_signals_job, signals.ARM_SAFETY_SIGNALS_SQL),
+    "site_lab_monitoring": (signals.site_lab_monitoring_job, signals.SITE_LAB_MONITORING_SQL),
     "active_tables": (loads.active_tables_job, loads.ACTIVE_TABLES_SQL),
     "extract_changes": (loads.extract_changes_job, loads.EXTRACT_CHANGES_SQL),
     "lookback_extract": (loads.lookback_extract_job, loads.LOOKBACK_EXTRACT_SQL),
