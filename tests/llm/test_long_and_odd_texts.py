@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trialhouse.llm import decontaminate, language_model, packing, personal, secrets
+from trialhouse.llm.graph import components
 
 
 def prose(rng, n):
@@ -100,3 +101,23 @@ def test_the_pipeline_keeps_clean_texts_only(spark, folder):
     decode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)).decode
     ids = np.frombuffer(b"".join(packed[packed.doc_id == 402].sort_values("start").ids), "<u4")
     assert decode(ids[:-1].tolist()).endswith(" [SECRET]") and ids[-1] == 0
+
+
+def test_components_of_hubs_chains_and_loops(spark):
+    """A node with very many links, a long chain, rings, loops and repeated links, against plain union-find."""
+    rng = random.Random(6)
+    edges = [(5000, k) for k in range(1000, 4000)] + [(k, k + 1) for k in range(100, 160)] + [(7, 7), (9, 8), (8, 9), (9, 8)]
+    edges += [(rng.randrange(6000, 6300), rng.randrange(6000, 6300)) for _ in range(200)] + [(160, 5000)]
+    root = {}
+
+    def find(x):
+        while root.setdefault(x, x) != x:
+            x = root[x]
+        return x
+
+    for a, b in edges:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    got = [tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect()]
+    linked = {x for a, b in edges if a != b for x in (a, b)}
+    assert sorted(got) == sorted((x, find(x)) for x in linked)
