@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from trialhouse.plans import loads, nightly
+from pyspark.sql import functions as F
+
+from trialhouse.operators import upsert
+from trialhouse.operators.blocks import key_set
+from trialhouse.plans import loads, marts, nightly, publish
+from trialhouse.sources.files import read_extract
 from trialhouse.sources.lakehouse import Lakehouse
 
 from .conftest import assert_same_rows, duck_for
@@ -40,3 +45,43 @@ def test_three_nights_on_one_lake(spark, small_dir):
         for run, batches in ((1, "batch_id <= 4"), (3, "true")):
             want = con.execute(f"SELECT count(*) FROM (SELECT {key} FROM {table} UNION SELECT {key} FROM {landing} WHERE {batches})").fetchone()[0]
             assert got[run, table].rows_after == want
+
+
+def test_a_refreshed_mart_equals_a_full_rebuild(spark, small_dir):
+    """Landed rows reach marts through every lookup; the other rows are copied, not computed."""
+    lake = Lakehouse.fresh(spark, "refresh")
+    loads.full_refresh_silver(lake, loads.read_full_extracts(spark, small_dir, publish.MART_TABLES))
+    versions = {t: lake.current("silver", t) for t in publish.MART_TABLES}
+    publish.publish_marts(lake, {t: lake.read_version(e) for t, e in versions.items()}, versions=versions)
+    # Made-up changes: a patient's code, an enrollment's study and a visit's enrollment.
+    changes = {"patients": ("patient_id = 7", {"patient_code": F.lit("P-NEW")}), "enrollments": ("enrollment_id = 5", {"study_id": F.col("study_id") % 3 + 1}),
+               "clinical_visits": ("visit_id IN (11, 12)", {"enrollment_id": F.lit(9).cast("bigint")})}
+    landings = {t: read_extract(spark, small_dir, t).where(rows).withColumns(new).select(F.lit(1).cast("bigint").alias("batch_id"), "*")
+                for t, (rows, new) in changes.items()}
+    written = nightly.refresh_from_landings(Lakehouse(spark, lake.root), landings)
+    lake = Lakehouse(spark, lake.root)
+    silver = {t: lake.read_table("silver", t) for t in publish.MART_TABLES}
+    for mart in marts.MART_NAMES:
+        assert written["gold", mart] is not None and lake.current("gold", mart)["operation"] == "REFRESH"
+        assert not differs(lake.read_table("gold", mart), marts.build_mart(mart, silver)), mart
+        assert differs(lake.read_table("gold", mart), lake.read_version(lake.versions("gold", mart)[0])), mart
+
+
+def differs(a, b):
+    return a.exceptAll(b).count() + b.exceptAll(a).count()
+
+
+def test_a_change_outside_the_written_keys_is_still_counted(spark):
+    before = spark.range(2000).selectExpr("id", "id % 7 AS v")
+    after = before.selectExpr("id", "CASE WHEN id IN (3, 1500) THEN -1 ELSE v END AS v").union(spark.createDataFrame([(2000, 1)], before.schema))
+    for keys in ([3, 1500, 2000], [3], None):
+        written = keys and key_set(spark.createDataFrame([(k,) for k in keys], "id bigint"), "id")
+        assert tuple(nightly.table_changes(before, after, "id", written).first()) == (1, 0, 2, 2001)
+
+
+def test_a_merge_shuffles_only_the_new_rows(spark):
+    target, batch = spark.range(5000).selectExpr("id", "'old' AS v"), spark.createDataFrame([(5, "new"), (6000, "new")], "id bigint, v string")
+    merged = upsert.upsert(target.hint("merge"), batch.hint("merge"), "id")
+    assert merged.where("v = 'new'").count() == 2 and merged.count() == 5001
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from trialhouse.operators.blocks import key_set, mark_members
 from trialhouse.plans import loads
 from trialhouse.sources import lakehouse
 from trialhouse.sources.lakehouse import Lakehouse
@@ -50,3 +51,18 @@ def test_merges_by_range_equal_merges_of_the_whole_table(spark, small_dir, narro
     assert len(lake.current("silver", "enrollments")["parts"]) > 5
     assert_same_rows(spark.createDataFrame(report, loads.MERGE_REPORT_SCHEMA).selectExpr("batch_id", "rows_after", "target_before + inserted"), duck_for(small_dir),
                      f"SELECT batch_id, target_after, target_after FROM ({loads.RECONCILE_LOAD_SQL}) r WHERE table_name = 'enrollments'")
+
+
+def test_rows_written_by_many_tasks_are_all_counted(spark, narrow):
+    lake = Lakehouse.fresh(spark, "counted")
+    rows = spark.range(0, 100, 1, 8).withColumnRenamed("id", "patient_id")
+    entry = lake.write_table(rows, "silver", "numbers", "OVERWRITE", key="patient_id", gathered=True)
+    assert entry["rows_after"] == 100 and {p["rows"] for p in entry["parts"].values()} == {10}
+
+
+def test_keys_are_found_in_a_set(spark):
+    keys = [-70_000, -1, 0, 1, 511, 512, 513, 32_768, 32_769, 5_000_000_000]
+    held = key_set(spark.createDataFrame([(k,) for k in keys], "k bigint"), "k")
+    asked = spark.createDataFrame([(n,) for k in keys for n in (k - 1, k, k + 1)] + [(None,)], "k bigint")
+    got = {(r.k, r.held) for r in mark_members(asked, "k", held).collect()}
+    assert got == {(n, n in keys) for k in keys for n in (k - 1, k, k + 1)} | {(None, None)}

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 4096  # keys whose rows share one checksum
+PIECE = 512  # neighbouring keys in one row of a key set
+PIECES = 32_768 // PIECE
 
 
 def key_bitmaps(df: DataFrame, column: str) -> DataFrame:
@@ -19,6 +21,28 @@ def key_bitmaps(df: DataFrame, column: str) -> DataFrame:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("bits")))
 
 
+def key_set(keys: DataFrame, column: str) -> DataFrame:
+    """``piece, bits``: the whole numbers in ``column`` as a compact set, 64 bytes for 512 neighbours."""
+    parts = key_bitmaps(keys, column).select("block", "bits", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).alias("part"))
+    return (parts.select((F.col("block") * PIECES + F.col("part")).alias("piece"), F.expr(f"substring(bits, part * {PIECE // 8} + 1, {PIECE // 8})").alias("bits"))
+            .where(F.bitmap_count("bits") > 0))
+
+
+def mark_members(rows: DataFrame, column: str, keys: DataFrame, mark: str = "held") -> DataFrame:
+    """``rows`` with a boolean column: whether a :func:`key_set` holds ``column`` (NULL for NULL).
+
+    The set is sent to the tasks that read the rows (about 0.2 MB for a million dense
+    keys), so the rows, however many, are not shuffled.
+    """
+    place = f"bitmap_bit_position(`{column}`)"
+    byte = f"CAST(conv(hex(substring(_bits, {place} % {PIECE} DIV 8 + 1, 1)), 16, 10) AS INT)"
+    held = F.expr(f"CASE WHEN `{column}` IS NULL THEN NULL WHEN _bits IS NULL THEN false "
+                  f"ELSE shiftright({byte}, CAST({place} % 8 AS INT)) & 1 = 1 END")
+    sent = F.broadcast(keys.select(F.col("piece").alias("_piece"), F.col("bits").alias("_bits")))
+    at = F.expr(f"bitmap_bucket_number(`{column}`) * {PIECES} + {place} DIV {PIECE}")
+    return rows.join(sent, at == F.col("_piece"), "left").select(*[F.col(f"`{c}`") for c in rows.columns], held.alias(mark))
+
+
 def without_parent(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Values of ``child.column`` that ``parent.parent_column`` lacks, one row for each child row.
 

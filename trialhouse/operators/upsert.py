@@ -8,8 +8,8 @@ aggregation, not a window: ``max(struct(...))`` is combined map-side, so a key
 holding a third of a batch is reduced inside each task before the shuffle.
 
 :func:`upsert` replaces every matched row with all the batch's values, NULLs
-included, inserts new keys and deletes nothing: an anti-join of the target
-with the batch keys, plus the batch.  NULL keys never match (plain ``=``).
+included, inserts new keys and deletes nothing: the target's rows whose key is
+not in the batch, plus the batch.  NULL keys never match (plain ``=``).
 
 Applying batches 1..n in order ends, for every key, with its version from the
 last batch that holds it.  :func:`applied_versions` computes the version each
@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from .blocks import key_set, mark_members
+
 
 def _null_safe_differs(cols: Sequence[str], left: str, right: str) -> Column:
     """True when any of ``cols`` differs between two struct columns, NULL equal to NULL."""
@@ -55,10 +57,9 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row.
 
     ``batch`` must hold at most one row per key (see :func:`collapse_versions`)
-    and the same columns as ``target``.
+    and the same columns as ``target``.  Keys are whole numbers.  The target is not shuffled.
     """
-    keys = batch.select(key).where(F.col(key).isNotNull())
-    kept = target.join(keys, on=key, how="left_anti")
+    kept = mark_members(target, key, key_set(batch, key)).where("held IS NOT TRUE").drop("held")
     return kept.unionByName(batch.select(*target.columns))
 
 

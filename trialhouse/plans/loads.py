@@ -27,9 +27,11 @@ from pyspark.sql import types as T
 
 from ..functions.conform import AUDIT_COLUMNS, to_silver
 from ..operators import incremental, upsert, validate
+from ..operators.blocks import key_set, mark_members
 from ..sources.extract import file_reader, full_extract
 from ..sources.files import read_control, read_extract, read_landing, table_path
-from ..sources.lakehouse import KEYS_PER_RANGE, Lakehouse, key_range
+from ..sources import lakehouse
+from ..sources.lakehouse import KEYS_PER_RANGE, RANGE, Lakehouse, key_range
 from ..spec import EXTRACT_TABLES, FACT_LANDINGS, LANDINGS, SPECS
 from .silver import RUN_LOAD_TIME
 
@@ -58,6 +60,7 @@ MERGE_REPORT_SCHEMA = T.StructType([
 
 # Tables that later batches are merged into; they are kept in key ranges.
 MERGED_TABLES = {*LANDINGS.values(), *FACT_LANDINGS.values()}
+FEW_ROWS = 1_000_000  # tables up to this size are shuffled whole when written
 
 
 def read_full_extracts(spark: SparkSession, source_dir: str, tables=EXTRACT_TABLES) -> dict[str, DataFrame]:
@@ -86,14 +89,26 @@ def full_refresh_silver(lake: Lakehouse, extracts: dict[str, DataFrame], loaded_
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION '{lake.root}/_catalog/silver.db'")
 
     def one(name: str):
-        entry = lake.write_table(to_silver(extracts[name], name, loaded_at), "silver", name, "OVERWRITE",
-                                 key=SPECS[name].key if name in MERGED_TABLES else None)
+        key = SPECS[name].key if name in MERGED_TABLES else None
+        entry = lake.write_table(to_silver(extracts[name], name, loaded_at), "silver", name, "OVERWRITE", key=key,
+                                 gathered=key is not None and lies_in_ranges(extracts[name], key))
         return name, entry["rows_after"]
 
     rows = _parallel(one, sorted(extracts), parallel)
     return lake.spark.createDataFrame(rows, "table_name string, row_count bigint").orderBy("table_name")
 
 
+def lies_in_ranges(rows: DataFrame, key: str) -> bool:
+    """Whether the rows of a key range come from few tasks, as in an extract written in key order.
+
+    Looks at the key column only.  Rows in key order meet one range more with each task;
+    twice as many are let pass.  Small tables are better gathered into one file a range.
+    """
+    met = rows.groupBy(F.spark_partition_id().alias("task"), key_range(key, lakehouse.KEYS_PER_RANGE).alias("range")).agg(F.count(F.lit(1)).alias("rows"))
+    r = met.agg(F.count(F.lit(1)).alias("files"), F.count_distinct("task").alias("tasks"), F.count_distinct("range").alias("ranges"), F.sum("rows").alias("rows")).first()
+    return (r["rows"] or 0) > FEW_ROWS and r["files"] <= 2 * (r["tasks"] + r["ranges"])
+
+
 def full_refresh_silver_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bootstrap Silver from full extracts of the nine source tables; rows written per table."""
     lake = Lakehouse.fresh(spark, "full-refresh")
@@ -311,7 +326,7 @@ def batch_stats(lake: Lakehouse, table: str, landing: DataFrame) -> dict[int, di
     keys = landing.groupBy(key, "batch_id").agg(F.count(F.lit(1)).alias("rows"))
     keys = keys.withColumn("first", F.col("batch_id") == F.min("batch_id").over(Window.partitionBy(key)))
     if current:
-        held = lake.read_table("silver", table).select(key).join(landing.select(key), key, "left_semi").distinct()
+        held = mark_members(lake.read_table("silver", table).select(key), key, key_set(landing, key)).where("held").select(key).distinct()
         keys = keys.join(held.withColumn("held", F.lit(True)), key, "left")
     else:
         keys = keys.withColumn("held", F.lit(None).cast("boolean"))
@@ -377,11 +392,17 @@ def merge_batch(lake: Lakehouse, table: str, batch: DataFrame, batch_id: int, st
 
 
 def upsert_into(lake: Lakehouse, table: str, rows: DataFrame, ranges, entry: dict) -> dict:
-    """Upsert conformed rows, one per key, into the key ranges that they touch; returns the history entry."""
-    key = SPECS[table].key
-    if not lake.current("silver", table):
+    """Upsert conformed rows, one per key, into the key ranges that they touch; returns the history entry.
+
+    Only the new rows are shuffled, to gather those of a range; the table's lie in ranges already.
+    A small table is shuffled too, which leaves one file a range.
+    """
+    key, current = SPECS[table].key, lake.current("silver", table)
+    if not current:
         return lake.write_table(rows, "silver", table, "MERGE", key=key, **entry)
-    return lake.rewrite_ranges("silver", table, "MERGE", key, ranges, lambda target: upsert.upsert(target, rows, key), **entry)
+    gathered = rows.withColumn(RANGE, key_range(key, current["range_width"] or KEYS_PER_RANGE)).hint("rebalance", RANGE)
+    return lake.rewrite_ranges("silver", table, "MERGE", key, ranges, lambda target: upsert.upsert(target, gathered, key),
+                               gathered=current["rows_after"] > FEW_ROWS, **entry)
 
 
 def merge_pending_one_pass(lake: Lakehouse, table: str, landing: DataFrame, loaded_at=RUN_LOAD_TIME) -> dict | None:

@@ -22,15 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.conform import AUDIT_COLUMNS
+from ..operators.blocks import key_set, mark_members
 from ..sources.files import read_control, read_extract
 from ..sources.lakehouse import Lakehouse
 from ..spec import EXTRACT_TABLES, FACT_LANDINGS, LANDINGS, SPECS
 from . import marts, reports
 from .loads import (
-    _file_reader, current_control, full_refresh_silver, ingest, land_new_batches, landing_to_merge, read_full_extracts,
+    _file_reader, _parallel, current_control, full_refresh_silver, ingest, land_new_batches, landing_to_merge, read_full_extracts,
     resume_load,
 )
-from .publish import MART_INPUTS, MART_TABLES, publish_mart, publish_marts
+from .publish import MART_INPUTS, MART_TABLES, mart_basis, publish_mart, publish_marts, refresh_mart
 
 REPORTS = {
     "enrollment_status_by_study": ("patient_study_summary", reports.enrollment_status_by_study),
@@ -74,33 +75,101 @@ def nightly_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return nightly_refresh(Lakehouse.fresh(spark, "nightly"), source_dir)
 
 
-def refresh_from_landings(lake: Lakehouse, landings: dict[str, DataFrame], as_of=marts.RUN_DATE) -> set[str]:
-    """Land and merge the batches that are new to the lake, and rebuild the marts they reach.
+def refresh_from_landings(lake: Lakehouse, landings: dict[str, DataFrame], as_of=marts.RUN_DATE) -> dict[tuple, DataFrame | None]:
+    """Land and merge the batches that are new to the lake, and refresh the marts they reach.
 
     ``landings`` maps a Silver table to its landing.  A table without new
-    batches is not written, nor is a mart none of whose tables changed.
-    Returns the tables that were written.
+    batches is not written, nor is a mart none of whose tables changed.  Of a mart that
+    was up to date before, only rows that the batches reach are computed anew; any other
+    is rebuilt whole.  Returns the ``(layer, table)`` written, each with the set of keys
+    whose rows are new (None: all).
+    """
+    before = {t: lake.current("silver", t) for t in MART_TABLES}
+
+    def merge(table: str) -> DataFrame | None:
+        land_new_batches(lake, landings[table], table)
+        if not resume_load(lake, table, one_pass=True):
+            return None
+        merged = lake.read_landings(table, SPECS[table].schema).where(F.col("batch_id").isin(lake.current("silver", table)["batch_ids"]))
+        return key_set(merged, SPECS[table].key).persist()
+
+    landed = {t: keys for t, keys in zip(landings, _parallel(merge, list(landings))) if keys is not None}
+    after = {t: lake.current("silver", t) for t in MART_TABLES}
+    silver = {t: lake.read_version(e) for t, e in after.items()}
+    written = {("silver", t): keys for t, keys in landed.items()}
+    stale = stale_facts({t: before[t] and lake.read_version(before[t]) for t in landed}, silver, landed) if landed else {}
+
+    def refresh(mart: str) -> None:
+        inputs, basis = MART_INPUTS[mart], mart_basis(mart, after, as_of)
+        built_from = (lake.current("gold", mart) or {}).get("basis")
+        if built_from == basis or not built_from and not landed.keys() & set(inputs):
+            return
+        if all(before[t] for t in inputs) and built_from == mart_basis(mart, before, as_of):
+            written["gold", mart] = stale[marts.MART_FACT[mart]]
+            refresh_mart(lake, mart, silver, written["gold", mart], as_of, basis)
+        else:
+            written["gold", mart] = None
+            publish_mart(lake, mart, silver, as_of, basis)
+
+    _parallel(refresh, list(MART_INPUTS))
+    return written
+
+
+def stale_facts(before: dict[str, DataFrame | None], after: dict[str, DataFrame], landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each table the keys (a key set) whose mart rows may differ after a merge.
+
+    These are the landed keys, and the rows whose lookups lead to a new row or to one with
+    other values in the columns that marts read.  ``landed`` holds the landed keys of each table merged.
+    """
+    stale, moved = {}, {}
+    for table, parents in marts.LOOKUPS.items():
+        key, rows = SPECS[table].key, after[table]
+        follow = [(column, moved[parent]) for column, parent in parents.items() if parent in moved]
+        reached = rows.select(key, *(c for c, _ in follow))
+        for i, (column, keys) in enumerate(follow):
+            reached = mark_members(reached, column, keys, f"held{i}")
+        reached = reached.where(" OR ".join(f"held{i}" for i in range(len(follow))) or "false").select(key)
+        new = reached.limit(0)
+        if table in landed:
+            new = mark_members(rows, key, landed[table]).where("held").select(key)
+        stale[table] = key_set(reached.union(new), key).persist()
+        if table in marts.LOOKED_UP:
+            if table in landed and before[table] is not None:
+                new = changed_keys(before[table], rows, key, marts.LOOKED_UP[table], landed[table])
+            moved[table] = key_set(reached.union(new), key).persist()
+    return stale
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str, columns, among: DataFrame) -> DataFrame:
+    """Keys in the key set ``among`` that are new or hold other values in ``columns``."""
+    old, new = (mark_members(df.select(key, *columns), key, among).where("held").select(key, F.struct(*columns).alias(name))
+                for df, name in ((before, "old"), (after, "new")))
+    return new.join(old, key, "left").where("NOT new <=> old").select(key)
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str, written: DataFrame | None = None) -> DataFrame:
+    """One row: keys added, removed and changed between two versions of a table, and its rows now.
+
+    With ``written``, the set of keys whose rows a run wrote, only those rows are matched
+    by key.  All others are compared by their number and two 64-bit checksums, which needs no
+    shuffle; should these differ, every row is matched.
     """
-    changed = set()
-    for table, landing in landings.items():
-        land_new_batches(lake, landing, table)
-        if resume_load(lake, table, one_pass=True):
-            changed.add(table)
-    for mart, inputs in MART_INPUTS.items():
-        if changed.intersection(inputs):
-            publish_mart(lake, mart, {t: lake.read_table("silver", t) for t in inputs}, as_of)
-    return changed
-
-
-def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """One row: keys added, removed and changed between two versions of a table, and its rows now."""
     values = [c for c in after.columns if c != key and c not in AUDIT_COLUMNS]
+    others = 0
+    if written is not None:
+        old, new = (mark_members(df, key, written) for df in (before, after))
+        hashes = [F.bit_xor(F.xxhash64(F.lit(k), *(F.struct(F.col(c).isNull(), F.col(c)) for c in (key, *values)))).alias(f"h{k}") for k in (1, 2)]
+        a, b = (old.where("NOT held").agg(F.count(F.lit(1)).alias("rows"), *hashes)
+                .union(new.where("NOT held").agg(F.count(F.lit(1)).alias("rows"), *hashes)).collect())
+        if a == b:
+            others = b["rows"]
+            before, after = (df.where("held IS NOT FALSE") for df in (old, new))
     both = (before.select(key, F.struct(*values).alias("old"))
             .join(after.select(key, F.struct(*values).alias("new")), key, "full"))
     old, new = F.col("old"), F.col("new")
     return both.agg(F.count_if(old.isNull()).alias("rows_added"), F.count_if(new.isNull()).alias("rows_removed"),
                     F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("rows_changed"),
-                    F.count_if(new.isNotNull()).alias("rows_after"))
+                    (F.count_if(new.isNotNull()) + F.lit(others)).alias("rows_after"))
 
 
 def consecutive_nightly_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,20 +180,22 @@ def consecutive_nightly_runs_job(spark: SparkSession, source_dir: str) -> DataFr
     root = Lakehouse.fresh(spark, "nights").root
     lake = Lakehouse(spark, root)
     full_refresh_silver(lake, read_full_extracts(spark, source_dir, MART_TABLES))
-    publish_marts(lake, {t: lake.read_table("silver", t) for t in MART_TABLES})
+    publish_marts(lake, {t: lake.read_table("silver", t) for t in MART_TABLES}, versions={t: lake.current("silver", t) for t in MART_TABLES})
     landings = {table: landing_to_merge(spark, source_dir, name) for name, table in (LANDINGS | FACT_LANDINGS).items()}
     watched = [("silver", t, SPECS[t].key) for t in landings] + [("gold", m, marts.MART_GRAIN[m]) for m in marts.MART_NAMES]
     counts = []
     for run, arrived in ((1, "batch_id <= 4"), (2, "batch_id <= 4"), (3, "true")):
         lake = Lakehouse(spark, root)
         before = {(layer, t): (lake.current(layer, t)["version"], lake.read_table(layer, t)) for layer, t, _ in watched}
-        refresh_from_landings(lake, {t: df.where(arrived) for t, df in landings.items()})
-        for layer, t, key in watched:
+        written = refresh_from_landings(lake, {t: df.where(arrived) for t, df in landings.items()})
+
+        def changes(item: tuple) -> tuple:
+            layer, t, key = item
             (version, old), now = before[layer, t], lake.current(layer, t)
             if now["version"] == version:
-                same = (0, 0, 0, now["rows_after"])
-            else:
-                same = tuple(table_changes(old, lake.read_table(layer, t), key).first())
-            counts.append((run, layer, t, *same))
+                return run, layer, t, 0, 0, 0, now["rows_after"]
+            return run, layer, t, *table_changes(old, lake.read_table(layer, t), key, written[layer, t]).first()
+
+        counts += _parallel(changes, watched)
     return spark.createDataFrame(counts, "run int, layer string, table_name string, rows_added bigint, "
                                          "rows_removed bigint, rows_changed bigint, rows_after bigint")

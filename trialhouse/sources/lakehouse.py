@@ -45,10 +45,11 @@ from ..session import file_sizes, move_folder, new_run_root, read_small_files, r
 
 # Keys in one range of a table that takes merges: some hundred MB of rows.
 KEYS_PER_RANGE = 1_000_000
-MOST_RANGES = 1_000_000
 RANGE = "key_range"
 # Rows are looked up by this column in every table; Bloom filters let such a search skip row groups.
 SEARCHED = "patient_id"
+# Files that a task may write at once; with more ranges than these it sorts its other rows first.
+OPEN_FILES = 16
 PARTS = T.MapType(T.StringType(), T.StructType([T.StructField("location", T.StringType()), T.StructField("rows", T.LongType())]))
 
 
@@ -80,6 +81,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("range_width", T.LongType(), True),
     T.StructField("parts", PARTS, True),
     T.StructField("expired", T.ArrayType(T.LongType()), True),
+    T.StructField("basis", T.MapType(T.StringType(), T.StringType()), True),
 ])
 
 
@@ -206,42 +208,50 @@ class Lakehouse:
                     batch_id: int | None = None, input_rows: int | None = None,
                     rows_after: int | None = None, register: bool = True,
                     batch_ids: list[int] | None = None, key: str | None = None,
-                    width: int | None = None, kept: dict | None = None) -> dict:
+                    width: int | None = None, kept: dict | None = None, gathered: bool = False,
+                    basis: dict[str, str] | None = None) -> dict:
         """Write ``df`` as the next version of ``layer.table`` and commit it.
 
         The data goes to a new folder; the history entry appended afterwards
         is the commit.  The rows written are counted while writing (an
-        observed metric, no second pass).  ``input_rows`` defaults to the rows
+        observed metric), those of key ranges from the files written.  ``input_rows`` defaults to the rows
         written (a full overwrite writes exactly its input).  Returns that entry.
 
         With a ``key`` the rows are kept in ranges of ``width`` keys; ``kept`` holds the
-        ranges of earlier versions that this one takes over as they are.
+        ranges of earlier versions that this one takes over as they are.  Rows already
+        ``gathered``, each range in few tasks, are written without a shuffle.  ``basis`` says
+        what a derived table was built from.
         """
         version = self._versions(layer, table)
         location = self.version_path(layer, table, version)
         self._made.add(location)
-        written = Observation(f"write_{layer}_{table}_{version}_{uuid.uuid4().hex[:6]}")
         schema, parts = df.schema, None
         if key:
             width = width or KEYS_PER_RANGE
-            # Few files a range, and large ranges split.  A histogram with a bin for each range holds exact counts.
-            ranged = df.withColumn(RANGE, key_range(key, width)).hint("rebalance", RANGE)
-            (ranged.observe(written, F.histogram_numeric(RANGE, F.lit(MOST_RANGES)).alias("ranges"))
-             .write.mode("errorifexists").partitionBy(RANGE)
+            # Few files a range, and large ranges split.
+            ranged = df.withColumn(RANGE, key_range(key, width))
+            if not gathered:
+                ranged = ranged.hint("rebalance", RANGE)
+            elif self.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0":
+                self.spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
+            (ranged.write.mode("errorifexists").partitionBy(RANGE).option("compression", "zstd")
              .option(f"parquet.bloom.filter.enabled#{SEARCHED}", "true").option("parquet.bloom.filter.adaptive.enabled", "true").parquet(location))
-            own = {str(int(r["x"])): {"location": f"{location}/{RANGE}={int(r['x'])}", "rows": int(r["y"])} for r in written.get["ranges"] or []}
+            # Rows are counted from the files' footers; no column is read.
+            counts = self.spark.read.schema(T.StructType([T.StructField(RANGE, T.LongType())])).parquet(location).groupBy(RANGE).count().collect()
+            own = {str(r[RANGE]): {"location": f"{location}/{RANGE}={r[RANGE]}", "rows": r["count"]} for r in sorted(counts)}
             parts = (kept or {}) | own
             rows_after = sum(p["rows"] for p in parts.values())
         else:
-            df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
-        if rows_after is None:
-            rows_after = int(written.get["rows"])
+            written = Observation(f"write_{layer}_{table}_{version}_{uuid.uuid4().hex[:6]}")
+            df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd").parquet(location)
+            if rows_after is None:
+                rows_after = int(written.get["rows"])
         if input_rows is None:
             input_rows = rows_after
         entry = dict(layer=layer, table_name=table, version=version, operation=operation,
                      batch_id=batch_id, input_rows=input_rows, rows_after=rows_after,
                      location=location, status="OK", batch_ids=batch_ids, schema_json=schema.json(),
-                     range_width=width if key else None, parts=parts)
+                     range_width=width if key else None, parts=parts, basis=basis)
         self._append_history(**entry)
         self._next_version[(layer, table)] = version + 1
         self._current[(layer, table)] = entry
@@ -259,7 +269,7 @@ class Lakehouse:
         """
         current = self.current(layer, table)
         if current.get("parts") is None:
-            return self.write_table(change(self.read_table(layer, table)), layer, table, operation, key=key, **entry)
+            return self.write_table(change(self.read_table(layer, table)), layer, table, operation, key=key, **entry | {"gathered": False})
         touched = {str(r) for r in ranges}
         kept = {r: p for r, p in current["parts"].items() if r not in touched}
         return self.write_table(change(self.read_version(current, ranges=touched)), layer, table, operation,
