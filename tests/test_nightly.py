@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from trialhouse.operators import upsert
 from trialhouse.operators.blocks import key_set
 from trialhouse.plans import loads, marts, nightly, publish
+from trialhouse.session import saved
 from trialhouse.sources.files import read_extract
 from trialhouse.sources.lakehouse import Lakehouse
 
@@ -59,6 +60,7 @@ def test_a_refreshed_mart_equals_a_full_rebuild(spark, small_dir):
     landings = {t: read_extract(spark, small_dir, t).where(rows).withColumns(new).select(F.lit(1).cast("bigint").alias("batch_id"), "*")
                 for t, (rows, new) in changes.items()}
     written = nightly.refresh_from_landings(Lakehouse(spark, lake.root), landings)
+    assert not any("FileScan" in keys._jdf.queryExecution().executedPlan().toString() for keys in written.values())  # computed once
     lake = Lakehouse(spark, lake.root)
     silver = {t: lake.read_table("silver", t) for t in publish.MART_TABLES}
     for mart in marts.MART_NAMES:
@@ -79,6 +81,25 @@ def test_a_change_outside_the_written_keys_is_still_counted(spark):
         assert tuple(nightly.table_changes(before, after, "id", written).first()) == (1, 0, 2, 2001)
 
 
+def test_changes_with_repeated_and_missing_keys(spark):
+    """A key's rows are compared pair by pair, and rows without a key match none, whichever rows were written."""
+    before = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "n"), (5, "e"), (5, "e")], "id bigint, v string")
+    after = spark.createDataFrame([(1, "a"), (1, "a"), (2, "z"), (4, "d"), (None, "n"), (5, "e"), (5, "e")], "id bigint, v string")
+    # Key 1: two of four pairs differ; key 2 changed; 4 and the row without a key are added, 3 and the other one removed.
+    assert tuple(nightly.table_changes(before, after, "id").first()) == (2, 2, 3, 11)
+    written = key_set(spark.createDataFrame([(k,) for k in (1, 2, 3, 4)], "id bigint"), "id")
+    assert tuple(nightly.table_changes(before, after, "id", written).first()) == (2, 2, 3, 9)
+    empty = before.limit(0)
+    assert tuple(nightly.table_changes(empty, empty, "id", written).first()) == (0, 0, 0, 0)
+
+
+def test_a_comparison_reads_each_version_once(spark, small_dir):
+    labs = read_extract(spark, small_dir, "lab_results")
+    written = saved(key_set(labs.where("lab_result_id < 100"), "lab_result_id"))
+    plan = nightly.compared(labs, labs.where("lab_result_id <> 7"), "lab_result_id", written)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("\n\n")[0].count("FileScan parquet") == 2
+
+
 def test_a_merge_shuffles_only_the_new_rows(spark):
     target, batch = spark.range(5000).selectExpr("id", "'old' AS v"), spark.createDataFrame([(5, "new"), (6000, "new")], "id bigint, v string")
     merged = upsert.upsert(target.hint("merge"), batch.hint("merge"), "id")

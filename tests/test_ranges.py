@@ -66,3 +66,10 @@ def test_keys_are_found_in_a_set(spark):
     asked = spark.createDataFrame([(n,) for k in keys for n in (k - 1, k, k + 1)] + [(None,)], "k bigint")
     got = {(r.k, r.held) for r in mark_members(asked, "k", held).collect()}
     assert got == {(n, n in keys) for k in keys for n in (k - 1, k, k + 1)} | {(None, None)}
+
+
+def test_versions_share_the_ranges_that_a_merge_left_alone():
+    kept, old, new = ({"location": f"lake/{v}", "rows": 3} for v in ("v0/0", "v0/1", "v1/1"))
+    versions = [{"parts": {"-1": kept, "0": kept, "1": p}} for p in (old, new)]
+    assert lakehouse.shared_ranges(*versions) == {"0": kept}
+    assert lakehouse.shared_ranges({"parts": None}, versions[1]) == {}

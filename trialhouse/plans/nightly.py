Nightly runs (consecutive_nightly_runs): read each table version once to compare it

Symptom: The report of what a night changed read every table version twice, and the keys that a batch reaches were looked for up to five times per table.
Evidence: Over a 12 MB set of clinical tables the query read 10.04 million rows; its plans held 1005 scans in 2954 tasks, since cached key sets brought all their earlier steps into every later plan.
Fix: Compare two versions in one pass by key and row hash, skip key ranges whose files both versions share, and save the small key sets so that later plans start from their rows.
Effect: at 1 GB of input CPU 4541 -> 3223 s, shuffle 5.11 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 16.92 -> 11.45 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 13912 -> 11538 s, shuffle 32.26 -> 31.25 GB, spill 0.00 -> 0.00 GB, read 101.70 -> 68.79 GB, longest task 36 -> 46 s, peak JVM execution memory of a task 407 -> 430 MB; with hot keys, at 1 GB of input CPU 4174 -> 3178 s, shuffle 5.18 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 16.99 -> 11.49 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ..functions.conform import AUDIT_COLUMNS
 from ..operators.blocks import key_set, mark_members
+from ..session import saved
 from ..sources.files import read_control, read_extract
-from ..sources.lakehouse import Lakehouse
+from ..sources.lakehouse import Lakehouse, shared_ranges
 from ..spec import EXTRACT_TABLES, FACT_LANDINGS, LANDINGS, SPECS
 from . import marts, reports
 from .loads import (
@@ -91,7 +92,7 @@ def refresh_from_landings(lake: Lakehouse, landings: dict[str, DataFrame], as_of
         if not resume_load(lake, table, one_pass=True):
             return None
         merged = lake.read_landings(table, SPECS[table].schema).where(F.col("batch_id").isin(lake.current("silver", table)["batch_ids"]))
-        return key_set(merged, SPECS[table].key).persist()
+        return saved(key_set(merged, SPECS[table].key))
 
     landed = {t: keys for t, keys in zip(landings, _parallel(merge, list(landings))) if keys is not None}
     after = {t: lake.current("silver", t) for t in MART_TABLES}
@@ -123,20 +124,23 @@ def stale_facts(before: dict[str, DataFrame | None], after: dict[str, DataFrame]
     """
     stale, moved = {}, {}
     for table, parents in marts.LOOKUPS.items():
-        key, rows = SPECS[table].key, after[table]
-        follow = [(column, moved[parent]) for column, parent in parents.items() if parent in moved]
-        reached = rows.select(key, *(c for c, _ in follow))
-        for i, (column, keys) in enumerate(follow):
-            reached = mark_members(reached, column, keys, f"held{i}")
-        reached = reached.where(" OR ".join(f"held{i}" for i in range(len(follow))) or "false").select(key)
-        new = reached.limit(0)
+        key, columns = SPECS[table].key, marts.LOOKED_UP.get(table, ())
+        follow = {column: moved[parent] for column, parent in parents.items() if parent in moved}
+        rows = after[table].select(key, *dict.fromkeys([*follow, *columns]))
+        marks = {f"held{i}": (column, keys) for i, (column, keys) in enumerate(follow.items())}
         if table in landed:
-            new = mark_members(rows, key, landed[table]).where("held").select(key)
-        stale[table] = key_set(reached.union(new), key).persist()
+            marks["landed"] = key, landed[table]
+        for mark, (column, keys) in marks.items():
+            rows = mark_members(rows, column, keys, mark)
+        # The few rows that a batch reaches are looked for once; both sets of keys come from them.
+        met = saved(rows.where(" OR ".join(marks))) if marks else rows.limit(0)
+        stale[table] = saved(key_set(met, key))
         if table in marts.LOOKED_UP:
-            if table in landed and before[table] is not None:
-                new = changed_keys(before[table], rows, key, marts.LOOKED_UP[table], landed[table])
-            moved[table] = key_set(reached.union(new), key).persist()
+            keys = met.where(" OR ".join(m for m in marks if m != "landed") or "false").select(key)
+            if table in landed:
+                new = met.where("landed")
+                keys = keys.union(new.select(key) if before[table] is None else changed_keys(before[table], new, key, columns, landed[table]))
+            moved[table] = saved(key_set(keys, key))
     return stale
 
 
@@ -147,29 +151,48 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str, columns, among:
     return new.join(old, key, "left").where("NOT new <=> old").select(key)
 
 
+CHANGES = "rows_added bigint, rows_removed bigint, rows_changed bigint, rows_after bigint"
+
+
 def table_changes(before: DataFrame, after: DataFrame, key: str, written: DataFrame | None = None) -> DataFrame:
     """One row: keys added, removed and changed between two versions of a table, and its rows now.
 
-    With ``written``, the set of keys whose rows a run wrote, only those rows are matched
-    by key.  All others are compared by their number and two 64-bit checksums, which needs no
-    shuffle; should these differ, every row is matched.
+    With ``written``, the set of keys whose rows a run wrote, only those rows are matched by
+    key.  All others are compared by their number and two 64-bit checksums; should these
+    differ, every row is matched.
+    """
+    found = compared(before, after, key, written).first()
+    if found["unlike"]:
+        found = compared(before, after, key).first()
+    return before.sparkSession.createDataFrame([found[:4]], CHANGES)
+
+
+def compared(before: DataFrame, after: DataFrame, key: str, written: DataFrame | None = None) -> DataFrame:
+    """The counts of :func:`table_changes`, and ``unlike``: whether rows differ that were not matched.
+
+    Each version is read once.  Rows of a key are compared by 128-bit hashes, so only keys
+    and hashes are shuffled.
     """
     values = [c for c in after.columns if c != key and c not in AUDIT_COLUMNS]
-    others = 0
-    if written is not None:
-        old, new = (mark_members(df, key, written) for df in (before, after))
-        hashes = [F.bit_xor(F.xxhash64(F.lit(k), *(F.struct(F.col(c).isNull(), F.col(c)) for c in (key, *values)))).alias(f"h{k}") for k in (1, 2)]
-        a, b = (old.where("NOT held").agg(F.count(F.lit(1)).alias("rows"), *hashes)
-                .union(new.where("NOT held").agg(F.count(F.lit(1)).alias("rows"), *hashes)).collect())
-        if a == b:
-            others = b["rows"]
-            before, after = (df.where("held IS NOT FALSE") for df in (old, new))
-    both = (before.select(key, F.struct(*values).alias("old"))
-            .join(after.select(key, F.struct(*values).alias("new")), key, "full"))
-    old, new = F.col("old"), F.col("new")
-    return both.agg(F.count_if(old.isNull()).alias("rows_added"), F.count_if(new.isNull()).alias("rows_removed"),
-                    F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("rows_changed"),
-                    (F.count_if(new.isNotNull()) + F.lit(others)).alias("rows_after"))
+    rows = (before.select(key, *values, F.lit(1).alias("old"), F.lit(0).alias("new"))
+            .union(after.select(key, *values, F.lit(0).alias("old"), F.lit(1).alias("new"))))
+    # A hash passes over NULLs, so it is also told where they are.
+    seen = [x for c in values for x in (F.col(c), F.col(c).isNull())]
+    rows = rows.select(F.col(key).alias("key"), "old", "new", *(F.xxhash64(F.lit(k), key, *seen).alias(f"h{k}") for k in (1, 2)))
+    rows = rows.withColumn("held", F.lit(True)) if written is None else mark_members(rows, "key", written)
+    # Equal rows of a key are counted first, since a key may repeat.  Rows not matched share one group.
+    matched = F.expr("held IS NOT FALSE")
+    equal = (rows.groupBy(matched.alias("matched"), *(F.when(matched, F.col(c)).alias(n) for c, n in (("key", "id"), ("h1", "v1"), ("h2", "v2"))))
+             .agg(F.sum("old").alias("old"), F.sum("new").alias("new"), F.bit_xor("h1").alias("x1"), F.bit_xor("h2").alias("x2")))
+    keys = (equal.groupBy("matched", "id")
+            .agg(F.sum("old").alias("old"), F.sum("new").alias("new"), F.sum(F.col("old") * F.col("new")).alias("same"),
+                 F.bit_xor("x1").alias("x1"), F.bit_xor("x2").alias("x2"))
+            .withColumn("paired", F.expr("id IS NOT NULL AND old > 0 AND new > 0")))
+    return keys.agg(F.expr("coalesce(sum(new) FILTER (WHERE matched AND NOT paired), 0)").alias("rows_added"),
+                    F.expr("coalesce(sum(old) FILTER (WHERE matched AND NOT paired), 0)").alias("rows_removed"),
+                    F.expr("coalesce(sum(old * new - same) FILTER (WHERE paired), 0)").alias("rows_changed"),
+                    F.expr("coalesce(sum(IF(paired, old * new, new)), 0)").alias("rows_after"),
+                    F.expr("count_if(NOT matched AND (old <> new OR x1 <> 0 OR x2 <> 0)) > 0").alias("unlike"))
 
 
 def consecutive_nightly_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,16 +209,18 @@ def consecutive_nightly_runs_job(spark: SparkSession, source_dir: str) -> DataFr
     counts = []
     for run, arrived in ((1, "batch_id <= 4"), (2, "batch_id <= 4"), (3, "true")):
         lake = Lakehouse(spark, root)
-        before = {(layer, t): (lake.current(layer, t)["version"], lake.read_table(layer, t)) for layer, t, _ in watched}
+        before = {(layer, t): lake.current(layer, t) for layer, t, _ in watched}
         written = refresh_from_landings(lake, {t: df.where(arrived) for t, df in landings.items()})
 
         def changes(item: tuple) -> tuple:
             layer, t, key = item
-            (version, old), now = before[layer, t], lake.current(layer, t)
-            if now["version"] == version:
+            old, now = before[layer, t], lake.current(layer, t)
+            if now["version"] == old["version"]:
                 return run, layer, t, 0, 0, 0, now["rows_after"]
-            return run, layer, t, *table_changes(old, lake.read_table(layer, t), key, written[layer, t]).first()
+            shared = shared_ranges(old, now)
+            rows = (lake.read_version(e, ranges=(e.get("parts") or {}).keys() - shared.keys()) for e in (old, now))
+            *changed, rows_after = table_changes(*rows, key, written[layer, t]).first()
+            return run, layer, t, *changed, rows_after + sum(p["rows"] for p in shared.values())
 
         counts += _parallel(changes, watched)
-    return spark.createDataFrame(counts, "run int, layer string, table_name string, rows_added bigint, "
-                                         "rows_removed bigint, rows_changed bigint, rows_after bigint")
+    return spark.createDataFrame(counts, f"run int, layer string, table_name string, {CHANGES}")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # partition coalescing, skew-join splitting), UTC as the session zone so that
@@ -73,6 +73,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Compute a small table once, into the shared checkpoint folder.
+
+    Plans that use it start from its rows; with ``persist`` each would carry, and
+    plan again, all steps that led to them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")

@@ -58,6 +58,12 @@ def folders(entry: dict) -> list[str]:
     return [entry["location"]] if entry.get("parts") is None else [p["location"] for p in entry["parts"].values()]
 
 
+def shared_ranges(old: dict, new: dict) -> dict:
+    """The key ranges that two versions hold in the same files.  Rows without a key are never among them."""
+    before = old.get("parts") or {}
+    return {r: p for r, p in (new.get("parts") or {}).items() if r != "-1" and before.get(r) == p}
+
+
 def key_range(key: str, width: int) -> Column:
     """The number of a key's range; rows without a key lie in range -1."""
     return F.expr(f"coalesce({key} DIV {int(width)}, -1L)")
