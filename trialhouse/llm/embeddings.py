Near-duplicate vectors (near_duplicate_vectors): bring vectors to their groups once, and look at near pairs only

Symptom: Linking near-duplicate vectors took 3275 CPU seconds per GB of input and shuffled about 100 times its input.
Evidence: Over 51,282 vectors, each of the 50 copies of a vector was shuffled twice, as doubles, with all its bucket numbers; two stages took 70% of the task time. The comparison then worked on whole matrices of a bucket to count the few near pairs in it.
Fix: Ids find their groups first and the vector joins them afterwards, in its own precision and with only the bucket numbers that are still needed. Links are counted from the near pairs, and equal vectors are found by their hashes first.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 396 -> 310 s, shuffle 4.48 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 140 -> 109 MB; at 6 GB of input CPU 2950 -> 1437 s, shuffle 47.43 -> 18.14 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 90 -> 38 s, peak JVM execution memory of a task 277 -> 371 MB; with hot keys, at 0.6 GB of input CPU 473 -> 383 s, shuffle 3.80 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 173 -> 111 MB.

@@ -18,12 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trialhouse.llm.graph import components, read, saved
 from trialhouse.llm.words import mix
 
 TABLES, PROJECTIONS, WIDTH = 50, 10, 2.0
 CHUNK = 2000
+PAIRS = 100_000  # near pairs that are looked at together, beyond those of one bucket
 LINK = 0.9
 
 
@@ -35,12 +37,11 @@ def projections(dimension: int) -> tuple[np.ndarray, np.ndarray]:
     return draw.standard_normal((dimension, TABLES * PROJECTIONS)), offsets
 
 
-def stacked(vectors: list) -> np.ndarray:
+def stacked(vectors: pa.ListArray) -> np.ndarray:
     """Unit rows in double precision, filled up with zeros to one length; unusable vectors are zero."""
-    rows = np.zeros((len(vectors), max([1, *(len(v) for v in vectors if v is not None)])))
-    for row, v in zip(rows, vectors):
-        if v is not None and len(v):
-            row[:len(v)] = v
+    lengths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(vectors), lengths.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
     rows[~np.isfinite(rows).all(axis=1)] = 0
     rows /= np.maximum(np.abs(rows).max(axis=1, keepdims=True), 1e-300)
     length = np.linalg.norm(rows, axis=1, keepdims=True)
@@ -50,7 +51,7 @@ def stacked(vectors: list) -> np.ndarray:
 def _sign(batches):
     for batch in batches:
         ids, values = batch.column("vec_id"), batch.column("embedding")
-        unit = stacked([v.values.to_numpy(zero_copy_only=False) if v.is_valid else None for v in values])
+        unit = stacked(values)
         usable = unit.any(axis=1)
         direction, offset = projections(unit.shape[1])
         steps = np.floor((unit @ direction + offset) / WIDTH).astype(np.int64).view(np.uint64).reshape(len(unit), TABLES, PROJECTIONS)
@@ -63,63 +64,81 @@ def _sign(batches):
 
 
 def _compare(group: pa.Table) -> pa.Table:
+    """Links of the vectors in some buckets of one table; ``met`` holds their buckets in the tables before it."""
     group = group.combine_chunks()
-    unit = stacked([v.values.to_numpy(zero_copy_only=False) for v in group.column("embedding")])
-    buckets = np.stack([v.values.to_numpy() for v in group.column("buckets")])
-    column = {c: group.column(c).to_numpy() for c in ("table", "bucket", "part", "left", "right", "rep", "copies")}
-    order = np.lexsort((column["bucket"], column["table"]))
-    name = np.stack([column["table"][order], column["bucket"][order]])
-    cut = np.flatnonzero(np.r_[True, (name[:, 1:] != name[:, :-1]).any(axis=0), True])
-    found = []
+    unit, met = stacked(group.column("embedding").chunk(0)), group.column("met").chunk(0).flatten().to_numpy().reshape(len(group), -1)
+    bucket, part, rep, copies = (group.column(c).to_numpy() for c in ("bucket", "part", "rep", "copies"))
+    order = np.argsort(bucket, kind="stable")
+    cut = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0, True])
+    above = np.triu(np.ones((np.diff(cut).max(),) * 2, bool), 1)
+    across = group.column("left")[0] != group.column("right")[0]  # two chunks: only pairs across
+    found, pairs, held = [], [], 0
     for a, b in zip(cut[:-1], cut[1:]):
-        if b - a < 2:
-            continue
         own = order[a:b]
-        near = unit[own] @ unit[own].T >= LINK
-        np.fill_diagonal(near, False)
-        if column["left"][own[0]] != column["right"][own[0]]:  # two chunks: only pairs across
-            near &= column["part"][own][:, None] != column["part"][own]
-        if not near.any():
-            continue
-        root = column["rep"][own]
-        while True:
-            least = np.minimum(root, np.where(near, root, np.iinfo(np.int64).max).min(axis=1))
-            if (least == root).all():
-                break
-            root = least
-        for earlier in range(column["table"][own[0]]):
-            met = buckets[own, earlier]
-            near &= met[:, None] != met
-        found.append((column["rep"][own], near @ column["copies"][own], root))
-    rep, links, root = map(np.concatenate, zip(*found)) if found else np.zeros((3, 0), np.int64)
+        if b - a > 1:
+            near = (unit[own] @ unit[own].T >= LINK) & above[:b - a, :b - a]
+            if across:
+                near &= part[own][:, None] != part[own]
+            pairs.append(own[np.array(near.nonzero())])
+            held += pairs[-1].shape[1]
+        if held > PAIRS or held and b == len(order):
+            found.append(_links(*np.concatenate(pairs, axis=1), met, rep, copies))
+            pairs, held = [], 0
+    rep, links, root = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
     return pa.table({"rep": rep, "links": links, "root": root})
 
 
+def _links(one: np.ndarray, other: np.ndarray, met: np.ndarray, rep: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """``rep, links, root`` of each vector in the pairs ``one, other``; a pair that has met before is not counted."""
+    linked, root = np.zeros(len(rep), bool), rep
+    linked[one] = linked[other] = True
+    while True:
+        least = root.copy()
+        np.minimum.at(least, one, root[other])
+        np.minimum.at(least, other, root[one])
+        if (least == root).all():
+            break
+        root = least
+    for earlier in met.T:
+        new = earlier[one] != earlier[other]
+        one, other = one[new], other[new]
+    links = np.zeros(len(rep), np.int64)
+    np.add.at(links, one, copies[other])
+    np.add.at(links, other, copies[one])
+    return np.stack([rep[linked], links[linked], root[linked]])
+
+
 def linked_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of each row of ``vectors`` (``vec_id, embedding``).
 
     Vectors that are null, empty or zero, or hold null or non-finite numbers, are
     linked with nothing.  A shorter vector is read as filled up with zeros.
     """
-    signed = saved(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(
-        _sign, "vec_id long, embedding array<double>, usable boolean, buckets array<int>"))
-    classes = saved(signed.where("usable AND vec_id IS NOT NULL").groupBy("embedding")
+    kind = "array<float>" if vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    signed = saved(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind)).mapInArrow(
+        _sign, f"vec_id long, embedding {kind}, usable boolean, buckets array<int>"))
+    # Sorting compares the short hashes; whole vectors only where these are equal.
+    signed = signed.withColumn("hash", F.xxhash64("embedding"))
+    classes = saved(signed.where("usable AND vec_id IS NOT NULL").groupBy("hash", "embedding")
                     .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")))
-    met = classes.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    # Ids find their groups first; only then is the vector itself put beside them.
+    met = classes.select("rep", F.posexplode("buckets").alias("table", "bucket"))
     large = met.groupBy("table", "bucket").count().where(f"count > {CHUNK}").select("table", "bucket", F.ceil(F.col("count") / CHUNK).alias("parts"))
     groups = max(1, classes.count() // CHUNK)
     met = met.join(large, ["table", "bucket"], "left").withColumn("part", F.expr("coalesce(pmod(xxhash64(rep), parts), 0)"))
     met = met.withColumn("with", F.explode(F.expr("sequence(0, coalesce(parts, 1) - 1)")))
-    met = met.select("*", F.least("part", "with").alias("left"), F.greatest("part", "with").alias("right"),
-                     F.when(F.col("parts").isNull(), F.expr(f"pmod(hash(bucket), {groups})")).otherwise(F.col("bucket")).alias("group"))
-    found = saved(met.groupBy("table", "group", F.col("parts").isNull().alias("small"), "left", "right")
+    met = met.select("rep", "table", "bucket", "part", F.least("part", "with").alias("left"), F.greatest("part", "with").alias("right"),
+                     F.col("parts").isNull().alias("small"), F.when(F.col("parts").isNull(), F.expr(f"pmod(hash(bucket), {groups})")).otherwise(F.col("bucket")).alias("group"))
+    compared = (met.join(classes.select("rep", "copies", "embedding", "buckets"), "rep")
+                .withColumn("met", F.slice("buckets", 1, F.col("table"))).drop("buckets"))
+    found = saved(compared.groupBy("table", "group", "small", "left", "right")
                   .applyInArrow(lambda group: _compare(group), "rep long, links long, root long"))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     part = components(found.select(F.col("rep").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "rep")
     named = (classes.join(links, "rep", "left").join(part, "rep", "left")
-             .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id")))
+             .select("hash", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id")))
     return (signed.withColumn("key", F.when(F.col("usable") & F.col("vec_id").isNotNull(), F.col("embedding")))
-            .join(named.withColumnRenamed("embedding", "key"), "key", "left")
+            .join(named.withColumnRenamed("embedding", "key"), ["hash", "key"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
