@@ -74,6 +74,12 @@ def test_log_follows_a_discrepancy_that_returns_and_ignores_replays(spark):
     assert {tuple(r) for r in log} == want and len(log) == len(want)
 
 
+def test_the_shuffle_of_packages_does_not_carry_the_table_name(spark):
+    rows = spark.range(10).selectExpr("id", "CAST(id % 3 AS string) AS package")
+    plan = release.gathered(rows, "patients")._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("patients AS table_name") < plan.index("REBALANCE")
+
+
 def test_reporting_ratio_compares_an_arm_with_the_others(spark):
     enrolled = rows(spark, "enrollments", dict(enrollment_id=1, study_id=1, arm_id=1), dict(enrollment_id=2, study_id=1, arm_id=2))
     terms = [(1, "Cough"), (1, " cough\t"), (1, "rash"), (2, "COUGH"), (2, "fever"), (2, "fever"), (2, "fever"), (2, None), (9, "cough")]

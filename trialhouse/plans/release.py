@@ -21,6 +21,11 @@ PACKAGED_BY = {
 UNPACKAGED = "none"
 
 
+def gathered(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with those of a package in few tasks.  The table's name is added after the shuffle, which need not carry it."""
+    return rows.hint("rebalance", F.col("package")).withColumn("table_name", F.lit(table))
+
+
 def export_study_packages(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write all tables under ``root`` as ``package=<study_id>/table_name=<table>``; returns rows per study and table.
 
@@ -45,8 +50,8 @@ def export_study_packages(tables: dict[str, DataFrame], root: str) -> DataFrame:
             rows = rows.join(reduce(DataFrame.union, named).distinct(), key, "left")
         else:
             rows = rows.withColumn("package", F.col(key).cast("string"))
-        (rows.select(*tables[table].columns, F.coalesce("package", F.lit(UNPACKAGED)).alias("package"), F.lit(table).alias("table_name"))
-         .hint("rebalance", F.col("package")).write.mode("append").partitionBy("package", "table_name").parquet(root))
+        rows = rows.select(*tables[table].columns, F.coalesce("package", F.lit(UNPACKAGED)).alias("package"))
+        gathered(rows, table).write.mode("append").partitionBy("package", "table_name").parquet(root)
         done.append(table)
     counts = spark.read.schema("package string, table_name string").parquet(root).groupBy("package", "table_name").agg(F.count("*").alias("rows"))
     packages = (tables["clinical_studies"].select(F.col("study_id").cast("string").alias("package")).distinct()
