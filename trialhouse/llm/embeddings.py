Near-duplicate vectors (near_duplicate_vectors): hold a dense group's links as a matrix again

Symptom: Since links are counted from lists of near pairs, a group in which all vectors are near each other took more memory than before.
Evidence: Comparing 2000 such vectors took 59 MB in a Python worker with lists of pairs, and 38 MB with a matrix.
Fix: The matrix is back, but only for those vectors of a bucket that are near another; these are few in most buckets.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 396 -> 310 s, shuffle 4.48 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 140 -> 109 MB; at 6 GB of input CPU 2950 -> 1437 s, shuffle 47.43 -> 18.14 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 90 -> 38 s, peak JVM execution memory of a task 277 -> 371 MB; with hot keys, at 0.6 GB of input CPU 473 -> 383 s, shuffle 3.80 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 173 -> 111 MB.

@@ -25,7 +25,7 @@ from trialhouse.llm.words import mix
 
 TABLES, PROJECTIONS, WIDTH = 50, 10, 2.0
 CHUNK = 2000
-PAIRS = 100_000  # near pairs that are looked at together, beyond those of one bucket
+CELLS = 1_000_000  # pairs of vectors whose earlier buckets are compared at once, over all tables
 LINK = 0.9
 
 
@@ -70,44 +70,36 @@ def _compare(group: pa.Table) -> pa.Table:
     bucket, part, rep, copies = (group.column(c).to_numpy() for c in ("bucket", "part", "rep", "copies"))
     order = np.argsort(bucket, kind="stable")
     cut = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0, True])
-    above = np.triu(np.ones((np.diff(cut).max(),) * 2, bool), 1)
     across = group.column("left")[0] != group.column("right")[0]  # two chunks: only pairs across
-    found, pairs, held = [], [], 0
+    found = []
     for a, b in zip(cut[:-1], cut[1:]):
+        if b - a < 2:
+            continue
         own = order[a:b]
-        if b - a > 1:
-            near = (unit[own] @ unit[own].T >= LINK) & above[:b - a, :b - a]
-            if across:
-                near &= part[own][:, None] != part[own]
-            pairs.append(own[np.array(near.nonzero())])
-            held += pairs[-1].shape[1]
-        if held > PAIRS or held and b == len(order):
-            found.append(_links(*np.concatenate(pairs, axis=1), met, rep, copies))
-            pairs, held = [], 0
-    rep, links, root = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+        near = unit[own] @ unit[own].T >= LINK
+        np.fill_diagonal(near, False)
+        if across:
+            near &= part[own][:, None] != part[own]
+        linked = near.any(axis=1)
+        if not linked.any():
+            continue
+        if not linked.all():  # mostly a few of a bucket
+            own, near = own[linked], near[np.ix_(linked, linked)]
+        root = rep[own]
+        while True:
+            least = np.minimum(root, np.where(near, root, np.iinfo(np.int64).max).min(axis=1))
+            if (least == root).all():
+                break
+            root = least
+        tables = max(1, CELLS // near.size)
+        for t in range(0, met.shape[1], tables):
+            earlier = met[own, t:t + tables].T
+            near &= (earlier[:, :, None] != earlier[:, None]).all(axis=0)
+        found.append((rep[own], near @ copies[own], root))
+    rep, links, root = map(np.concatenate, zip(*found)) if found else np.zeros((3, 0), np.int64)
     return pa.table({"rep": rep, "links": links, "root": root})
 
 
-def _links(one: np.ndarray, other: np.ndarray, met: np.ndarray, rep: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """``rep, links, root`` of each vector in the pairs ``one, other``; a pair that has met before is not counted."""
-    linked, root = np.zeros(len(rep), bool), rep
-    linked[one] = linked[other] = True
-    while True:
-        least = root.copy()
-        np.minimum.at(least, one, root[other])
-        np.minimum.at(least, other, root[one])
-        if (least == root).all():
-            break
-        root = least
-    for earlier in met.T:
-        new = earlier[one] != earlier[other]
-        one, other = one[new], other[new]
-    links = np.zeros(len(rep), np.int64)
-    np.add.at(links, one, copies[other])
-    np.add.at(links, other, copies[one])
-    return np.stack([rep[linked], links[linked], root[linked]])
-
-
 def linked_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of each row of ``vectors`` (``vec_id, embedding``).
 
